@@ -146,8 +146,8 @@ def with_polygon_cover(df, rings_col: str, grid: Grid, out_col: str):
         f"'u', {grid.u('p[0]')}, 'v', {grid.v('p[1]')})))"
     )
     edges = (
-        "flatten(transform(_cv_uv, r -> transform(sequence(0, size(r) - 2), k -> named_struct("
-        "'x1', r[k].u, 'y1', r[k].v, 'x2', r[k + 1].u, 'y2', r[k + 1].v))))"
+        "flatten(transform(_cv_uv, r -> IF(size(r) < 2, array(), transform(sequence(0, size(r) - 2), k -> named_struct("
+        "'x1', r[k].u, 'y1', r[k].v, 'x2', r[k + 1].u, 'y2', r[k + 1].v)))))"
     )
     staged = (
         df.withColumn("_cv_uv", F.expr(uv))

@@ -130,3 +130,23 @@ def number_features(
     picked = listed_lines(manifest, lines)
     picked = picked.filter(is_candidate(stripped_text(F.col("line"))))
     return rank_in_file(picked, out_col="idx", block_bytes=block_bytes).select("file", "offset", "idx")
+
+
+# DuckDB statement numbering Feature candidates over the raw tables.
+FEATURE_NUMBERS_SQL = r"""
+WITH listed AS (
+  SELECT DISTINCT uri,
+         CASE WHEN uri LIKE '%.zip' THEN 'zip' ELSE 'text' END AS format
+  FROM footprint_sources
+  WHERE uri LIKE '%.zip' OR uri LIKE '%.geojson' OR uri LIKE '%.json'
+), picked AS (
+  SELECT DISTINCT l.uri, l."offset"
+  FROM footprint_lines l JOIN listed USING (uri)
+  WHERE (format = 'text' OR l.entry_no = 0)
+    AND regexp_matches(l.line, '"type" *: *"Feature"')
+)
+SELECT regexp_replace(uri, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*', '') AS file,
+       "offset",
+       row_number() OVER (PARTITION BY uri ORDER BY "offset") AS idx
+FROM picked
+"""

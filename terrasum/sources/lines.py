@@ -79,3 +79,33 @@ def scan_geojson_zip(sources: DataFrame, lines: DataFrame, block_bytes: int = DE
     picked = listed_lines(manifest, lines, formats=("zip",))
     ranked = rank_in_file(picked, block_bytes=block_bytes)
     return ranked.select("file", "entry", "offset", "line_no", "line")
+
+
+# DuckDB statements of the line scans over the raw tables.
+TEXT_LINES_SQL = r"""
+WITH listed AS (
+  SELECT DISTINCT uri FROM footprint_sources WHERE uri LIKE '%.geojson' OR uri LIKE '%.json'
+), picked AS (
+  SELECT DISTINCT l.uri, l."offset", l.line FROM footprint_lines l JOIN listed USING (uri)
+)
+SELECT regexp_replace(uri, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*', '') AS file,
+       "offset",
+       row_number() OVER (PARTITION BY uri ORDER BY "offset") AS line_no,
+       line
+FROM picked
+"""
+
+ZIP_LINES_SQL = r"""
+WITH listed AS (
+  SELECT DISTINCT uri FROM footprint_sources WHERE uri LIKE '%.zip'
+), picked AS (
+  SELECT DISTINCT l.uri, l.entry, l."offset", l.line
+  FROM footprint_lines l JOIN listed USING (uri) WHERE l.entry_no = 0
+)
+SELECT regexp_replace(uri, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*', '') AS file,
+       entry,
+       "offset",
+       row_number() OVER (PARTITION BY uri ORDER BY "offset") AS line_no,
+       line
+FROM picked
+"""

@@ -55,3 +55,17 @@ def scan_manifest(sources: DataFrame, check_collisions: bool = True) -> DataFram
             row = clash[0]
             raise ValueError(f"two listed files share the path {row.file!r}: {row.a!r} and {row.b!r}")
     return manifest
+
+
+# DuckDB statement of the resolved listing over the raw ``footprint_sources`` table.
+MANIFEST_SQL = r"""
+SELECT uri,
+       regexp_replace(uri, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*', '') AS file,
+       CASE WHEN uri LIKE '%.zip' THEN 'zip'
+            WHEN uri LIKE '%.geojson' OR uri LIKE '%.json' THEN 'text' END AS format,
+       CASE WHEN NOT (uri LIKE '%.zip' OR uri LIKE '%.geojson' OR uri LIKE '%.json')
+            THEN 'unsupported_format' END AS error,
+       max(listed_at) AS last_listed_at
+FROM footprint_sources
+GROUP BY uri
+"""
