@@ -196,9 +196,36 @@ def polygon_is_valid(rings) -> bool:
     return True
 
 
+def _rings_from_flat(xs, ys, sizes):
+    rings, k = [], 0
+    for n in sizes:
+        n = int(n)
+        rings.append([[xs[k + m], ys[k + m]] for m in range(n)])
+        k += n
+    return rings
+
+
 @pandas_udf(T.BooleanType())
-def _topology_ok(rings: pd.Series) -> pd.Series:
-    return rings.map(lambda r: None if r is None else polygon_is_valid(r))
+def _topology_ok(xs: pd.Series, ys: pd.Series, sizes: pd.Series) -> pd.Series:
+    out = []
+    for x, y, n in zip(xs, ys, sizes):
+        if x is None or y is None or n is None:
+            out.append(None)
+            continue
+        x = np.asarray(x, dtype=float)
+        y = np.asarray(y, dtype=float)
+        out.append(polygon_is_valid(_rings_from_flat(x, y, n)))
+    return pd.Series(out, dtype="object")
+
+
+def _flat_coordinate(rings: Column, k: int) -> Column:
+    """Coordinate ``k`` (1-based) of every vertex, rings concatenated; null where missing."""
+    return F.flatten(F.transform(rings, lambda r: F.transform(r, lambda p: F.try_element_at(p, F.lit(k)))))
+
+
+def topology_ok(rings: Column) -> Column:
+    """Edge-pair topology test of polygons on Arrow batches of flat coordinate arrays."""
+    return _topology_ok(_flat_coordinate(rings, 1), _flat_coordinate(rings, 2), F.transform(rings, F.size))
 
 
 def latitude_in_range(rings: Column) -> Column:
@@ -214,6 +241,6 @@ def validity_reason(rings: Column) -> Column:
     return (
         F.when(rings.isNull(), F.lit(INVALID))
         .when(~F.coalesce(latitude_in_range(rings), F.lit(False)), F.lit(OUT_OF_RANGE))
-        .when(F.coalesce(_topology_ok(rings), F.lit(False)), F.lit(None).cast("string"))
+        .when(F.coalesce(topology_ok(rings), F.lit(False)), F.lit(None).cast("string"))
         .otherwise(F.lit(INVALID))
     )

@@ -12,6 +12,8 @@ density of buildings in ~1.2 km at zoom 15, not by the size of the data.
 
 from __future__ import annotations
 
+import json
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
@@ -178,7 +180,7 @@ def _encode_building_tile(pdf: pd.DataFrame) -> pd.DataFrame:
             "elevation_min": None if lo is None or pd.isna(lo) else float(lo),
             "elevation_max": None if hi is None or pd.isna(hi) else float(hi),
         }
-        layer.add(POLYGON, polygon_geometry([[tuple(p) for p in r] for r in rings]), attrs)
+        layer.add(POLYGON, polygon_geometry(json.loads(rings)), attrs)
     first = pdf.iloc[0]
     return pd.DataFrame(
         {
@@ -208,6 +210,6 @@ def build_vector_tiles(features: DataFrame, zoom: int = DEFAULT_ZOOM) -> DataFra
         "errors",
         "elevation_min",
         "elevation_max",
-        quantized("merc", F.lit(zoom), F.col("t.col"), F.col("t.row")).alias("q"),
+        F.to_json(quantized("merc", F.lit(zoom), F.col("t.col"), F.col("t.row"))).alias("q"),
     )
     return keyed.groupBy("zoom", "col", "row").applyInPandas(_encode_building_tile, TILE_SCHEMA)
