@@ -40,12 +40,15 @@ def _on_segment(px, py, ax, ay, bx, by):
 
 
 def _clean_ring(ring) -> np.ndarray | None:
-    pts = []
-    for p in ring:
-        if p is None or len(p) < 2 or p[0] is None or p[1] is None:
-            return None
-        pts.append((float(p[0]), float(p[1])))
-    a = np.asarray(pts, dtype=float).reshape(-1, 2)
+    if isinstance(ring, np.ndarray) and ring.dtype == float and ring.ndim == 2 and ring.shape[1] >= 2:
+        a = ring[:, :2]
+    else:
+        pts = []
+        for p in ring:
+            if p is None or len(p) < 2 or p[0] is None or p[1] is None:
+                return None
+            pts.append((float(p[0]), float(p[1])))
+        a = np.asarray(pts, dtype=float).reshape(-1, 2)
     if len(a) < 4 or not np.all(np.isfinite(a)) or not np.array_equal(a[0], a[-1]):
         return None
     keep = np.ones(len(a), dtype=bool)
@@ -82,6 +85,44 @@ def _probe_point(ring: np.ndarray, other: np.ndarray) -> tuple[float, float] | N
     return None
 
 
+def _small_ring_ok(a: np.ndarray) -> bool:
+    """Edge-pair test of one short ring in plain Python (same rules as the array path)."""
+    pts = [(float(x), float(y)) for x, y in a]
+    m = len(pts) - 1
+    for i in range(m):
+        ax, ay = pts[i]
+        bx, by = pts[i + 1]
+        for j in range(i + 1, m):
+            cx, cy = pts[j]
+            dx, dy = pts[j + 1]
+            o1 = (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
+            o2 = (bx - ax) * (dy - ay) - (by - ay) * (dx - ax)
+            adjacent = j == i + 1 or (i == 0 and j == m - 1)
+            if adjacent:
+                if o1 == 0 and o2 == 0:
+                    ex, ey = bx - ax, by - ay
+                    tc = (cx - ax) * ex + (cy - ay) * ey
+                    td = (dx - ax) * ex + (dy - ay) * ey
+                    if max(min(tc, td), 0) < min(max(tc, td), ex * ex + ey * ey):
+                        return False
+                continue
+            o3 = (dx - cx) * (ay - cy) - (dy - cy) * (ax - cx)
+            o4 = (dx - cx) * (by - cy) - (dy - cy) * (bx - cx)
+            if o1 * o2 < 0 and o3 * o4 < 0:
+                return False
+            if (
+                (o1 == 0 and min(ax, bx) <= cx <= max(ax, bx) and min(ay, by) <= cy <= max(ay, by))
+                or (o2 == 0 and min(ax, bx) <= dx <= max(ax, bx) and min(ay, by) <= dy <= max(ay, by))
+                or (o3 == 0 and min(cx, dx) <= ax <= max(cx, dx) and min(cy, dy) <= ay <= max(cy, dy))
+                or (o4 == 0 and min(cx, dx) <= bx <= max(cx, dx) and min(cy, dy) <= by <= max(cy, dy))
+            ):
+                return False
+    return True
+
+
+_SMALL = 24
+
+
 def polygon_is_valid(rings) -> bool:
     """True when ``rings`` (shell first, then holes; ``[x, y]`` pairs) form a valid polygon."""
     if rings is None or len(rings) == 0:
@@ -94,6 +135,8 @@ def polygon_is_valid(rings) -> bool:
         if a is None:
             return False
         clean.append(a)
+    if len(clean) == 1 and len(clean[0]) <= _SMALL:
+        return _small_ring_ok(clean[0])
 
     seg = []
     for rid, a in enumerate(clean):
@@ -196,11 +239,11 @@ def polygon_is_valid(rings) -> bool:
     return True
 
 
-def _rings_from_flat(xs, ys, sizes):
+def _rings_from_flat(xs: np.ndarray, ys: np.ndarray, sizes) -> list[np.ndarray]:
     rings, k = [], 0
     for n in sizes:
         n = int(n)
-        rings.append([[xs[k + m], ys[k + m]] for m in range(n)])
+        rings.append(np.column_stack([xs[k : k + n], ys[k : k + n]]))
         k += n
     return rings
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from terrasum.functions.geometry import envelope
 from terrasum.functions.validity import validity_reason
+from terrasum.session import materialize
 from terrasum.sources.features import candidate_lines
 from terrasum.sources.lines import DEFAULT_BLOCK_BYTES
 from terrasum.sources.manifest import UNSUPPORTED, scan_manifest
@@ -14,18 +15,28 @@ from terrasum.sources.manifest import UNSUPPORTED, scan_manifest
 class FootprintIngest:
     """Candidates, valid footprints and rejects of one footprint release.
 
-    ``candidates`` is built once and shared by both outputs, so a job that
-    writes footprints and rejects parses every line once per action.
+    ``candidates`` is shared by both outputs; with ``keep_candidates`` it is
+    written once, so a job that writes footprints and rejects parses every line
+    and checks every polygon once.
     """
 
-    def __init__(self, sources: DataFrame, lines: DataFrame, block_bytes: int = DEFAULT_BLOCK_BYTES):
+    def __init__(
+        self,
+        sources: DataFrame,
+        lines: DataFrame,
+        block_bytes: int = DEFAULT_BLOCK_BYTES,
+        keep_candidates: bool = False,
+    ):
         self.sources = sources
         self.lines = lines
-        cands = candidate_lines(sources, lines, block_bytes=block_bytes)
-        self.candidates = cands.withColumn(
+        cands = candidate_lines(sources, lines, block_bytes=block_bytes).drop("text")
+        cands = cands.withColumn(
             "reason",
             F.when(F.col("kind") == "polygon", validity_reason(F.col("rings"))).otherwise(F.col("kind")),
         )
+        # written once when both footprints and rejects are needed, so lines are
+        # parsed and polygons checked a single time
+        self.candidates = materialize(cands, "candidates") if keep_candidates else cands
 
     def validity(self) -> DataFrame:
         """Every polygon candidate: ``file, idx, valid, reason``."""

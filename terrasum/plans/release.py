@@ -44,11 +44,13 @@ class Release:
 
     @cached_property
     def ingest(self) -> FootprintIngest:
-        return FootprintIngest(self.inputs.footprint_sources, self.lines, block_bytes=self.block_bytes)
+        return FootprintIngest(
+            self.inputs.footprint_sources, self.lines, block_bytes=self.block_bytes, keep_candidates=True
+        )
 
     @cached_property
     def footprints(self) -> DataFrame:
-        """Valid footprints ``file, idx, rings, geom_wkt, bbox``, materialised once."""
+        """Valid footprints ``file, idx, rings, geom_wkt, bbox`` (the written footprints table)."""
         return materialize(self.ingest.footprints(), "footprints")
 
     @cached_property

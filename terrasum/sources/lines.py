@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from terrasum.sources.manifest import scan_manifest
 
 # Offsets per numbering block: one window partition holds one block of one file.
-DEFAULT_BLOCK_BYTES = 8 << 20
+DEFAULT_BLOCK_BYTES = 1 << 20
 
 
 def listed_lines(manifest: DataFrame, lines: DataFrame, formats=("text", "zip")) -> DataFrame:
