@@ -95,6 +95,11 @@ def merged_ranges(terrain: TerrainJoin) -> DataFrame:
         F.coalesce("z_min", F.lit(float("nan"))).alias("lo"),
         F.coalesce("z_max", F.lit(float("nan"))).alias("hi"),
     )
+    return merge_partial_ranges(partials)
+
+
+def merge_partial_ranges(partials: DataFrame) -> DataFrame:
+    """Merge ``file, idx, lo, hi`` partial ranges; NaN is skipped on either side, so order never matters."""
     null = F.lit(None).cast("double")
     return partials.groupBy("file", "idx").agg(
         F.min(F.nanvl("lo", null)).alias("elevation_min"), F.max(F.nanvl("hi", null)).alias("elevation_max")
