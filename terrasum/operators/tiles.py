@@ -5,16 +5,18 @@ zoom grid, so each building carries the array of tiles it shares positive area
 with.  Keeping that array on the building row makes per-building de-duplication
 free: moving tiles up the pyramid is an ``array_distinct`` of shifted keys inside
 the row, and only the final per-tile count shuffles (with map-side partial
-aggregation).  Tiles are encoded per key with ``applyInPandas``; a tile's features
-must meet in one task because the tile is one blob, and its size is bounded by the
-density of buildings in ~1.2 km at zoom 15, not by the size of the data.
+aggregation).  Tiles are encoded by streaming rows partitioned by tile key and
+sorted within partitions (``mapInArrow``); a tile's features must meet in one
+task because the tile is one blob, and its size is bounded by the density of
+buildings in ~1.2 km at zoom 15, not by the size of the data.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from terrasum.functions.geometry import WORLD_HALF, reproject_rings, tile_width, with_polygon_cover, zoom_grid
@@ -171,26 +173,63 @@ def quantized(merc_col: str, zoom: Column, col: Column, row: Column, extent: int
     )
 
 
-def _encode_building_tile(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["file", "idx"], kind="mergesort")
-    layer = LayerBuilder(BUILDINGS_LAYER, EXTENT)
-    for rings, errors, lo, hi in zip(pdf["q"], pdf["errors"], pdf["elevation_min"], pdf["elevation_max"]):
-        attrs = {
-            "errors": "" if errors is None else str(errors),
-            "elevation_min": None if lo is None or pd.isna(lo) else float(lo),
-            "elevation_max": None if hi is None or pd.isna(hi) else float(hi),
-        }
-        layer.add(POLYGON, polygon_geometry(json.loads(rings)), attrs)
-    first = pdf.iloc[0]
-    return pd.DataFrame(
-        {
-            "zoom": [int(first["zoom"])],
-            "col": [int(first["col"])],
-            "row": [int(first["row"])],
-            "n_features": [len(pdf)],
-            "mvt": [encode_tile([layer])],
-        }
-    )
+def _attrs(errors, lo, hi) -> dict:
+    return {
+        "errors": "" if errors is None else str(errors),
+        "elevation_min": None if lo is None else float(lo),
+        "elevation_max": None if hi is None else float(hi),
+    }
+
+
+def _encode_building_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream rows sorted by tile, then ``(file, idx)``; emit one encoded tile per key.
+
+    A tile may span Arrow batches; only the current tile's features are held.
+    """
+    out = {"zoom": [], "col": [], "row": [], "n_features": [], "mvt": []}
+    key = None
+    layer = None
+    count = 0
+
+    def flush():
+        out["zoom"].append(key[0])
+        out["col"].append(key[1])
+        out["row"].append(key[2])
+        out["n_features"].append(count)
+        out["mvt"].append(encode_tile([layer]))
+
+    for batch in batches:
+        d = batch.to_pydict()
+        for k in range(batch.num_rows):
+            this = (d["zoom"][k], d["col"][k], d["row"][k])
+            if this != key:
+                if key is not None:
+                    flush()
+                key, layer, count = this, LayerBuilder(BUILDINGS_LAYER, EXTENT), 0
+            layer.add(
+                POLYGON,
+                polygon_geometry(json.loads(d["q"][k])),
+                _attrs(d["errors"][k], d["elevation_min"][k], d["elevation_max"][k]),
+            )
+            count += 1
+        if len(out["zoom"]) >= 256:
+            yield pa.RecordBatch.from_pydict(out, schema=_TILE_ARROW)
+            out = {k: [] for k in out}
+    if key is not None:
+        flush()
+    if out["zoom"]:
+        yield pa.RecordBatch.from_pydict(out, schema=_TILE_ARROW)
+
+
+_TILE_ARROW = pa.schema(
+    [
+        ("zoom", pa.int32()),
+        ("col", pa.int32()),
+        ("row", pa.int32()),
+        ("n_features", pa.int64()),
+        ("mvt", pa.binary()),
+    ]
+)
 
 
 def build_vector_tiles(features: DataFrame, zoom: int = DEFAULT_ZOOM) -> DataFrame:
@@ -212,4 +251,5 @@ def build_vector_tiles(features: DataFrame, zoom: int = DEFAULT_ZOOM) -> DataFra
         "elevation_max",
         F.to_json(quantized("merc", F.lit(zoom), F.col("t.col"), F.col("t.row"))).alias("q"),
     )
-    return keyed.groupBy("zoom", "col", "row").applyInPandas(_encode_building_tile, TILE_SCHEMA)
+    ordered = keyed.repartition("zoom", "col", "row").sortWithinPartitions("zoom", "col", "row", "file", "idx")
+    return ordered.mapInArrow(_encode_building_tiles, TILE_SCHEMA)
