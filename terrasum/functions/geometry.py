@@ -7,7 +7,7 @@ the JVM and is planned by Catalyst like any other projection.
 
 Grids map a coordinate to fractional cell units ``u`` (east) and ``v`` (south):
 
-    u = (x - ox) * kx + shift        v = (oy - y) * ky + shift
+    u = (x - ox) * kx / den + shift        v = (oy - y) * ky / den + shift
 
 so cell ``(i, j)`` is the unit square ``[i, i+1] x [j, j+1]`` in ``(u, v)``.
 """
@@ -38,12 +38,19 @@ class Grid:
     kx: float
     ky: float
     shift: float = 0.0
+    den: float = 1.0
 
     def u(self, x: str) -> str:
-        return f"((({x}) - {_d(self.ox)}) * {_d(self.kx)} + {_d(self.shift)})"
+        return f"((({x}) - {_d(self.ox)}) * {_d(self.kx)} / {_d(self.den)} + {_d(self.shift)})"
 
     def v(self, y: str) -> str:
-        return f"(({_d(self.oy)} - ({y})) * {_d(self.ky)} + {_d(self.shift)})"
+        return f"(({_d(self.oy)} - ({y})) * {_d(self.ky)} / {_d(self.den)} + {_d(self.shift)})"
+
+    def u_col(self, x: Column) -> Column:
+        return (x - F.lit(self.ox)) * F.lit(self.kx) / F.lit(self.den) + F.lit(self.shift)
+
+    def v_col(self, y: Column) -> Column:
+        return (F.lit(self.oy) - y) * F.lit(self.ky) / F.lit(self.den) + F.lit(self.shift)
 
 
 def terrain_tile_grid() -> Grid:
@@ -61,9 +68,12 @@ def terrain_cell_grid(n: int) -> Grid:
 
 
 def zoom_grid(zoom: int) -> Grid:
-    """Web Mercator tiles at ``zoom``: ``2^zoom`` columns from the west, rows from the north."""
-    k = (2.0**zoom) / (2.0 * WORLD_HALF)
-    return Grid(ox=-WORLD_HALF, oy=WORLD_HALF, kx=k, ky=k)
+    """Web Mercator tiles at ``zoom``: ``2^zoom`` columns from the west, rows from the north.
+
+    ``u = (x + H) * 2^zoom / (2H)``: scaling by a power of two is exact, so a
+    coordinate on a tile edge lands exactly on its integer.
+    """
+    return Grid(ox=-WORLD_HALF, oy=WORLD_HALF, kx=2.0**zoom, ky=2.0**zoom, den=2.0 * WORLD_HALF)
 
 
 def tile_width(zoom: int) -> float:
