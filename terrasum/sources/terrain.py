@@ -142,13 +142,25 @@ def _chunks_of(grid: np.ndarray, col: int, row: int, chunk: int) -> pa.RecordBat
     )
 
 
+def one_file_per_task(terrain_files: DataFrame) -> DataFrame:
+    """Spread terrain files so each Python task receives about one file per Arrow batch.
+
+    A file is tens of megabytes, so batches of many rows would hold gigabytes.
+    The row count of a Parquet table comes from its footers, so sizing the
+    shuffle costs no scan.
+    """
+    n = terrain_files.count()
+    return terrain_files.repartition(max(1, n), "path")
+
+
 def scan_terrain(terrain_files: DataFrame) -> DataFrame:
     """The raster index: ``col, row, path, n, n_nodata, error`` per terrain file.
 
     A file that does not gunzip completely, or whose size is not ``2*n*n``, gets
     a non-empty ``error`` and null measures instead of failing the job.
     """
-    index = terrain_files.select("path", "content").mapInArrow(_index_batches, INDEX_SCHEMA)
+    files = one_file_per_task(terrain_files.select("path", "content"))
+    index = files.mapInArrow(_index_batches, INDEX_SCHEMA)
     return index.select(
         tile_col(F.col("path")).alias("col"),
         tile_row(F.col("path")).alias("row"),
@@ -166,7 +178,7 @@ def terrain_chunks(terrain_files: DataFrame, chunk: int = DEFAULT_CHUNK) -> Data
     edge; sample ``(i, j)`` is element ``(j % chunk) * chunk + i % chunk`` of chunk
     ``(i // chunk, j // chunk)``.
     """
-    keyed = terrain_files.select(
+    keyed = one_file_per_task(terrain_files.select("path", "content")).select(
         tile_col(F.col("path")).alias("col"), tile_row(F.col("path")).alias("row"), "content"
     )
     return keyed.mapInArrow(_chunk_batches(chunk), CHUNK_SCHEMA)

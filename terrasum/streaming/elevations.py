@@ -18,7 +18,7 @@ hold a building of a recomputed file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from terrasum.functions.geometry import envelope
 from terrasum.operators.tiles import build_vector_tiles, with_mercator, with_zoom_tiles
@@ -30,9 +30,9 @@ LINES_SCHEMA = "uri string, entry string, entry_no int, offset bigint, line stri
 
 
 def _latest(df: DataFrame) -> DataFrame:
-    """Rows of the latest batch per file."""
-    w = Window.partitionBy("file")
-    return df.withColumn("_last", F.max("batch").over(w)).filter(F.col("batch") == F.col("_last")).drop("_last")
+    """Rows of the latest batch per file (a per-file aggregate joined back, so no file sits in one task)."""
+    last = df.groupBy("file").agg(F.max("batch").alias("batch"))
+    return df.join(last, ["file", "batch"], "left_semi")
 
 
 def current_table(spark: SparkSession, path: str) -> DataFrame:
