@@ -5,19 +5,24 @@ footprint files each).  A Structured Streaming query reads the folder with a
 checkpoint, so progress survives restarts, and ``foreachBatch`` processes each
 micro-batch idempotently:
 
-1. the batch's lines are stored under ``lines/batch=<id>`` (overwritten on replay);
+1. the batch's lines are stored under ``lines/batch=<id>/run=<attempt>``; a replayed
+   batch adds a newer attempt, and readers keep the latest attempt;
 2. every footprint file touched by the batch is recomputed from all lines stored
    so far, so a file split over batches or landed twice gets the same numbering
    as a batch run;
 3. its summaries are stored under ``summaries/batch=<id>``; the current table keeps,
    per file, the rows of the latest batch that recomputed it.
 
-The tile variant also rewrites, after each batch, exactly the zoom tiles that
-hold a building of a recomputed file.
+The tile variant stores each recomputed file's buildings with their zoom tiles
+under ``buildings/batch=<id>`` and rewrites, after each batch, exactly the tiles
+that hold a building of a recomputed file, from all current buildings in them.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from terrasum.functions.geometry import envelope
@@ -30,26 +35,39 @@ LINES_SCHEMA = "uri string, entry string, entry_no int, offset bigint, line stri
 
 
 def _latest(df: DataFrame) -> DataFrame:
-    """Rows of the latest batch per file (a per-file aggregate joined back, so no file sits in one task)."""
-    last = df.groupBy("file").agg(F.max("batch").alias("batch"))
-    return df.join(last, ["file", "batch"], "left_semi")
+    """Rows of the latest batch (and latest attempt of it) per file.
+
+    A per-file aggregate joined back, so no file sits in one task.
+    """
+    last = df.groupBy("file").agg(F.max(F.struct("batch", "run")).alias("_k")).select(
+        "file", F.col("_k.batch").alias("batch"), F.col("_k.run").alias("run")
+    )
+    return df.join(last, ["file", "batch", "run"], "left_semi")
+
+
+def _attempt(state: str, table: str, batch_id: int) -> str:
+    """A fresh folder for one attempt of one batch; replays add a newer attempt instead of deleting."""
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return f"{state}/{table}/batch={batch_id}/run={run}"
 
 
 def current_table(spark: SparkSession, path: str) -> DataFrame:
     return _latest(spark.read.parquet(path))
 
 
-def _recompute(spark: SparkSession, state: str, batch_df: DataFrame, batch_id: int, sources: DataFrame, terrain_files: DataFrame):
-    batch_df.write.mode("overwrite").parquet(f"{state}/lines/batch={batch_id}")
+def _recompute(
+    spark: SparkSession, state: str, batch_df: DataFrame, batch_id: int, sources: DataFrame, terrain_files: DataFrame
+) -> str:
+    """Store the batch's lines, recompute every file it touches; return the footprints folder written."""
+    batch_df.write.parquet(_attempt(state, "lines", batch_id))
     touched = batch_df.select("uri").distinct()
     lines = spark.read.schema(LINES_SCHEMA).parquet(f"{state}/lines").join(touched, "uri", "left_semi")
     ingest = FootprintIngest(sources, lines)
-    footprints = ingest.footprints()
-    fp_path = f"{state}/footprints/batch={batch_id}"
-    footprints.select("file", "idx", "rings").write.mode("overwrite").parquet(fp_path)
+    fp_path = _attempt(state, "footprints", batch_id)
+    ingest.footprints().select("file", "idx", "rings").write.parquet(fp_path)
     fp = spark.read.parquet(fp_path).withColumn("bbox", envelope(F.col("rings")))
-    summaries = TerrainJoin(fp, terrain_files).summaries()
-    summaries.write.mode("overwrite").parquet(f"{state}/summaries/batch={batch_id}")
+    TerrainJoin(fp, terrain_files).summaries().write.parquet(_attempt(state, "summaries", batch_id))
+    return fp_path
 
 
 def stream_building_elevations(
@@ -80,7 +98,7 @@ def stream_building_elevations(
         .start()
     )
     query.awaitTermination()
-    return current_table(spark, f"{state}/summaries").drop("batch")
+    return current_table(spark, f"{state}/summaries").drop("batch", "run")
 
 
 def stream_elevation_tiles(
@@ -101,12 +119,13 @@ def stream_elevation_tiles(
     """
 
     def each(batch_df: DataFrame, batch_id: int) -> None:
-        _recompute(spark, state, batch_df, batch_id, sources, terrain_files)
-        fps = current_table(spark, f"{state}/footprints")
-        sums = current_table(spark, f"{state}/summaries").drop("batch")
-        buildings = with_zoom_tiles(with_mercator(fps), zoom)
-        changed = buildings.filter(F.col("batch") == batch_id)
-        keys = changed.select(F.explode("ztiles").alias("t")).select("t.col", "t.row").distinct()
+        fp_path = _recompute(spark, state, batch_df, batch_id, sources, terrain_files)
+        fresh = spark.read.parquet(fp_path)
+        path = _attempt(state, "buildings", batch_id)
+        with_zoom_tiles(with_mercator(fresh), zoom).select("file", "idx", "merc", "ztiles").write.parquet(path)
+        buildings = current_table(spark, f"{state}/buildings")
+        sums = current_table(spark, f"{state}/summaries").drop("batch", "run")
+        keys = spark.read.parquet(path).select(F.explode("ztiles").alias("t")).select("t.col", "t.row").distinct()
         touched = buildings.select("file", "idx", "merc", F.explode("ztiles").alias("t")).join(
             keys, (F.col("t.col") == keys.col) & (F.col("t.row") == keys.row), "left_semi"
         )
@@ -118,7 +137,7 @@ def stream_elevation_tiles(
         )
         tiles = build_vector_tiles(feats, zoom)
         write_tiles(
-            tiles, out, compress=True, manifest_path=f"{state}/tiles/batch={batch_id}"
+            tiles, out, compress=True, manifest_path=_attempt(state, "tiles", batch_id)
         )
 
     reader = spark.readStream.schema(LINES_SCHEMA)
@@ -132,8 +151,7 @@ def stream_elevation_tiles(
         .start()
     )
     query.awaitTermination()
-    fps = current_table(spark, f"{state}/footprints")
-    buildings = with_zoom_tiles(with_mercator(fps), zoom)
+    buildings = current_table(spark, f"{state}/buildings")
     counts = (
         buildings.select(F.explode("ztiles").alias("t"))
         .groupBy(F.col("t.col").alias("col"), F.col("t.row").alias("row"))
