@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        # a single-machine session: its own temporary folder is shared by every task
+        root = tempfile.mkdtemp(prefix="terrasum-checkpoint-")
+        spark.conf.set(CHECKPOINT_KEY, root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
