@@ -4,6 +4,8 @@ The footprint side is exploded, never the raster: each footprint is copied to th
 1-degree tiles and the terrain cells it shares positive area with (exact cover,
 holes honoured), each cell is routed to the tile(s) that store its sample, and the
 sample is fetched by an equi-join on the chunk key followed by an array lookup.
+Each terrain file is decoded once per job and emits only the chunks footprints
+touch (the wanted chunk numbers travel to the decoding task with the file).
 The raster index is joined by broadcast: it has at most one row per 1-degree tile
 of the globe (360 x 180 keys), a proven bound.  The chunk join is a shuffle join on
 ``(col, row, cx, cy)``; adaptive execution splits chunks that dense cities make hot.
@@ -21,7 +23,15 @@ from terrasum.functions.geometry import (
     terrain_tile_grid,
     with_polygon_cover,
 )
-from terrasum.sources.terrain import DEFAULT_CHUNK, scan_terrain, terrain_chunks, tile_col, tile_name, tile_row
+from terrasum.session import materialize
+from terrasum.sources.terrain import (
+    DEFAULT_CHUNK,
+    scan_terrain,
+    selected_chunks,
+    tile_col,
+    tile_name,
+    tile_row,
+)
 
 RASTER_UNAVAILABLE = "Raster unavailable: "
 ENVELOPE_MISS = "Envelope not in RasterSource extent"
@@ -125,15 +135,32 @@ class TerrainJoin:
 
     # ------------------------------------------------------------------ cells
 
-    @cached_property
-    def chunks(self) -> DataFrame:
-        """Chunks of the readable files that some footprint needs."""
-        needed = F.broadcast(self.pairs.select("col", "row").distinct())
-        files = self.terrain_files.withColumn("col", tile_col(F.col("path"))).withColumn(
-            "row", tile_row(F.col("path"))
+    def _with_chunks(self, keyed: DataFrame) -> DataFrame:
+        """Join rows keyed by ``col, row, cx, cy`` to the chunk holding their sample.
+
+        The chunks each tile must supply are listed per tile and handed to the
+        decoding task with the file, so only touched chunks are emitted and
+        shuffled.  ``keyed`` is written once because it feeds both the list and
+        the join.
+        """
+        keyed = materialize(keyed, "routed-cells")
+        n = self.n
+        m = -(-n // self.chunk)
+        want = (
+            keyed.select("col", "row", (F.col("cy") * m + F.col("cx")).alias("ck"))
+            .distinct()
+            .groupBy("col", "row")
+            .agg(F.collect_list("ck").alias("want"))
         )
-        files = files.join(needed, ["col", "row"], "left_semi").select("path", "content")
-        return terrain_chunks(files, self.chunk)
+        files = self.terrain_files.select(
+            tile_col(F.col("path")).alias("col"), tile_row(F.col("path")).alias("row"), "path", "content"
+        ).join(want, ["col", "row"])
+        chunks = selected_chunks(files, self._n_files, self.chunk)
+        return keyed.join(chunks.select("col", "row", "cx", "cy", "cells"), ["col", "row", "cx", "cy"])
+
+    @cached_property
+    def _n_files(self) -> int:
+        return self.terrain_files.count()
 
     def cells(self) -> DataFrame:
         """``file, idx, gx, gy``: every terrain cell a footprint shares positive area with."""
@@ -178,7 +205,7 @@ class TerrainJoin:
             .withColumn("cy", (j / c).cast("int"))
             .withColumn("pos", ((j % c) * c + i % c).cast("int"))
         )
-        joined = routed.join(self.chunks.select("col", "row", "cx", "cy", "cells"), ["col", "row", "cx", "cy"])
+        joined = self._with_chunks(routed)
         return joined.select(
             "file", "idx", "gx", "gy", "col", "row", F.expr("cells[pos]").cast("double").alias("z")
         )
@@ -283,7 +310,7 @@ class TerrainJoin:
             .withColumn("cy", (F.col("j") / c).cast("int"))
             .withColumn("pos", ((F.col("j") % c) * c + F.col("i") % c).cast("int"))
         )
-        joined = samples.join(self.chunks.select("col", "row", "cx", "cy", "cells"), ["col", "row", "cx", "cy"])
+        joined = self._with_chunks(samples)
         z = F.expr("cells[pos]").cast("double")
         return (
             joined.withColumn("z", z)

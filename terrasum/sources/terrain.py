@@ -117,6 +117,38 @@ def _chunk_batches(chunk: int):
     return run
 
 
+def _selected_chunk_batches(chunk: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cols = batch.column("col").to_pylist()
+            rows = batch.column("row").to_pylist()
+            wants = batch.column("want").to_pylist()
+            contents = batch.column("content")
+            for k in range(batch.num_rows):
+                grid, err = decode_hgt(contents[k].as_py())
+                if grid is None:
+                    continue
+                full = _chunks_of(grid, cols[k], rows[k], chunk)
+                m = -(-grid.shape[0] // chunk)
+                want = np.asarray(sorted(set(wants[k])), dtype=np.int64)
+                want = want[(want >= 0) & (want < m * m)]
+                yield full.take(pa.array(want))
+
+    return run
+
+
+def selected_chunks(keyed_files: DataFrame, n_files: int, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Decode each file once and emit only the chunks listed in its ``want`` column.
+
+    ``keyed_files`` has ``col, row, path, content, want``, where ``want`` lists
+    chunk numbers ``cy * m + cx`` (``m`` chunks per side).  Only the chunks that
+    footprints touch leave the decoding task, so the join that follows shuffles
+    those chunks and not whole tiles.
+    """
+    spread = one_file_per_task(keyed_files.select("col", "row", "path", "content", "want"), n_files)
+    return spread.drop("path").mapInArrow(_selected_chunk_batches(chunk), CHUNK_SCHEMA)
+
+
 def _chunks_of(grid: np.ndarray, col: int, row: int, chunk: int) -> pa.RecordBatch:
     n = grid.shape[0]
     m = -(-n // chunk)
@@ -142,14 +174,14 @@ def _chunks_of(grid: np.ndarray, col: int, row: int, chunk: int) -> pa.RecordBat
     )
 
 
-def one_file_per_task(terrain_files: DataFrame) -> DataFrame:
+def one_file_per_task(terrain_files: DataFrame, n_files: int | None = None) -> DataFrame:
     """Spread terrain files so each Python task receives about one file per Arrow batch.
 
     A file is tens of megabytes, so batches of many rows would hold gigabytes.
     The row count of a Parquet table comes from its footers, so sizing the
     shuffle costs no scan.
     """
-    n = terrain_files.count()
+    n = terrain_files.count() if n_files is None else n_files
     return terrain_files.repartition(max(1, n), "path")
 
 
