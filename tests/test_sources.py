@@ -90,3 +90,12 @@ def test_manifest_collapses_relistings(spark, data_dir):
     m = scan_manifest(inp.footprint_sources)
     assert m.count() == inp.footprint_sources.select("uri").distinct().count()
     assert m.filter(F.col("uri").endswith(".ZIP")).first().error == "unsupported_format"
+
+
+def test_two_uris_with_one_path_stop_the_job(spark):
+    import pytest
+
+    files = {"https://a.example/r/x.zip": [(0, SQUARE)], "https://b.example/r/x.zip": [(0, SQUARE)]}
+    sources, _ = _tables(spark, files)
+    with pytest.raises(ValueError):
+        scan_manifest(sources)
