@@ -142,6 +142,25 @@ _COVERED = (
 )
 
 
+def _covered_by(edges: str, var: str) -> str:
+    """The cover test of ``_COVERED`` for cell variable ``var`` against the ``edges`` array."""
+    return _COVERED.replace("_cv_edges", edges).replace("c.i", f"{var}.i").replace("c.j", f"{var}.j")
+
+
+def _crossed_by(edges: str, var: str) -> str:
+    return f"exists({edges}, e -> {_EDGE_CROSSES_CELL})".replace("c.i", f"{var}.i").replace("c.j", f"{var}.j")
+
+
+def _centre_inside(edges: str, var: str) -> str:
+    ray = _CENTRE_RAY.replace("c.i", f"{var}.i").replace("c.j", f"{var}.j")
+    return f"aggregate({edges}, 0, (acc, e) -> acc + IF({ray}, 1, 0)) % 2 = 1"
+
+
+# Envelopes with more candidate cells than this are covered block by block.
+BLOCK_CELLS = 1024
+BLOCK = 16
+
+
 def with_polygon_cover(df, rings_col: str, grid: Grid, out_col: str):
     """Add ``out_col``: the cells ``array<struct<i bigint, j bigint>>`` a polygon shares positive area with.
 
@@ -149,7 +168,10 @@ def with_polygon_cover(df, rings_col: str, grid: Grid, out_col: str):
     centre is inside the polygon by the even-odd rule (so holes are honoured).
     Touching an edge or a corner does not cover a cell.  Candidates are the cells
     of the envelope; a polygon whose envelope lies in one cell covers it without
-    any test.
+    any test.  Large envelopes are first split into blocks of 16 x 16 cells: a
+    block no edge crosses is wholly inside or outside (one centre test decides),
+    and only blocks an edge crosses are tested cell by cell, which bounds the
+    work of big polygons by their boundary rather than their area.
     """
     uv = (
         f"transform({rings_col}, r -> transform(r, p -> named_struct("
@@ -159,6 +181,10 @@ def with_polygon_cover(df, rings_col: str, grid: Grid, out_col: str):
         "flatten(transform(_cv_uv, r -> IF(size(r) < 2, array(), transform(sequence(0, size(r) - 2), k -> named_struct("
         "'x1', r[k].u, 'y1', r[k].v, 'x2', r[k + 1].u, 'y2', r[k + 1].v)))))"
     )
+    block_edges = (
+        f"transform(_cv_edges, e -> named_struct('x1', e.x1 / {BLOCK}D, 'y1', e.y1 / {BLOCK}D, "
+        f"'x2', e.x2 / {BLOCK}D, 'y2', e.y2 / {BLOCK}D))"
+    )
     staged = (
         df.withColumn("_cv_uv", F.expr(uv))
         .withColumn("_cv_edges", F.expr(edges))
@@ -174,14 +200,37 @@ def with_polygon_cover(df, rings_col: str, grid: Grid, out_col: str):
             F.expr("greatest(_cv_j0, CAST(ceil(array_max(transform(_cv_pts, p -> p.v))) AS BIGINT) - 1)"),
         )
     )
+    all_cells = (
+        "filter(flatten(transform(sequence(_cv_i0, _cv_i1), i -> transform(sequence(_cv_j0, _cv_j1), "
+        f"j -> named_struct('i', i, 'j', j)))), c -> {_covered_by('_cv_edges', 'c')})"
+    )
+    b = BLOCK
+    blocks = (
+        f"flatten(transform(sequence(CAST(floor(_cv_i0 / {b}D) AS BIGINT), CAST(floor(_cv_i1 / {b}D) AS BIGINT)), bi -> "
+        f"transform(sequence(CAST(floor(_cv_j0 / {b}D) AS BIGINT), CAST(floor(_cv_j1 / {b}D) AS BIGINT)), "
+        f"bj -> named_struct('i', bi, 'j', bj))))"
+    )
+    cells_of_block = (
+        f"flatten(transform(sequence(greatest(b.i * {b}, _cv_i0), least(b.i * {b} + {b - 1}, _cv_i1)), i -> "
+        f"transform(sequence(greatest(b.j * {b}, _cv_j0), least(b.j * {b} + {b - 1}, _cv_j1)), "
+        f"j -> named_struct('i', i, 'j', j))))"
+    )
+    block_cells = (
+        f"flatten(transform({blocks}, b -> CASE "
+        f"WHEN {_crossed_by('_cv_bedges', 'b')} THEN filter({cells_of_block}, c -> {_covered_by('_cv_edges', 'c')}) "
+        f"WHEN {_centre_inside('_cv_bedges', 'b')} THEN {cells_of_block} "
+        f"ELSE array() END))"
+    )
     cells = (
         "CASE WHEN _cv_i0 = _cv_i1 AND _cv_j0 = _cv_j1 "
         "THEN array(named_struct('i', _cv_i0, 'j', _cv_j0)) "
-        "ELSE filter(flatten(transform(sequence(_cv_i0, _cv_i1), i -> transform(sequence(_cv_j0, _cv_j1), "
-        f"j -> named_struct('i', i, 'j', j)))), c -> {_COVERED}) END"
+        f"WHEN (_cv_i1 - _cv_i0 + 1) * (_cv_j1 - _cv_j0 + 1) > {BLOCK_CELLS} THEN {block_cells} "
+        f"ELSE {all_cells} END"
     )
-    return staged.withColumn(out_col, F.expr(cells)).drop(
-        "_cv_uv", "_cv_edges", "_cv_pts", "_cv_i0", "_cv_j0", "_cv_i1", "_cv_j1"
+    return (
+        staged.withColumn("_cv_bedges", F.expr(block_edges))
+        .withColumn(out_col, F.expr(cells))
+        .drop("_cv_uv", "_cv_edges", "_cv_bedges", "_cv_pts", "_cv_i0", "_cv_j0", "_cv_i1", "_cv_j1")
     )
 
 

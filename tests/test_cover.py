@@ -69,3 +69,24 @@ def test_cover_equals_exact_clipping(spark, seed):
     for k, rings in enumerate(polys):
         expected = reference_cover(rings, lambda x, y: (x, 4.0 - y))
         assert got[k] == expected, k
+
+
+def test_large_polygons_cover_block_by_block(spark):
+    rng = random.Random(7)
+    fine = Grid(ox=0.0, oy=4.0, kx=16.0, ky=16.0)
+    polys = []
+    while len(polys) < 8:
+        cx, cy = rng.uniform(1, 5), rng.uniform(1, 5)
+        shell = _star(rng, cx, cy, rng.uniform(1.5, 2.5), rng.randint(5, 12))
+        rings = [shell, box(cx - 0.03, cy - 0.03, cx + 0.03, cy + 0.03)]
+        if polygon_is_valid(rings):
+            polys.append(rings)
+    rows = [(k, [[[float(x), float(y)] for x, y in r] for r in p]) for k, p in enumerate(polys)]
+    df = spark.createDataFrame(rows, "k int, rings array<array<array<double>>>")
+    got = {r.k: {(c.i, c.j) for c in r.cells} for r in with_polygon_cover(df, "rings", fine, "cells").collect()}
+    for k, rings in enumerate(polys):
+        expected = reference_cover(rings, lambda x, y: (x * 16.0, (4.0 - y) * 16.0))
+        xs = [p[0] * 16.0 for p in rings[0]]
+        ys = [p[1] * 16.0 for p in rings[0]]
+        assert (max(xs) - min(xs)) * (max(ys) - min(ys)) > 1024  # large enough to be split into blocks
+        assert got[k] == expected, k
