@@ -1,4 +1,4 @@
-"""Exact-area reference for grid covers: clip each ring to each cell (Sutherland-Hodgman)."""
+"""Exact-area covers for checking grid covers: clip each ring to each cell (Sutherland-Hodgman)."""
 
 import math
 

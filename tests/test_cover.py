@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from clipping import cover as reference_cover
+from clipping import cover as exact_cover
 from terrasum.functions.geometry import Grid, with_polygon_cover
 from terrasum.functions.validity import polygon_is_valid
 
@@ -67,7 +67,7 @@ def test_cover_equals_exact_clipping(spark, seed):
             polys.append(rings)
     got = _covers(spark, polys)
     for k, rings in enumerate(polys):
-        expected = reference_cover(rings, lambda x, y: (x, 4.0 - y))
+        expected = exact_cover(rings, lambda x, y: (x, 4.0 - y))
         assert got[k] == expected, k
 
 
@@ -85,7 +85,7 @@ def test_large_polygons_cover_block_by_block(spark):
     df = spark.createDataFrame(rows, "k int, rings array<array<array<double>>>")
     got = {r.k: {(c.i, c.j) for c in r.cells} for r in with_polygon_cover(df, "rings", fine, "cells").collect()}
     for k, rings in enumerate(polys):
-        expected = reference_cover(rings, lambda x, y: (x * 16.0, (4.0 - y) * 16.0))
+        expected = exact_cover(rings, lambda x, y: (x * 16.0, (4.0 - y) * 16.0))
         xs = [p[0] * 16.0 for p in rings[0]]
         ys = [p[1] * 16.0 for p in rings[0]]
         assert (max(xs) - min(xs)) * (max(ys) - min(ys)) > 1024  # large enough to be split into blocks

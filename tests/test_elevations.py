@@ -1,4 +1,4 @@
-"""Building elevations against an exact brute-force reference on the smallest tables."""
+"""Building elevations against an exact brute-force computation on the smallest tables."""
 
 import gzip
 import math
