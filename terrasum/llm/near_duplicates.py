@@ -12,8 +12,8 @@ the sets' Jaccard similarity, so
 3. the similarity of a pair is estimated by maximum likelihood from how many
    registers are larger, equal and smaller; clearly different pairs go;
 4. the rest is confirmed on the full shingle sets;
-5. buckets still holding several groups then compare members across groups, so
-   that no link is lost to step 2.
+5. where a bucket still holds several groups, members outside its largest group
+   are compared with all others in blocks, so that no link is lost to step 2.
 
 A pair at similarity 0.8 shares no band with probability 3e-6, and less above.
 """
@@ -36,6 +36,8 @@ SCALE = 1.001
 RATE = 20.0
 #: An estimate this far below the threshold is over four standard errors away.
 MARGIN = 0.15
+#: Shingles in one block of documents that are compared with another block.
+BLOCK_SHINGLES = 500_000
 
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) | np.uint64(1)
 
@@ -173,6 +175,45 @@ def _linked(links: DataFrame, pairs: DataFrame) -> DataFrame:
     return apart.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select(pairs.columns)
 
 
+def _across_groups(placed: DataFrame, sets: DataFrame, id_type: str, threshold: float) -> DataFrame:
+    """Links between different components among the nodes that share a ``main`` component's buckets.
+
+    Nodes outside the main component are compared with all. Both sides are cut into blocks of about
+    ``BLOCK_SHINGLES``, and only links leave a pair of blocks.
+    """
+    blocks = placed.groupBy("main").agg((1 + F.floor(F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
+    full = placed.join(blocks, "main").join(sets, F.col("node") == F.col("id"))
+    full = full.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("one", F.struct("node", F.xxhash64("component").alias("component"), "shingles"))
+    side = lambda df, name: df.groupBy("main", "block").agg(F.collect_list("one").alias(name)).drop("block")
+    pairs = side(full.where("component <> main"), "few").join(side(full, "others"), "main").select("few", "others")
+    percent = round(threshold * 100)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for few, others in zip(batch.column(0), batch.column(1), strict=True):
+                few, others = few.values, others.values
+                sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in others.field("shingles")]
+                sizes = np.array([len(x) for x in sets])
+                hashes, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+                order = np.argsort(hashes, kind="stable")
+                hashes, owners = hashes[order], owners[order]
+                groups = others.field("component").to_numpy()
+                a, b = [], []
+                for i, (group, shingles) in enumerate(zip(few.field("component").to_pylist(), few.field("shingles"), strict=True)):
+                    own = np.frombuffer(shingles.as_buffer(), np.uint64)
+                    low, high = np.searchsorted(hashes, own), np.searchsorted(hashes, own, "right")
+                    span = high - low
+                    at = np.repeat(high - np.cumsum(span), span) + np.arange(span.sum())
+                    both = np.bincount(owners[at], minlength=len(sets))
+                    linked = np.flatnonzero((groups != group) & (100 * both >= percent * (len(own) + sizes - both)))
+                    linked = linked[np.unique(groups[linked], return_index=True)[1]]  # one link joins two groups
+                    a += [i] * len(linked)
+                    b += linked.tolist()
+                yield pa.RecordBatch.from_arrays([few.field("node").take(pa.array(a, pa.int64())), others.field("node").take(pa.array(b, pa.int64()))], names=["a", "b"])
+
+    return pairs.mapInArrow(run, f"a {id_type}, b {id_type}")
+
+
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``threshold`` or more.
 
@@ -216,18 +257,16 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     links = confirmed(best, sets)
     links = links.union(confirmed(_linked(links, starred.select("a", "b").join(best, ["a", "b"], "left_anti")), sets))
 
-    # members of one bucket in different groups that no star compared
+    # a bucket still holding several groups: whoever is outside its largest one meets all others, in blocks
     groups = connected_components(links)
-    placed = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    placed = members.where("size > 2").join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     counts = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
     main = counts.groupBy("bucket").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    placed = materialize(placed.join(main, "bucket").select("bucket", "node", "component", (F.col("component") == F.col("main")).alias("main")), "open-buckets")
-    few, all_of = placed.where("not main").alias("x"), placed.alias("y")
-    open_pairs = few.join(all_of, F.expr("x.bucket = y.bucket and x.component <> y.component and (y.main or x.node < y.node)"))
-    open_pairs = open_pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    open_pairs = materialize(likely(open_pairs.join(pairs, ["a", "b"], "left_anti")), "open-pairs")
-    if not open_pairs.isEmpty():
-        links = links.union(confirmed(open_pairs, sets_of(open_pairs)))
+    placed = placed.join(main, "bucket").select("main", "node", "component").distinct().join(nodes.select("node", "n"), "node")
+    placed = materialize(placed, "open-groups")
+    if not placed.isEmpty():
+        sets = sets_of(placed.select(F.col("node").alias("a"), F.col("node").alias("b")))
+        links = links.union(materialize(_across_groups(placed, sets, id_type, threshold), "late-links"))
         groups = connected_components(links)
 
     found = nodes.join(groups, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component"))

@@ -16,7 +16,6 @@ distance behind it, its core.
 
 from __future__ import annotations
 
-import hashlib
 import struct
 from collections.abc import Iterator
 
@@ -80,51 +79,41 @@ def _anchors(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, _, data, offsets in words.text_slices(batch.column(2)):
+            for row, _, data, offsets in words.text_slices(batch.column(1)):
                 at, first, last = find_anchors(data, offsets, length)
                 order = np.searchsorted(offsets, at, "right") - 1
-                picked = pa.array(order + row)
+                before, more = at - first, last - first
+                around = words.mix(words.span_hashes(data, first, last + length) + before.astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).take(picked),
-                        batch.column(1).take(picked),
-                        pa.array(at - offsets[order]),
-                        pa.array((at - first).astype(np.int32)),
-                        pa.array((last - first).astype(np.int32)),
-                        pa.array(_core_hashes(data, at, core).view(np.int64)),
+                        batch.column(0).take(pa.array(order + row)),
+                        pa.array(first - offsets[order]),
+                        pa.array(before.astype(np.int32)),
+                        pa.array(more.astype(np.int32)),
+                        pa.array(words.span_hashes(data, at, at + core).view(np.int64)),
+                        pa.array(around.view(np.int64)),
                     ],
-                    names=["id", "print", "anchor", "before", "more", "core"],
+                    names=["print", "first", "before", "more", "core", "key"],
                 )
 
     return run
 
 
-def _core_hashes(data: np.ndarray, at: np.ndarray, core: int) -> np.ndarray:
-    order = np.argsort(at, kind="stable")
-    out = np.empty(len(at), np.uint64)
-    out[order] = words.span_hashes(data, at[order], at[order] + core)
-    return out
-
-
 def _surroundings(length: int):
-    """Of each text's repeated anchors: where their strings start and the bytes these cover."""
+    """The bytes around wanted anchors; copies of a text answer once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = set()
         for batch in batches:
-            for i in range(batch.num_rows):
-                text = (batch.column(2)[i].as_py() or "").encode()
-                found = {(a["anchor"], a["before"], a["more"], a["core"]) for a in batch.column(3)[i].as_py()}
-                rows = []
-                for anchor, before, more, core in sorted(found):
-                    around = text[anchor - before : anchor - before + more + length]
-                    key = hashlib.blake2b(around + struct.pack("<I", before), digest_size=8).digest()
-                    rows.append((anchor - before, int.from_bytes(key, "little", signed=True), core, before, around))
-                first, key, core, before, around = zip(*rows, strict=True) if rows else ([],) * 5
-                picked = pa.array(np.full(len(rows), i))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(picked), batch.column(1).take(picked), pa.array(first, pa.int64()), pa.array(key, pa.int64()), pa.array(core, pa.int64()), pa.array(before, pa.int32()), pa.array(around, pa.binary())],
-                    names=["id", "print", "first", "key", "core", "before", "around"],
-                )
+            rows = []
+            for mark, text, wanted in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3), strict=True):
+                if mark not in done:
+                    done.add(mark)
+                    text = text.as_py().encode()
+                    rows += [(w["key"], w["core"], w["before"], text[w["first"] : w["first"] + w["more"] + length], w["times"]) for w in wanted.as_py()]
+            columns = zip(*rows, strict=True) if rows else ([],) * 5
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], names=["key", "core", "before", "around", "times"])
 
     return run
 
@@ -242,22 +231,25 @@ def drop_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col:
         raise ValueError(f"length must be at least {4 * SEED_BYTES}")
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    anchors = materialize(texts.mapInArrow(_anchors(length), f"id {kind}, print bigint, anchor bigint, before int, more int, core bigint"), "anchors")
-    repeated = anchors.groupBy("core").agg(F.count("*").alias("times")).where("times > 1").select("core")
-    found = anchors.join(repeated, "core").groupBy("id", "print").agg(F.collect_list(F.struct("anchor", "before", "more", "core")).alias("anchors"))
-    same = lambda a, b: F.col(f"{a}.id").eqNullSafe(F.col(f"{b}.id")) & (F.col(f"{a}.print") == F.col(f"{b}.print"))
-    joined = materialize(texts.alias("t").join(found.alias("f"), same("t", "f"), "left").select("t.id", "t.print", "t.text", "f.anchors"), "anchored-texts")
-
-    fields = f"id {kind}, print bigint, first bigint, key bigint, core bigint, before int, around binary"
-    places = materialize(joined.where("anchors is not null").mapInArrow(_surroundings(length), fields), "surroundings")
-    once = places.groupBy("key").agg(F.first("core").alias("core"), F.first("before").alias("before"), F.first("around").alias("around"), F.count("*").alias("times"))
-    once = materialize(once.select("key", "core", "before", "around", "times"), "suffixes")
-    size = once.agg(F.sum(F.length("around"))).first()[0] or 0
-    runs = once.mapInArrow(_sorted_runs(1 + size // MERGE_BYTES), "part bigint, run binary")
-    spans = materialize(runs.groupBy("part").applyInArrow(_merged(length), "key bigint, spans array<bigint>"), "repeats")
-
-    removed = places.select("id", "print", "first", "key").distinct().join(spans, "key").groupBy("id", "print").agg(F.collect_list(F.struct("first", "spans")).alias("removed"))
-    out = joined.alias("t").join(removed.alias("r"), same("t", "r"), "left").select("t.id", "t.print", "t.text", "r.removed")
+    fields = "print bigint, first bigint, before int, more int, core bigint, key bigint"
+    anchors = materialize(texts.select("print", "text").mapInArrow(_anchors(length), fields), "anchors")
+    cores = anchors.groupBy("core").agg(F.count("*").alias("times"), (F.min("key") != F.max("key")).alias("mixed")).where("times > 1")
+    repeated = materialize(anchors.join(cores.drop("times"), "core"), "repeated-anchors")
+
+    # one place stands for all equal surroundings; only where a core has several are their bytes compared
+    once = repeated.where("mixed").groupBy("key").agg(F.min(F.struct("print", "first", "before", "more", "core")).alias("at"), F.count("*").alias("times"))
+    once = materialize(once.select("at.*", "key", "times"), "suffixes")
+    size = once.agg(F.sum(F.col("more") + length)).first()[0] or 0
+    wanted = once.groupBy("print").agg(F.collect_list(F.struct("first", "before", "more", "core", "key", "times")).alias("wanted"))
+    # both joins of texts below shuffle them alike, so Spark does it once
+    around = texts.join(wanted, "print").select("id", "print", "text", "wanted").mapInArrow(_surroundings(length), "key bigint, core bigint, before int, around binary, times bigint")
+    runs = around.mapInArrow(_sorted_runs(1 + size // MERGE_BYTES), "part bigint, run binary")
+    spans = runs.groupBy("part").applyInArrow(_merged(length), "key bigint, spans array<bigint>")
+
+    whole = repeated.where("not mixed").select("print", "first", F.array(F.lit(0).cast("bigint"), (F.col("more") + length).cast("bigint")).alias("spans"))
+    removed = repeated.where("mixed").select("print", "first", "key").distinct().join(spans, "key").select("print", "first", "spans").union(whole)
+    removed = removed.groupBy("print").agg(F.collect_set(F.struct("first", "spans")).alias("removed"))
+    out = texts.join(removed, "print", "left").select("id", "print", "text", "removed")
     return out.mapInArrow(_cut, f"id {kind}, kept binary, n_removed bigint, n_spans bigint").withColumnRenamed("id", id_col)
 
 
