@@ -21,8 +21,7 @@ from terrasum.sources.manifest import scan_manifest
 
 FEATURE_TEXT = r'"type" *: *"Feature"'
 RINGS_TYPE = "array<array<array<double>>>"
-_HEAD_SCHEMA = "type string, geometry struct<type string, coordinates string>, _corrupt string"
-# Characters that can occur in a coordinate array: numbers, signs, commas, brackets.
+# A coordinate array: numbers, signs, commas, brackets.
 _COORDS_TEXT = r'"coordinates"\s*:\s*(\[[-+0-9.eE,\s\[\]]*\])'
 
 
@@ -63,16 +62,14 @@ def polygon_wkt_from_rings(rings: F.Column) -> F.Column:
 def classify_candidates(cands: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``kind``, ``rings``, ``n_rings``, ``n_points`` and ``geom_wkt`` to candidate lines."""
     text = F.col(text_col)
-    head = F.from_json(text, _HEAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    df = cands.withColumn("_head", head)
-    complete = (
-        text.startswith("{")
-        & text.endswith("}")
-        & F.col("_head").isNotNull()
-        & F.col("_head._corrupt").isNull()
-    )
+    # in brackets, anything before or behind the object breaks the list or adds to it
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<geometry string>>")
+    df = cands.withColumn("_whole", whole)
+    complete = text.startswith("{") & F.coalesce(F.size("_whole") == 1, F.lit(False))
+    geometry = F.from_json(F.get("_whole", F.lit(0))["geometry"], "type string, coordinates string")
+    df = df.withColumn("_geometry", geometry)
     several = F.regexp_count(text, F.lit(FEATURE_TEXT)) > 1
-    is_polygon = F.coalesce(F.col("_head.geometry.type") == "Polygon", F.lit(False))
+    is_polygon = F.coalesce(F.col("_geometry.type") == "Polygon", F.lit(False))
     kind = (
         F.when(several, "several_features")
         .when(~complete, "bad_json")
@@ -81,23 +78,27 @@ def classify_candidates(cands: DataFrame, text_col: str = "text") -> DataFrame:
     )
     df = df.withColumn("kind", kind)
     rings = F.when(
-        F.col("kind") == "polygon", F.from_json(F.col("_head.geometry.coordinates"), RINGS_TYPE)
+        F.col("kind") == "polygon", F.from_json(F.col("_geometry.coordinates"), RINGS_TYPE)
     )
     df = df.withColumn("rings", rings)
-    n_points = F.aggregate(F.col("rings"), F.lit(0), lambda acc, r: acc + F.size(r))
-    coords_text = F.regexp_extract(text, _COORDS_TEXT, 1)
+    # counted as text, so that a coordinate that is no number does not hide the others
+    written = F.when(F.col("kind") == "polygon", F.from_json(F.col("_geometry.coordinates"), "array<array<string>>"))
+    df = df.withColumn("_written", written)
+    n_points = F.aggregate(F.col("_written"), F.lit(0), lambda acc, r: acc + F.coalesce(F.size(r), F.lit(0)))
+    # parsing may rewrite numbers, so the text comes from the line: the array that holds these rings
+    arrays = F.regexp_extract_all(text, F.lit(_COORDS_TEXT), F.lit(1))
+    coords_text = F.get(F.filter(arrays, lambda a: F.from_json(a, RINGS_TYPE) == F.col("rings")), F.lit(0))
     wkt = F.when(
         F.col("rings").isNotNull(),
-        F.when(coords_text != "", polygon_wkt_from_text(coords_text)).otherwise(
+        F.when(coords_text.isNotNull(), polygon_wkt_from_text(coords_text)).otherwise(
             polygon_wkt_from_rings(F.col("rings"))
         ),
     )
     return (
-        df.withColumn("n_rings", F.size("rings"))
-        .withColumn("n_rings", F.when(F.col("rings").isNotNull(), F.col("n_rings")).cast("int"))
-        .withColumn("n_points", F.when(F.col("rings").isNotNull(), n_points).cast("int"))
+        df.withColumn("n_rings", F.when(F.col("kind") == "polygon", F.coalesce(F.size("_written"), F.lit(0))).cast("int"))
+        .withColumn("n_points", F.when(F.col("kind") == "polygon", F.coalesce(n_points, F.lit(0))).cast("int"))
         .withColumn("geom_wkt", wkt)
-        .drop("_head")
+        .drop("_whole", "_geometry", "_written")
     )
 
 
