@@ -208,8 +208,9 @@ def polygon_is_valid(rings) -> bool:
                 for x, y in pts:
                     touches.add((min(ra, rb), max(ra, rb), float(x), float(y)))
 
-    # rings touching each other in a cycle cut the interior apart
-    parent = list(range(len(clean)))
+    # a cycle of rings and the points where they meet cuts the interior apart
+    met = sorted({(ring, point) for ra, rb, *point in touches for ring in (ra, rb) for point in [tuple(point)]})
+    parent = {node: node for pair in met for node in pair}
 
     def find(k):
         while parent[k] != k:
@@ -217,8 +218,8 @@ def polygon_is_valid(rings) -> bool:
             k = parent[k]
         return k
 
-    for ra, rb, _, _ in sorted(touches):
-        fa, fb = find(ra), find(rb)
+    for ring, point in met:
+        fa, fb = find(ring), find(point)
         if fa == fb:
             return False
         parent[fa] = fb

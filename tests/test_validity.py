@@ -38,3 +38,11 @@ def test_holes():
     assert not polygon_is_valid([shell, [[0, 2], [2, 0], [2, 2], [0, 2]]])
     # two holes touching each other and the shell in a cycle
     assert not polygon_is_valid([shell, [[0, 2], [2, 2], [1, 3], [0, 2]], [[0, 2], [2, 2], [1, 1], [0, 2]]])
+
+
+def test_holes_meeting_at_one_point_leave_the_interior_connected():
+    shell = sq(-4, -4, 4, 4)
+    holes = [[[0, 0], [2, 1], [1, 2], [0, 0]], [[0, 0], [-2, 1], [-1, 2], [0, 0]], [[0, 0], [1, -2], [-1, -2], [0, 0]]]
+    assert polygon_is_valid([shell, *holes])
+    # two holes meeting at two points enclose a part of it
+    assert not polygon_is_valid([shell, [[0, -1], [-2, 0], [0, 1], [-1, 0], [0, -1]], [[0, -1], [2, 0], [0, 1], [1, 0], [0, -1]]])
