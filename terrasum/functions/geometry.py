@@ -83,10 +83,6 @@ def tile_width(zoom: int) -> float:
 # --------------------------------------------------------------------------- shapes
 
 
-def all_points(rings: Column) -> Column:
-    return F.flatten(rings)
-
-
 def envelope(rings: Column) -> Column:
     """Bounding box ``struct<xmin, ymin, xmax, ymax>`` of all vertices."""
     pts = F.flatten(rings)

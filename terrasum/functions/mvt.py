@@ -201,16 +201,12 @@ class LayerBuilder:
         return True
 
     def encode(self) -> bytes:
-        body = _len_field(1, self.name.encode("utf-8"))
-        for f in self.features:
-            body += _len_field(2, f)
-        for k in self.keys:
-            body += _len_field(3, k.encode("utf-8"))
-        for (_, v) in self.values:
-            body += _len_field(4, _value(v))
-        body += _key(5, 0) + _varint(self.extent)
-        body += _key(15, 0) + _varint(2)
-        return body
+        parts = [_len_field(1, self.name.encode("utf-8"))]
+        parts += [_len_field(2, f) for f in self.features]
+        parts += [_len_field(3, k.encode("utf-8")) for k in self.keys]
+        parts += [_len_field(4, _value(v)) for _, v in self.values]
+        parts += [_key(5, 0), _varint(self.extent), _key(15, 0), _varint(2)]
+        return b"".join(parts)
 
 
 def encode_tile(layers: Iterable[LayerBuilder]) -> bytes:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from terrasum.functions.geometry import (
     envelope_cells,
@@ -35,8 +35,6 @@ from terrasum.sources.terrain import (
 
 RASTER_UNAVAILABLE = "Raster unavailable: "
 ENVELOPE_MISS = "Envelope not in RasterSource extent"
-# Keys of the 1-degree tile grid of the globe: the size bound of the raster index.
-MAX_TILE_KEYS = 360 * 180
 
 
 class TerrainJoin:
@@ -251,24 +249,27 @@ class TerrainJoin:
         """``file, idx, z, n``: exact histogram of counted cells per footprint."""
         return self.counted.groupBy("file", "idx", "z").agg(F.count("*").alias("n"))
 
-    def stats(self) -> DataFrame:
-        """Count, mean, population standard deviation and range of counted cells per footprint."""
+    def stats(self, **aggregates: Column) -> DataFrame:
+        """Summary of the counted cells of each footprint: ``file, idx, n_cells`` and the given columns.
+
+        ``aggregates`` are aggregate expressions over ``z``, the cell's value, by column name; by default
+        mean, population standard deviation and range.
+        """
+        aggregates = aggregates or {
+            "z_mean": F.avg("z"),
+            "z_std": F.stddev_pop("z"),
+            "z_min": F.min("z"),
+            "z_max": F.max("z"),
+        }
         agg = self.counted.groupBy("file", "idx").agg(
-            F.count("*").alias("n_cells"),
-            F.avg("z").alias("z_mean"),
-            F.stddev_pop("z").alias("z_std"),
-            F.min("z").alias("z_min"),
-            F.max("z").alias("z_max"),
+            F.count("*").alias("n_cells"), *[c.alias(name) for name, c in aggregates.items()]
         )
         keys = self.footprints.select("file", "idx")
         return keys.join(agg, ["file", "idx"], "left").select(
             "file",
             "idx",
             F.coalesce(F.col("n_cells"), F.lit(0)).cast("long").alias("n_cells"),
-            "z_mean",
-            "z_std",
-            "z_min",
-            "z_max",
+            *aggregates,
         )
 
     # ------------------------------------------------------------------ windows

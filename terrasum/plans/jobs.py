@@ -141,17 +141,17 @@ def reproject_web_mercator(spark: SparkSession, folder: str) -> DataFrame:
 
 def cover_terrain_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Footprint copies per overlapped 1-degree tile: ``file, idx, col, row``."""
-    return Release(spark, folder).terrain.pairs.select("file", "idx", "col", "row")
+    return Release(spark, folder).grid.pairs.select("file", "idx", "col", "row")
 
 
 def terrain_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Needed terrain tiles with their paths: ``col, row, path, n_footprints``."""
-    return reports.terrain_manifest(Release(spark, folder).terrain.needed_tiles())
+    return reports.terrain_manifest(Release(spark, folder).grid.needed_tiles())
 
 
 def terrain_tile_load(spark: SparkSession, folder: str) -> DataFrame:
     """Footprints per terrain tile and how many also touch another tile."""
-    pairs = Release(spark, folder).terrain.pairs
+    pairs = Release(spark, folder).grid.pairs
     return pairs.groupBy("col", "row").agg(
         F.count("*").alias("n_footprints"),
         F.count(F.when(F.col("n_tiles") > 1, 1)).alias("n_shared"),
@@ -191,7 +191,7 @@ def read_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Readable rasters whose extent meets each footprint's envelope: ``file, idx, paths``."""
-    return Release(spark, folder).terrain.envelope_matches()
+    return Release(spark, folder).all_terrain.envelope_matches()
 
 
 # ----------------------------------------------------------------------------- zonal

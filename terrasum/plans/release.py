@@ -19,6 +19,7 @@ from terrasum.plans.footprints import FootprintIngest
 from terrasum.session import materialize
 from terrasum.sources.lines import DEFAULT_BLOCK_BYTES
 from terrasum.sources.tables import Inputs
+from terrasum.sources.terrain import tile_col, tile_row
 
 
 class Release:
@@ -53,8 +54,27 @@ class Release:
         """Valid footprints ``file, idx, rings, geom_wkt, bbox`` (the written footprints table)."""
         return materialize(self.ingest.footprints(), "footprints")
 
+    @cached_property
+    def grid(self) -> TerrainJoin:
+        """Footprints keyed to terrain tiles; no terrain file is read for that."""
+        join = TerrainJoin(self.footprints, None)
+        join.pairs = materialize(join.pairs, "footprint-tiles")
+        return join
+
     @cached_property
     def terrain(self) -> TerrainJoin:
+        """Footprints and the terrain files of the tiles they overlap; no other file is decoded."""
+        needed = F.broadcast(self.grid.needed_tiles().select("col", "row"))  # at most 360 * 180 tiles
+        files = self.inputs.terrain_files
+        keyed = files.withColumns({"col": tile_col(F.col("path")), "row": tile_row(F.col("path"))})
+        join = TerrainJoin(self.footprints, keyed.join(needed, ["col", "row"], "left_semi").select(files.columns))
+        join.pairs = self.grid.pairs
+        join.index = materialize(join.index, "raster-index")
+        return join
+
+    @cached_property
+    def all_terrain(self) -> TerrainJoin:
+        """Footprints and every terrain file, for lookups that go beyond the tiles they overlap."""
         join = TerrainJoin(self.footprints, self.inputs.terrain_files)
         join.index = materialize(join.index, "raster-index")
         return join

@@ -33,13 +33,13 @@ CHUNK_SCHEMA = "col int, row int, n int, cx int, cy int, cells array<smallint>"
 
 
 def tile_col(path: Column) -> Column:
-    lon = F.regexp_extract(path, _PATH_RX, 4).cast("int")
+    lon = F.regexp_extract(path, _PATH_RX, 4).try_cast("int")
     sign = F.when(F.regexp_extract(path, _PATH_RX, 3) == "W", -1).otherwise(1)
     return (sign * lon + 180).cast("int")
 
 
 def tile_row(path: Column) -> Column:
-    lat = F.regexp_extract(path, _PATH_RX, 2).cast("int")
+    lat = F.regexp_extract(path, _PATH_RX, 2).try_cast("int")
     sign = F.when(F.regexp_extract(path, _PATH_RX, 1) == "S", -1).otherwise(1)
     return (F.lit(89) - sign * lat).cast("int")
 
