@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from terrasum.llm import words
 from terrasum.session import materialize
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 48 << 20
 #: Distinct words that one task scores.
 RANGE_WORDS = 300_000
 #: Bytes of a word that the trie holds.
@@ -275,33 +275,41 @@ def score_documents(docs: DataFrame, train: Column, *, id_col: str = "doc_id", t
     types = materialize(types.repartitionByRange(ranges, "word").withColumn("range", F.spark_partition_id()), "word-ranges")
 
     def outline(table: pa.Table) -> pa.Table:
-        """The range's shared paths and, without a path, its counts of three bytes in a row and of escapes."""
+        """The range's shared paths and, without a path, its counts of escapes."""
         trie = _trie(table)
         paths, symbols, counts = zip(*trie.edges(), strict=True) if trie.counts.any() else ((), (), ())
-        triples, which = np.unique(_contexts(trie), return_inverse=True)
-        sums = np.bincount(which, np.repeat(trie.counts, trie.lengths), len(triples)).astype(np.int64)
-        triples, sums = triples[sums > 0], sums[sums > 0]
         escapes = np.concatenate(trie.escapes()).astype(np.int64)
-        codes = [*triples.tolist(), *range(1 << 24, (1 << 24) + len(escapes))]
-        return pa.table({"path": pa.array([*paths, *[None] * len(codes)], pa.binary()), "code": pa.array([*symbols, *codes], pa.int64()), "n": pa.array([*counts, *sums.tolist(), *escapes.tolist()], pa.int64())})
+        codes = np.flatnonzero(escapes)
+        return pa.table({"path": pa.array([*paths, *[None] * len(codes)], pa.binary()), "code": pa.array([*symbols, *codes.tolist()], pa.int64()), "n": pa.array([*counts, *escapes[codes].tolist()], pa.int64())})
+
+    def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Training counts of three bytes in a row, over all words of a task."""
+        total: dict[int, int] = {}
+        for batch in batches:
+            trie = Trie(batch.column(0).to_pylist(), batch.column(1).to_numpy())
+            codes, which = np.unique(_contexts(trie), return_inverse=True)
+            sums = np.bincount(which, np.repeat(trie.counts, trie.lengths), len(codes)).astype(np.int64)
+            for code, n in zip(codes[sums > 0].tolist(), sums[sums > 0].tolist(), strict=True):
+                total[code] = total.get(code, 0) + n
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array(list(total.values()), pa.int64())], names=["code", "n"])
 
     # at most 2 ** 24 triples, and 2 * DEPTH * 257 edges for each range
+    low = types.select("word", "n").mapInArrow(triples, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
     found = types.groupBy("range").applyInArrow(outline, "path binary, code bigint, n bigint").groupBy("path", "code").agg(F.sum("n").alias("n")).toPandas()
     edges: dict[bytes, dict[int, int]] = {}
     shared = found[found["path"].notna()]
     for path, code, n in zip(shared["path"], shared["code"], shared["n"], strict=True):
         edges.setdefault(bytes(path), {})[int(code)] = int(n)
-    triples = found[found["path"].isna()]
-    codes, counts = triples["code"].to_numpy(np.int64), triples["n"].to_numpy(float)
-    new, every = np.bincount(codes[codes >> 24 == 1] - (1 << 24), counts[codes >> 24 == 1], 2 * ESCAPE_CLASSES).reshape(2, -1)
-    model = spark.sparkContext.broadcast((edges, codes[codes >> 24 == 0], counts[codes >> 24 == 0], new, every))
+    escapes = found[found["path"].isna()]
+    new, every = np.bincount(escapes["code"].to_numpy(np.int64), escapes["n"].to_numpy(float), 2 * ESCAPE_CLASSES).reshape(2, -1)
+    model = spark.sparkContext.broadcast((edges, low["code"].to_numpy(np.int64), low["n"].to_numpy(float), new, every))
 
     def score(table: pa.Table) -> pa.Table:
         table = table.sort_by("word")
         edges, codes, counts, new, every = model.value
-        return pa.table({"hash": table.column("hash"), "n": table.column("n"), "score": pa.array(word_scores(_trie(table), edges, LowOrders(codes, counts), new, every))})
+        return pa.table({"hash": table.column("hash"), "n": table.column("n"), "score": pa.array(word_scores(_trie(table), edges, LowOrders(codes, counts), new, every).astype(np.float32))})
 
-    scored = types.groupBy("range").applyInArrow(score, "hash bigint, n bigint, score double")
+    scored = types.groupBy("range").applyInArrow(score, "hash bigint, n bigint, score float")
     answers = asked.select("block", "hash").join(scored, "hash")
 
     def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
