@@ -1,18 +1,21 @@
 """Code lengths of documents under prediction by partial matching, trained on the corpus.
 
-A text is coded byte by byte as its words in lower case, each closed by a space, and an end mark. The
-context of a byte is its word so far, a path in a trie of all training words. Where a byte never followed
-that path, the coder pays for an escape, excludes the bytes that did, and goes on with the last two bytes,
-one, none, and at last an even chance for what is left. What an escape costs is estimated from the training
-words, each left out in turn: how often would it have been new to a node so often visited, with so many
-different bytes behind it.
+A text is coded as its words in lower case, each closed by a space, and an end mark. Three models stand
+behind one another, each left for the next by an escape:
 
-A word's code length does not depend on its neighbours, so each distinct word is scored once:
+* the document so far: what followed the last word before, then all its words. It adapts as the text goes on;
+* a trie of all training words, byte by byte: the context of a byte is its word so far. What an escape costs
+  is estimated from the training words, each left out in turn: how often would it have been new to a node so
+  often visited, with so many different bytes behind it;
+* the last three bytes, two, one, none, and at last an even chance, where a byte never followed its path.
+  The bytes that did follow are excluded.
+
+The trie's code length of a word does not depend on its neighbours, so each distinct word is scored once:
 
 1. documents are dealt into blocks, and each block lists its distinct words;
 2. the lists add up to the corpus' word counts, which are range-partitioned in dictionary order. Each range
    holds whole branches of the trie but for the paths to its first and last word, whose counts are shared;
-3. scores go back to the blocks that asked, and the documents are summed up there.
+3. scores go back to the blocks that asked, where the documents adapt them and are summed up.
 """
 
 from __future__ import annotations
@@ -35,6 +38,12 @@ RANGE_WORDS = 300_000
 DEPTH = 16
 ESCAPE_CLASSES = 64 * 16
 END = b"\n"
+#: Contexts of three bytes fall into so many classes, which bounds their table at any corpus size.
+CONTEXT_CLASSES = 1 << 16
+#: Part of each count that low orders leave to the next one.
+DISCOUNT = 0.75
+#: Weight of an escape from the document's words, for each distinct one, and from what followed the last word.
+WORD_ESCAPE, PAIR_ESCAPE = 8.0, 16.0
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -125,61 +134,47 @@ class Trie:
                     yield from ((path, int(s), int(follow[s])) for s in np.flatnonzero(follow))
 
 
-def low_orders(counts: np.ndarray, excluded: np.ndarray) -> np.ndarray:
-    """Chances of each byte from contexts of falling order: ``counts`` (order, row, byte) and a mask per row."""
-    excluded, left = excluded.copy(), np.ones((len(excluded), 1))
-    out = np.zeros(excluded.shape)
-    for order in counts:
-        seen = np.where(excluded, 0, order)
-        total, kinds = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
-        there = total > 0
-        out += left * seen / np.maximum(total + kinds, 1)
-        left = np.where(there, left * kinds / np.maximum(total + kinds, 1), left)
-        excluded |= seen > 0
-    rest = ~excluded
-    return out + left * rest / np.maximum(rest.sum(1, keepdims=True), 1)
+class LowOrders:
+    """Chances of a byte after the last three bytes of a word, itself opened by three spaces.
 
+    ``wide`` and ``narrow`` hold (sorted codes, counts), a code being a context's number and the next byte.
+    """
 
-class LowOrders:
-    """Chances after the last two bytes of a word, itself opened by two spaces."""
-
-    def __init__(self, triples: np.ndarray, counts: np.ndarray):
-        self.contexts, row = np.unique(triples >> 8, return_inverse=True)
-        two = np.zeros((len(self.contexts) + 1, 256))  # the last row is for contexts never seen
-        np.add.at(two, (row, triples & 255), counts)
-        one = np.zeros((256, 256))
-        np.add.at(one, (triples >> 8 & 255, triples & 255), counts)
-        self.two, self.one, self.none = two, one, one.sum(0)
-        self.after_unseen = low_orders(self._orders(np.full(256, len(self.contexts)), np.arange(256)), np.zeros((256, 256), bool))
-        self.plain = low_orders(self._orders(np.arange(len(self.contexts)), self.contexts & 255), np.zeros((len(self.contexts), 256), bool))
-
-    def _orders(self, rows: np.ndarray, last: np.ndarray) -> np.ndarray:
-        return np.stack([self.two[rows], self.one[last], np.broadcast_to(self.none, (len(rows), 256))])
-
-    def _row(self, context: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.contexts, context), max(len(self.contexts) - 1, 0))
-        return np.where(self.contexts[at] == context, at, len(self.contexts)) if len(self.contexts) else np.zeros(len(context), np.int64)
-
-    def chances(self, context: np.ndarray, byte: np.ndarray) -> np.ndarray:
-        row = self._row(context)
-        known = row < len(self.contexts)
-        out = self.after_unseen[context & 255, byte]
-        out[known] = self.plain[row[known], byte[known]]
+    def __init__(self, wide: tuple[np.ndarray, np.ndarray], narrow: tuple[np.ndarray, np.ndarray]):
+        codes, counts = narrow
+        self.orders = []
+        for own, n in ((codes & 255, counts), (codes & 0xFFFF, counts), narrow, wide):
+            own, which = np.unique(own, return_inverse=True)
+            n = np.bincount(which, n, len(own))
+            contexts, which = np.unique(own >> 8, return_inverse=True)
+            self.orders.append((own, n, contexts, np.bincount(which, n, len(contexts)), np.bincount(which, minlength=len(contexts))))
+
+    def chances(self, wide: np.ndarray, narrow: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        """Each order's discounted share, and what it leaves over by the next lower one."""
+        out = np.full(len(byte), 1 / 256)
+        for context, (codes, counts, contexts, totals, kinds) in zip((0 * narrow, narrow & 255, narrow, wide), self.orders, strict=True):
+            if len(codes):
+                row, at = (np.minimum(np.searchsorted(x, y), len(x) - 1) for x, y in ((contexts, context), (codes, context << 8 | byte)))
+                seen = np.where(codes[at] == context << 8 | byte, counts[at] - DISCOUNT, 0)
+                out = np.where(contexts[row] == context, (seen + DISCOUNT * kinds[row] * out) / totals[row], out)
         return out
 
-    def after_escape(self, context: np.ndarray, byte: np.ndarray, excluded: np.ndarray) -> np.ndarray:
-        return low_orders(self._orders(self._row(context), context & 255), excluded)[np.arange(len(byte)), byte]
+    def after_escape(self, wide: np.ndarray, narrow: np.ndarray, byte: np.ndarray, node: np.ndarray, excluded: np.ndarray) -> np.ndarray:
+        """Chances when the bytes that ``excluded`` marks for each one's ``node`` cannot come."""
+        first = np.unique(node, return_index=True)[1]
+        row, gone = np.nonzero(excluded)
+        rest = 1 - np.bincount(row, self.chances(wide[first[row]], narrow[first[row]], gone), len(excluded))
+        chance = self.chances(wide, narrow, byte)
+        return chance / np.maximum(rest[node], chance)
 
 
-def _contexts(trie: Trie) -> np.ndarray:
-    """For each byte of all words, the two before it and itself as one number."""
-    padded = np.concatenate([[32, 32], trie.data]).astype(np.int64)
-    one, two = padded[1:-1].copy(), padded[:-2].copy()
-    two[trie.begin] = 32
-    second = trie.begin[trie.lengths > 1] + 1
-    two[second] = 32
-    one[trie.begin] = 32
-    return two << 16 | one << 8 | trie.data
+def _contexts(trie: Trie) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of all words, the class of the three before it, and the two before it as a number."""
+    padded = np.concatenate([[32, 32, 32], trie.data]).astype(np.int64)
+    place = np.arange(len(trie.data)) - np.repeat(trie.begin, trie.lengths)
+    one, two, three = (np.where(place < k, 32, padded[3 - k : len(padded) - k]) for k in (1, 2, 3))
+    narrow = two << 8 | one
+    return (words.mix((three << 16 | narrow).astype(np.uint64)) % np.uint64(CONTEXT_CLASSES)).astype(np.int64), narrow
 
 
 def word_scores(trie: Trie, edges: dict[bytes, dict[int, int]], low: LowOrders, new: np.ndarray, every: np.ndarray) -> np.ndarray:
@@ -202,7 +197,8 @@ def word_scores(trie: Trie, edges: dict[bytes, dict[int, int]], low: LowOrders,
                 totals[np.searchsorted(starts, word, "right") - 1] = sum(edges[text[:depth]].values())
         return starts, totals
 
-    triples = _contexts(trie)
+    wide, narrow = _contexts(trie)
+    data = trie.data.astype(np.int64)
     starts, totals = level(0)
     for depth in range(min(DEPTH, int(trie.lengths.max()))):
         here = np.searchsorted(starts, np.arange(n), "right") - 1
@@ -224,9 +220,9 @@ def word_scores(trie: Trie, edges: dict[bytes, dict[int, int]], low: LowOrders,
         left[lost] = depth + 1
         escaped = lost[total[lost] > 0]
         score[escaped] += np.log10(escape(total[escaped], kind[escaped]))
-        at = trie.begin[lost] + depth
-        plain = total[lost] == 0
-        score[lost[plain]] += np.log10(low.chances(triples[at[plain]] >> 8, triples[at[plain]] & 255))
+        plain = lost[total[lost] == 0]
+        at = trie.begin[plain] + depth
+        score[plain] += np.log10(low.chances(wide[at], narrow[at], data[at]))
         for part in np.array_split(escaped, 1 + len(escaped) // 4096) if len(escaped) else []:
             nodes, which = np.unique(here[part], return_inverse=True)
             excluded = np.zeros((len(nodes), 257), bool)
@@ -236,19 +232,51 @@ def word_scores(trie: Trie, edges: dict[bytes, dict[int, int]], low: LowOrders,
                 for word, text in ((0, first), (n - 1, last)):
                     if a <= word < b and depth < len(text):
                         excluded[k, list(edges.get(text[:depth], {}))] = True
-            code = triples[trie.begin[part] + depth]
-            score[part] += np.log10(low.after_escape(code >> 8, code & 255, excluded[which, 1:]))
+            at = trie.begin[part] + depth
+            score[part] += np.log10(low.after_escape(wide[at], narrow[at], data[at], which, excluded[:, 1:]))
         starts, totals = below, counts
     # what follows an escape or lies deeper than the trie
     left = np.where(left < 0, np.minimum(DEPTH, trie.lengths), left)
     size = trie.lengths - left
     if size.sum():
         at = np.repeat(trie.begin + left - (np.cumsum(size) - size), size) + np.arange(size.sum())
-        chance = np.log10(low.chances(triples[at] >> 8, triples[at] & 255))
+        chance = np.log10(low.chances(wide[at], narrow[at], data[at]))
         score += np.bincount(np.repeat(np.arange(n), size), chance, n)
     return score
 
 
+def _earlier(keys: np.ndarray) -> np.ndarray:
+    """How often each key stands further ahead."""
+    order = np.argsort(keys, kind="stable")
+    first = np.flatnonzero(np.concatenate([[True], keys[order[1:]] != keys[order[:-1]]])[: len(keys)])
+    out = np.empty(len(keys), np.int64)
+    out[order] = np.arange(len(keys)) - np.repeat(first, np.diff(np.append(first, len(keys))))
+    return out
+
+
+def _blend(score: np.ndarray, seen: np.ndarray, total: np.ndarray, escape: np.ndarray | float) -> np.ndarray:
+    """log10 of a share ``seen / total`` with an escape to the chance behind ``score``."""
+    left = np.where(total > 0, escape, 1)
+    known = np.log10(np.maximum(seen, 1) + left * 10**score)
+    return np.where(seen > 0, known, score + np.log10(left)) - np.log10(total + left)
+
+
+def adapted_scores(score: np.ndarray, tokens: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """log10 chances of tokens (hashes) given those before them in their document.
+
+    ``score`` has their chances without any context; ``rows`` bounds the documents.
+    """
+    row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+    place = np.arange(len(tokens)) - rows[row]
+    own = words.mix(tokens + words.mix(row.astype(np.uint64) + np.uint64(1)))
+    seen = _earlier(own)
+    kinds = np.concatenate([[0], np.cumsum(seen == 0)])
+    score = _blend(score, seen, place, WORD_ESCAPE * (kinds[:-1] - kinds[rows[row]]))
+    before = np.roll(own, 1)
+    pairs = np.where(place > 0, _earlier(words.mix(before) + tokens), 0)
+    return _blend(score, pairs, np.where(place > 0, np.roll(seen, 1), 0), PAIR_ESCAPE)
+
+
 def _trie(table: pa.Table) -> Trie:
     table = table.sort_by("word")
     return Trie(table.column("word").to_pylist(), table.column("n").to_numpy())
@@ -282,19 +310,21 @@ def score_documents(docs: DataFrame, train: Column, *, id_col: str = "doc_id", t
         codes = np.flatnonzero(escapes)
         return pa.table({"path": pa.array([*paths, *[None] * len(codes)], pa.binary()), "code": pa.array([*symbols, *codes.tolist()], pa.int64()), "n": pa.array([*counts, *escapes[codes].tolist()], pa.int64())})
 
-    def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Training counts of three bytes in a row, over all words of a task."""
-        total: dict[int, int] = {}
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How many distinct training words of a task hold each byte after each context."""
+        total: tuple[dict[int, int], dict[int, int]] = {}, {}
         for batch in batches:
             trie = Trie(batch.column(0).to_pylist(), batch.column(1).to_numpy())
-            codes, which = np.unique(_contexts(trie), return_inverse=True)
-            sums = np.bincount(which, np.repeat(trie.counts, trie.lengths), len(codes)).astype(np.int64)
-            for code, n in zip(codes[sums > 0].tolist(), sums[sums > 0].tolist(), strict=True):
-                total[code] = total.get(code, 0) + n
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array(list(total.values()), pa.int64())], names=["code", "n"])
-
-    # at most 2 ** 24 triples, and 2 * DEPTH * 257 edges for each range
-    low = types.select("word", "n").mapInArrow(triples, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
+            for sums, context in zip(total, _contexts(trie), strict=True):
+                codes, counts = np.unique((context << 8 | trie.data)[np.repeat(trie.counts > 0, trie.lengths)], return_counts=True)
+                for code, n in zip(codes.tolist(), counts.tolist(), strict=True):
+                    sums[code] = sums.get(code, 0) + n
+        for wide, sums in zip((True, False), total, strict=True):
+            yield pa.RecordBatch.from_arrays([pa.array([wide] * len(sums), pa.bool_()), pa.array(list(sums), pa.int64()), pa.array(list(sums.values()), pa.int64())], names=["wide", "code", "n"])
+
+    # at most 2 ** 24 codes of each kind, and 2 * DEPTH * 257 edges for each range
+    low = types.select("word", "n").mapInArrow(contexts, "wide boolean, code bigint, n bigint").groupBy("wide", "code").agg(F.sum("n").alias("n")).toPandas()
+    low = [(own["code"].to_numpy(np.int64), own["n"].to_numpy(float)) for own in (low[low["wide"] == wide] for wide in (True, False))]
     found = types.groupBy("range").applyInArrow(outline, "path binary, code bigint, n bigint").groupBy("path", "code").agg(F.sum("n").alias("n")).toPandas()
     edges: dict[bytes, dict[int, int]] = {}
     shared = found[found["path"].notna()]
@@ -302,12 +332,12 @@ def score_documents(docs: DataFrame, train: Column, *, id_col: str = "doc_id", t
         edges.setdefault(bytes(path), {})[int(code)] = int(n)
     escapes = found[found["path"].isna()]
     new, every = np.bincount(escapes["code"].to_numpy(np.int64), escapes["n"].to_numpy(float), 2 * ESCAPE_CLASSES).reshape(2, -1)
-    model = spark.sparkContext.broadcast((edges, low["code"].to_numpy(np.int64), low["n"].to_numpy(float), new, every))
+    model = spark.sparkContext.broadcast((edges, low, new, every))
 
     def score(table: pa.Table) -> pa.Table:
         table = table.sort_by("word")
-        edges, codes, counts, new, every = model.value
-        return pa.table({"hash": table.column("hash"), "n": table.column("n"), "score": pa.array(word_scores(_trie(table), edges, LowOrders(codes, counts), new, every).astype(np.float32))})
+        edges, low, new, every = model.value
+        return pa.table({"hash": table.column("hash"), "n": table.column("n"), "score": pa.array(word_scores(_trie(table), edges, LowOrders(*low), new, every).astype(np.float32))})
 
     scored = types.groupBy("range").applyInArrow(score, "hash bigint, n bigint, score float")
     answers = asked.select("block", "hash").join(scored, "hash")
@@ -317,12 +347,13 @@ def score_documents(docs: DataFrame, train: Column, *, id_col: str = "doc_id", t
         known, n, score = known[order], answers.column("n").to_numpy()[order], answers.column("score").to_numpy()[order]
         base = np.log10((n + 0.1) / (n_all + 0.1 * (n_known + 1)))
         values = np.stack([np.ones(len(n)), n > 0, base, score])
-        end = values[:, np.searchsorted(known, np.uint64(_end_hash()))] if len(known) else np.zeros(4)
         out = []
         for _, _, _, hashes, rows in _tokens(texts.column("text")):
-            sums = np.zeros((4, len(hashes) + 1))
-            np.cumsum(values[:, np.searchsorted(known, hashes)], 1, out=sums[:, 1:])
-            out.append(np.diff(sums[:, rows], axis=1) + end[:, None])
+            hashes = np.insert(hashes, rows[1:], np.uint64(_end_hash()))
+            rows = rows + np.arange(len(rows))
+            own = values[:, np.searchsorted(known, hashes)]
+            own[3] = adapted_scores(own[3], hashes, rows)
+            out.append(np.add.reduceat(own, rows[:-1], axis=1))
         tokens, seen, base, score = np.concatenate(out, 1) if out else np.zeros((4, 0))
         return pa.table({"id": texts.column("id"), "n_tokens": tokens.astype(np.int64), "n_known": seen.astype(np.int64), "train_tokens": np.full(len(tokens), n_all, np.int64), "base_score": base, "score": score})
 

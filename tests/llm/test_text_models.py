@@ -7,8 +7,8 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from terrasum.llm import toxicity
-from terrasum.llm.language_model import low_orders, score_documents
+from terrasum.llm import language_model, toxicity
+from terrasum.llm.language_model import LowOrders, adapted_scores, score_documents
 from terrasum.llm.packing import best_fit, pack_documents
 
 
@@ -32,9 +32,27 @@ def test_the_model_prefers_words_like_those_it_learned(spark):
 
 def test_low_orders_share_out_all_of_the_chance():
     rng = np.random.default_rng(2)
-    counts, excluded = rng.integers(0, 3, (3, 5, 256)) * (rng.random((3, 5, 256)) < 0.1), rng.random((5, 256)) < 0.2
-    out = low_orders(counts, excluded)
-    assert np.allclose(out.sum(1), 1) and not out[excluded].any()
+    codes = np.unique(rng.integers(0, 40, 3000) << 8 | rng.integers(0, 256, 3000))
+    low = LowOrders((codes, rng.integers(1, 9, len(codes))), (codes, rng.integers(1, 9, len(codes))))
+    byte, excluded = np.arange(256), rng.random((1, 256)) < 0.2
+    for wide, narrow in ((3, 3), (3, 99), (99, 300)):
+        wide, narrow = np.full(256, wide), np.full(256, narrow)
+        assert math.isclose(low.chances(wide, narrow, byte).sum(), 1)
+        assert math.isclose(low.after_escape(wide, narrow, byte, np.zeros(256, int), excluded)[~excluded[0]].sum(), 1)
+
+
+def test_documents_share_out_all_of_the_chance_as_they_adapt():
+    before, chance = [0, 1, 0, 2, 0, 1, 0], np.array([0.4, 0.2, 0.2, 0.2])
+    tokens = np.array([[*before, x] for x in range(4)], np.uint64).ravel()
+    found = adapted_scores(np.log10(chance)[tokens.astype(int)], tokens, np.arange(0, 33, 8)).reshape(4, 8)
+    assert math.isclose((10 ** found[:, -1]).sum(), 1) and np.allclose(found[:, 0], np.log10(0.4))
+    assert found[1, -1] > found[2, -1] > found[3, -1]
+
+
+def test_documents_are_easier_than_by_word_shares_alone(spark, data_dir):
+    found = language_model.document_code_lengths(spark, f"{data_dir}/sf0.01")
+    row = found.where("held_out").agg(F.sum("score").alias("score"), F.sum("base_score").alias("base")).first()
+    assert row.score > row.base
 
 
 def test_sequences_hold_every_token_once(documents, texts):
