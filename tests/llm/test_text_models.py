@@ -50,7 +50,8 @@ def test_documents_share_out_all_of_the_chance_as_they_adapt():
 
 
 def test_documents_are_easier_than_by_word_shares_alone(spark, data_dir):
-    found = language_model.document_code_lengths(spark, f"{data_dir}/sf0.01")
+    # spelling out new words pays from some millions of training words on
+    found = language_model.document_code_lengths(spark, f"{data_dir}/sf0.1")
     row = found.where("held_out").agg(F.sum("score").alias("score"), F.sum("base_score").alias("base")).first()
     assert row.score > row.base
 
