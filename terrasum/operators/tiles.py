@@ -184,18 +184,18 @@ def _attrs(errors, lo, hi) -> dict:
 def _encode_building_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream rows sorted by tile, then ``(file, idx)``; emit one encoded tile per key.
 
-    A tile may span Arrow batches; only the current tile's features are held.
+    A tile may span Arrow batches; only the current tile's features are held. Buildings that collapse in
+    tile coordinates are no features, so they are not counted either.
     """
     out = {"zoom": [], "col": [], "row": [], "n_features": [], "mvt": []}
     key = None
     layer = None
-    count = 0
 
     def flush():
         out["zoom"].append(key[0])
         out["col"].append(key[1])
         out["row"].append(key[2])
-        out["n_features"].append(count)
+        out["n_features"].append(len(layer.features))
         out["mvt"].append(encode_tile([layer]))
 
     for batch in batches:
@@ -205,13 +205,12 @@ def _encode_building_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             if this != key:
                 if key is not None:
                     flush()
-                key, layer, count = this, LayerBuilder(BUILDINGS_LAYER, EXTENT), 0
+                key, layer = this, LayerBuilder(BUILDINGS_LAYER, EXTENT)
             layer.add(
                 POLYGON,
                 polygon_geometry(json.loads(d["q"][k])),
                 _attrs(d["errors"][k], d["elevation_min"][k], d["elevation_max"][k]),
             )
-            count += 1
         if len(out["zoom"]) >= 256:
             yield pa.RecordBatch.from_pydict(out, schema=_TILE_ARROW)
             out = {k: [] for k in out}

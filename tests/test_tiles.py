@@ -1,8 +1,10 @@
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from terrasum.functions.geometry import mercator_x, mercator_y, terrain_tile_grid, zoom_grid
-from terrasum.operators.tiles import bundle_tiles, morton, pyramid_counts, pyramid_up, quantized, tile_extent
+from terrasum.functions.mvt import decode_tile
+from terrasum.operators.tiles import _encode_building_tiles, bundle_tiles, morton, pyramid_counts, pyramid_up, quantized, tile_extent
 from terrasum.sources.terrain import tile_name, tile_path
 
 POINTS = [
@@ -76,3 +78,12 @@ def test_pyramid(spark):
     )
     counts = {(r.zoom, r.col, r.row): r.n_features for r in pyramid_counts(buildings, 3, 0).collect()}
     assert counts == {(3, 4, 6): 1, (3, 5, 6): 1, (2, 2, 3): 1, (1, 1, 1): 1, (0, 0, 0): 1}
+
+
+def test_collapsed_buildings_are_not_counted():
+    rings = ["[[[0,0],[0,9],[9,9],[9,0],[0,0]]]", "[[[5,5],[5,5],[5,5],[5,5]]]"]
+    rows = pa.RecordBatch.from_pylist(
+        [{"zoom": 15, "col": 1, "row": 2, "q": q, "errors": None, "elevation_min": 1.0, "elevation_max": 2.0} for q in rings]
+    )
+    (tile,) = (r for b in _encode_building_tiles(iter([rows])) for r in b.to_pylist())
+    assert tile["n_features"] == 1 and len(decode_tile(tile["mvt"])["buildings"]["features"]) == 1
