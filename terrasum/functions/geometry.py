@@ -153,11 +153,11 @@ def _centre_inside(edges: str, var: str) -> str:
 
 
 # Envelopes with more candidate cells than this are covered block by block.
-BLOCK_CELLS = 1024
+BLOCK_CELLS = 256
 BLOCK = 16
 
 
-def with_polygon_cover(df, rings_col: str, grid: Grid, out_col: str):
+def with_polygon_cover(df, rings_col: str, grid: Grid, out_col: str, within: str | None = None):
     """Add ``out_col``: the cells ``array<struct<i bigint, j bigint>>`` a polygon shares positive area with.
 
     A cell is covered when a polygon edge crosses its open interior, or when its
@@ -168,6 +168,8 @@ def with_polygon_cover(df, rings_col: str, grid: Grid, out_col: str):
     block no edge crosses is wholly inside or outside (one centre test decides),
     and only blocks an edge crosses are tested cell by cell, which bounds the
     work of big polygons by their boundary rather than their area.
+
+    ``within`` names a column ``struct<i0, i1, j0, j1>``; only cells in that range are returned.
     """
     uv = (
         f"transform({rings_col}, r -> transform(r, p -> named_struct("
@@ -195,7 +197,15 @@ def with_polygon_cover(df, rings_col: str, grid: Grid, out_col: str):
             "_cv_j1",
             F.expr("greatest(_cv_j0, CAST(ceil(array_max(transform(_cv_pts, p -> p.v))) AS BIGINT) - 1)"),
         )
+        .withColumn("_cv_one", F.expr("_cv_i0 = _cv_i1 AND _cv_j0 = _cv_j1"))
     )
+    if within:
+        staged = staged.withColumns(
+            {
+                f"_cv_{k}": F.expr(f"{'greatest' if k[1] == '0' else 'least'}(_cv_{k}, {within}.{k})")
+                for k in ("i0", "i1", "j0", "j1")
+            }
+        )
     all_cells = (
         "filter(flatten(transform(sequence(_cv_i0, _cv_i1), i -> transform(sequence(_cv_j0, _cv_j1), "
         f"j -> named_struct('i', i, 'j', j)))), c -> {_covered_by('_cv_edges', 'c')})"
@@ -218,15 +228,15 @@ def with_polygon_cover(df, rings_col: str, grid: Grid, out_col: str):
         f"ELSE array() END))"
     )
     cells = (
-        "CASE WHEN _cv_i0 = _cv_i1 AND _cv_j0 = _cv_j1 "
-        "THEN array(named_struct('i', _cv_i0, 'j', _cv_j0)) "
+        "CASE WHEN _cv_i0 > _cv_i1 OR _cv_j0 > _cv_j1 THEN array() "
+        "WHEN _cv_one THEN array(named_struct('i', _cv_i0, 'j', _cv_j0)) "
         f"WHEN (_cv_i1 - _cv_i0 + 1) * (_cv_j1 - _cv_j0 + 1) > {BLOCK_CELLS} THEN {block_cells} "
         f"ELSE {all_cells} END"
     )
     return (
         staged.withColumn("_cv_bedges", F.expr(block_edges))
         .withColumn(out_col, F.expr(cells))
-        .drop("_cv_uv", "_cv_edges", "_cv_bedges", "_cv_pts", "_cv_i0", "_cv_j0", "_cv_i1", "_cv_j1")
+        .drop("_cv_uv", "_cv_edges", "_cv_bedges", "_cv_pts", "_cv_one", "_cv_i0", "_cv_j0", "_cv_i1", "_cv_j1")
     )
 
 

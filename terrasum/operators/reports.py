@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from terrasum.operators.zonal import RASTER_UNAVAILABLE, TerrainJoin
-from terrasum.sources.terrain import chunk_samples, tile_name, tile_path
+from terrasum.sources.terrain import tile_name, tile_path
 
 CLEAN, FAILED, NO_DATA = "clean", "failed", "no_data"
 
@@ -13,11 +13,11 @@ CLEAN, FAILED, NO_DATA = "clean", "failed", "no_data"
 # ----------------------------------------------------------------------------- terrain
 
 
-def data_cells_per_tile(index: DataFrame, chunks: DataFrame) -> DataFrame:
+def data_cells_per_tile(index: DataFrame, values: DataFrame) -> DataFrame:
     """``col, row, n_cells, z_min, z_max`` for every readable tile (edge samples counted per tile)."""
     readable = index.filter(F.col("error").isNull()).select("col", "row")
-    stats = chunk_samples(chunks).groupBy("col", "row").agg(
-        F.count("*").alias("n_cells"), F.min("z").alias("z_min"), F.max("z").alias("z_max")
+    stats = values.groupBy("col", "row").agg(
+        F.sum("n").alias("n_cells"), F.min("z").alias("z_min"), F.max("z").alias("z_max")
     )
     out = readable.join(stats, ["col", "row"], "left")
     return out.select(
@@ -25,9 +25,9 @@ def data_cells_per_tile(index: DataFrame, chunks: DataFrame) -> DataFrame:
     )
 
 
-def terrain_summary(index: DataFrame, chunks: DataFrame) -> DataFrame:
+def terrain_summary(index: DataFrame, values: DataFrame) -> DataFrame:
     """Per terrain file: ``path, col, row, readable, n_samples, n_data, z_min, z_max``."""
-    stats = chunk_samples(chunks).groupBy("col", "row").agg(F.min("z").alias("z_min"), F.max("z").alias("z_max"))
+    stats = values.groupBy("col", "row").agg(F.min("z").alias("z_min"), F.max("z").alias("z_max"))
     readable = F.col("error").isNull()
     joined = index.join(stats, ["col", "row"], "left")
     n2 = F.col("n").cast("long") * F.col("n")

@@ -1,11 +1,12 @@
 """Raster/vector joins and zonal statistics of terrain under footprints.
 
 The footprint side is exploded, never the raster: each footprint is copied to the
-1-degree tiles and the terrain cells it shares positive area with (exact cover,
-holes honoured), each cell is routed to the tile(s) that store its sample, and the
-sample is fetched by an equi-join on the chunk key followed by an array lookup.
-Each terrain file is decoded once per job and emits only the chunks footprints
-touch (the wanted chunk numbers travel to the decoding task with the file).
+terrain chunks its envelope meets, and every copy carries the cells that the
+footprint shares positive area with (exact cover, holes honoured) as one array.
+An equi-join on the chunk key fetches the samples, and the values are looked up
+inside the row, so that no table of single cells is written or shuffled.
+Summaries combine values before they shuffle.  Only samples on the seam of two
+tiles can be stored twice; these alone are matched by their place.
 The raster index is joined by broadcast: it has at most one row per 1-degree tile
 of the globe (360 x 180 keys), a proven bound.  The chunk join is a shuffle join on
 ``(col, row, cx, cy)``; adaptive execution splits chunks that dense cities make hot.
@@ -24,63 +25,60 @@ from terrasum.functions.geometry import (
     with_polygon_cover,
 )
 from terrasum.session import materialize
-from terrasum.sources.terrain import (
-    DEFAULT_CHUNK,
-    scan_terrain,
-    selected_chunks,
-    tile_col,
-    tile_name,
-    tile_row,
-)
+from terrasum.sources.terrain import DEFAULT_CHUNK, tile_name
 
 RASTER_UNAVAILABLE = "Raster unavailable: "
 ENVELOPE_MISS = "Envelope not in RasterSource extent"
 
 
+def with_terrain_tiles(footprints: DataFrame) -> DataFrame:
+    """Footprints with ``tiles``: the 1-degree tiles they share positive area with."""
+    covered = with_polygon_cover(footprints, "rings", terrain_tile_grid(), "_t")
+    return covered.withColumn(
+        "tiles",
+        F.transform("_t", lambda t: F.struct(t["i"].cast("int").alias("col"), t["j"].cast("int").alias("row"))),
+    ).drop("_t")
+
+
 class TerrainJoin:
-    """Footprints ``(file, idx, rings, bbox)`` joined to terrain files.
+    """Footprints ``(file, idx, rings, bbox, tiles)`` joined to terrain.
 
-    Every output is a lazily built DataFrame; the ones used by several outputs
-    (tile cover, raster index, counted cells) are built once per instance.
+    ``index`` is the raster index (``col, row, path, n, n_nodata, error``) and
+    ``chunks`` the chunk table; outputs that need neither or only the index work
+    without them.  Every output is a lazily built DataFrame.
     """
 
-    def __init__(self, footprints: DataFrame, terrain_files: DataFrame, chunk: int = DEFAULT_CHUNK):
+    def __init__(
+        self,
+        footprints: DataFrame,
+        index: DataFrame | None = None,
+        chunks: DataFrame | None = None,
+        chunk: int = DEFAULT_CHUNK,
+    ):
         self.footprints = footprints
-        self.terrain_files = terrain_files
+        self.index = None if index is None else index.withColumn("readable", F.col("error").isNull())
+        self.chunks = chunks
         self.chunk = chunk
 
     # ------------------------------------------------------------------ index
 
-    @cached_property
-    def index(self) -> DataFrame:
-        """Raster index with ``readable``: ``col, row, path, n, n_nodata, error, readable``."""
-        return scan_terrain(self.terrain_files).withColumn("readable", F.col("error").isNull())
-
     @cached_property
     def n(self) -> int | None:
         """Samples per side shared by the readable files (None when none is readable)."""
-        row = self.index.filter("readable").agg(F.min("n").alias("lo"), F.max("n").alias("hi")).collect()[0]
+        ends = [F.min("n").alias("lo"), F.max("n").alias("hi"), F.min_by("path", "n").alias("a"), F.max_by("path", "n").alias("b")]
+        row = self.index.filter("readable").agg(*ends).collect()[0]
         if row.lo is None:
             return None
         if row.lo != row.hi:
-            raise ValueError(f"terrain files mix resolutions: n from {row.lo} to {row.hi}")
+            raise ValueError(f"terrain files mix resolutions: {row.a} has n = {row.lo}, {row.b} has n = {row.hi}")
         return int(row.lo)
 
     # ------------------------------------------------------------------ tiles
 
-    @cached_property
-    def with_tiles(self) -> DataFrame:
-        """Footprints with ``tiles``: the 1-degree tiles they share positive area with."""
-        covered = with_polygon_cover(self.footprints, "rings", terrain_tile_grid(), "_t")
-        return covered.withColumn(
-            "tiles",
-            F.transform("_t", lambda t: F.struct(t["i"].cast("int").alias("col"), t["j"].cast("int").alias("row"))),
-        ).drop("_t")
-
     @cached_property
     def pairs(self) -> DataFrame:
         """``file, idx, col, row, n_tiles``: one row per footprint and tile it overlaps."""
-        return self.with_tiles.select(
+        return self.footprints.select(
             "file", "idx", F.size("tiles").alias("n_tiles"), F.explode("tiles").alias("t")
         ).select("file", "idx", "t.col", "t.row", "n_tiles")
 
@@ -133,32 +131,47 @@ class TerrainJoin:
 
     # ------------------------------------------------------------------ cells
 
-    def _with_chunks(self, keyed: DataFrame) -> DataFrame:
-        """Join rows keyed by ``col, row, cx, cy`` to the chunk holding their sample.
+    def _placed(self) -> DataFrame:
+        """Footprints copied to the chunks of readable tiles that their envelope meets.
 
-        The chunks each tile must supply are listed per tile and handed to the
-        decoding task with the file, so only touched chunks are emitted and
-        shuffled.  ``keyed`` is written once because it feeds both the list and
-        the join.
+        ``file, idx, rings, col, row, cx, cy, x0, y0, window``; ``x0, y0`` is the tile's first cell and
+        ``window`` (``i0, i1, j0, j1``) the cells of the envelope that the chunk stores.
         """
-        keyed = materialize(keyed, "routed-cells")
-        n = self.n
-        m = -(-n // self.chunk)
-        want = (
-            keyed.select("col", "row", (F.col("cy") * m + F.col("cx")).alias("ck"))
-            .distinct()
-            .groupBy("col", "row")
-            .agg(F.collect_list("ck").alias("want"))
+        n1, c = self.n - 1, self.chunk
+        i0, i1, j0, j1 = envelope_cells("bbox", terrain_cell_grid(self.n))
+        tiles = self.footprints.select(
+            "file", "idx", "rings", i0.alias("i0"), i1.alias("i1"), j0.alias("j0"), j1.alias("j1"), F.explode("tiles").alias("t")
+        ).select("*", "t.col", "t.row").drop("t")
+        readable = F.broadcast(self.index.filter("readable").select("col", "row"))
+        tiles = (
+            tiles.join(readable, ["col", "row"], "left_semi")
+            .withColumns({"x0": F.col("col").cast("long") * n1, "y0": F.col("row").cast("long") * n1})
+            .withColumns(
+                {
+                    "i0": F.greatest("i0", "x0"),
+                    "i1": F.least("i1", F.col("x0") + n1),
+                    "j0": F.greatest("j0", "y0"),
+                    "j1": F.least("j1", F.col("y0") + n1),
+                }
+            )
+            .filter("i0 <= i1 AND j0 <= j1")
+        )
+        part = lambda at, start: F.floor((F.col(at) - F.col(start)) / c).cast("int")
+        window = F.struct(
+            F.greatest("i0", F.col("x0") + F.col("cx") * c).alias("i0"),
+            F.least("i1", F.col("x0") + F.col("cx") * c + (c - 1)).alias("i1"),
+            F.greatest("j0", F.col("y0") + F.col("cy") * c).alias("j0"),
+            F.least("j1", F.col("y0") + F.col("cy") * c + (c - 1)).alias("j1"),
+        )
+        return (
+            tiles.withColumn("cx", F.explode(F.sequence(part("i0", "x0"), part("i1", "x0"))))
+            .withColumn("cy", F.explode(F.sequence(part("j0", "y0"), part("j1", "y0"))))
+            .select("file", "idx", "rings", "col", "row", "cx", "cy", "x0", "y0", window.alias("window"))
         )
-        files = self.terrain_files.select(
-            tile_col(F.col("path")).alias("col"), tile_row(F.col("path")).alias("row"), "path", "content"
-        ).join(want, ["col", "row"])
-        chunks = selected_chunks(files, self._n_files, self.chunk)
-        return keyed.join(chunks.select("col", "row", "cx", "cy", "cells"), ["col", "row", "cx", "cy"])
 
-    @cached_property
-    def _n_files(self) -> int:
-        return self.terrain_files.count()
+    def _with_chunks(self, keyed: DataFrame) -> DataFrame:
+        """Join rows keyed by ``col, row, cx, cy`` to the samples ``cells`` of their chunk."""
+        return keyed.join(self.chunks.select("col", "row", "cx", "cy", "cells"), ["col", "row", "cx", "cy"])
 
     def cells(self) -> DataFrame:
         """``file, idx, gx, gy``: every terrain cell a footprint shares positive area with."""
@@ -170,61 +183,47 @@ class TerrainJoin:
             "file", "idx", F.col("c.i").alias("gx"), F.col("c.j").alias("gy")
         )
 
-    def _stored(self) -> DataFrame:
-        """Footprint cells routed to each readable needed tile storing them, with the sample value.
+    @cached_property
+    def _samples(self) -> DataFrame:
+        """Data samples under each footprint, a row per chunk: ``file, idx, col, row, inner, seam``.
 
-        ``file, idx, gx, gy, col, row, z`` (z null for NoData).
+        ``inner`` holds the values of samples that one tile stores, ``seam`` those on tile edges with their
+        place ``i, j``.  Written once, because both parts are read.
         """
-        n = self.n
-        c = self.chunk
-        n1 = n - 1
-        covered = with_polygon_cover(self.with_tiles, "rings", terrain_cell_grid(n), "_c")
-        cells = covered.select("file", "idx", "tiles", F.explode("_c").alias("c")).select(
-            "file", "idx", "tiles", F.col("c.i").alias("gx"), F.col("c.j").alias("gy")
-        )
-        on_col = (F.col("gx") % n1 == 0) & (F.col("gx") > 0)
-        on_row = (F.col("gy") % n1 == 0) & (F.col("gy") > 0)
-        q_col = (F.col("gx") / n1).cast("int")
-        q_row = (F.col("gy") / n1).cast("int")
-        cols = F.when(on_col, F.array(q_col - 1, q_col)).otherwise(F.array(q_col))
-        rows = F.when(on_row, F.array(q_row - 1, q_row)).otherwise(F.array(q_row))
-        routed = (
-            cells.withColumn("col", F.explode(cols))
-            .withColumn("row", F.explode(rows))
-            .filter(F.array_contains("tiles", F.struct(F.col("col").alias("col"), F.col("row").alias("row"))))
-            .drop("tiles")
-        )
-        readable = F.broadcast(self.index.filter("readable").select("col", "row"))
-        routed = routed.join(readable, ["col", "row"], "left_semi")
-        i = F.col("gx") - F.col("col").cast("long") * n1
-        j = F.col("gy") - F.col("row").cast("long") * n1
-        routed = (
-            routed.withColumn("cx", (i / c).cast("int"))
-            .withColumn("cy", (j / c).cast("int"))
-            .withColumn("pos", ((j % c) * c + i % c).cast("int"))
-        )
-        joined = self._with_chunks(routed)
-        return joined.select(
-            "file", "idx", "gx", "gy", "col", "row", F.expr("cells[pos]").cast("double").alias("z")
+        n1, c = self.n - 1, self.chunk
+        covered = with_polygon_cover(self._placed(), "rings", terrain_cell_grid(self.n), "under", within="window")
+        joined = self._with_chunks(covered.drop("rings", "window"))
+        on_seam = f"(p.i % {n1} = 0 OR p.j % {n1} = 0)"
+        value = f"cells[CAST((p.j - y0) % {c} * {c} + (p.i - x0) % {c} AS INT)]"
+        found = joined.select(
+            "file",
+            "idx",
+            "col",
+            "row",
+            F.expr(f"filter(transform(filter(under, p -> NOT {on_seam}), p -> {value}), z -> z IS NOT NULL)").alias("inner"),
+            F.expr(
+                f"filter(transform(filter(under, p -> {on_seam}), p -> named_struct('i', p.i, 'j', p.j, 'z', {value})), s -> s.z IS NOT NULL)"
+            ).alias("seam"),
         )
+        return materialize(found, "footprint-samples")
 
     @cached_property
     def counted(self) -> DataFrame:
-        """``file, idx, gx, gy, z``: counted cells, one row per sample even when tiles share it."""
+        """``file, idx, z``: the value of every counted cell, once even when tiles share its sample."""
         if self.n is None:
-            spark = self.footprints.sparkSession
-            return spark.createDataFrame([], "file string, idx long, gx long, gy long, z double")
-        stored = self._stored().filter(F.col("z").isNotNull())
-        return stored.groupBy("file", "idx", "gx", "gy").agg(F.max("z").alias("z"))
+            return self.footprints.sparkSession.createDataFrame([], "file string, idx long, z double")
+        inner = self._samples.select("file", "idx", F.explode(F.col("inner").cast("array<double>")).alias("z"))
+        seam = self._samples.select("file", "idx", F.explode("seam").alias("s")).groupBy("file", "idx", "s.i", "s.j")
+        return inner.union(seam.agg(F.max("s.z").cast("double").alias("z")).select("file", "idx", "z"))
 
     def per_tile_ranges(self) -> DataFrame:
         """``file, idx, col, row, z_min, z_max`` of counted cells stored in each readable tile."""
         if self.n is None:
             spark = self.footprints.sparkSession
             return spark.createDataFrame([], "file string, idx long, col int, row int, z_min double, z_max double")
-        stored = self._stored()
-        return stored.groupBy("file", "idx", "col", "row").agg(
-            F.min("z").alias("z_min"), F.max("z").alias("z_max")
+        values = F.concat("inner", F.col("seam.z"))
+        return self._samples.groupBy("file", "idx", "col", "row").agg(
+            F.min(F.array_min(values)).cast("double").alias("z_min"), F.max(F.array_max(values)).cast("double").alias("z_max")
         )
 
     # ------------------------------------------------------------------ summaries
@@ -287,41 +286,16 @@ class TerrainJoin:
             return spark.createDataFrame(
                 [], "file string, idx long, col int, row int, n_window long, n_data long, z_min double, z_max double"
             )
-        n1 = n - 1
         c = self.chunk
-        pairs = self.joined_pairs().filter("readable").select("file", "idx", "col", "row")
-        fp = self.footprints.select("file", "idx", "bbox")
-        i0, i1, j0, j1 = envelope_cells("bbox", terrain_cell_grid(n))
-        base_x = F.col("col").cast("long") * n1
-        base_y = F.col("row").cast("long") * n1
-        w = (
-            pairs.join(fp, ["file", "idx"])
-            .withColumn("x0", F.greatest(i0, base_x))
-            .withColumn("x1", F.least(i1, base_x + n1))
-            .withColumn("y0", F.greatest(j0, base_y))
-            .withColumn("y1", F.least(j1, base_y + n1))
-            .filter((F.col("x0") <= F.col("x1")) & (F.col("y0") <= F.col("y1")))
-        )
-        samples = (
-            w.withColumn("gx", F.explode(F.sequence("x0", "x1")))
-            .withColumn("gy", F.explode(F.sequence("y0", "y1")))
-            .withColumn("i", F.col("gx") - base_x)
-            .withColumn("j", F.col("gy") - base_y)
-            .withColumn("cx", (F.col("i") / c).cast("int"))
-            .withColumn("cy", (F.col("j") / c).cast("int"))
-            .withColumn("pos", ((F.col("j") % c) * c + F.col("i") % c).cast("int"))
-        )
-        joined = self._with_chunks(samples)
-        z = F.expr("cells[pos]").cast("double")
-        return (
-            joined.withColumn("z", z)
-            .groupBy("file", "idx", "col", "row")
-            .agg(
-                F.count("*").alias("n_window"),
-                F.count("z").alias("n_data"),
-                F.min("z").alias("z_min"),
-                F.max("z").alias("z_max"),
-            )
+        w = "window"
+        line = f"slice(cells, CAST((j - y0) % {c} * {c} + ({w}.i0 - x0) % {c} + 1 AS INT), CAST({w}.i1 - {w}.i0 + 1 AS INT))"
+        values = F.expr(f"flatten(transform(sequence({w}.j0, {w}.j1), j -> {line}))")
+        joined = self._with_chunks(self._placed().drop("rings")).select("file", "idx", "col", "row", values.alias("z"))
+        return joined.groupBy("file", "idx", "col", "row").agg(
+            F.sum(F.size("z")).alias("n_window"),
+            F.sum(F.size(F.array_compact("z"))).alias("n_data"),
+            F.min(F.array_min("z")).cast("double").alias("z_min"),
+            F.max(F.array_max("z")).cast("double").alias("z_max"),
         )
 
     def envelope_matches(self) -> DataFrame:

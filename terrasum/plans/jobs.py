@@ -28,7 +28,7 @@ from terrasum.sinks.tiles import read_bundle_entries, write_tile_bundles as writ
 from terrasum.sources.features import candidate_lines
 from terrasum.sources.lines import scan_geojson as read_text_lines, scan_geojson_zip as read_zip_lines
 from terrasum.sources.manifest import scan_manifest as resolve_manifest
-from terrasum.sources.terrain import chunk_samples, scan_terrain as terrain_index, terrain_chunks
+from terrasum.sources.terrain import chunk_samples, load_terrain, scan_terrain as terrain_index, terrain_values
 
 # ----------------------------------------------------------------------------- sources
 
@@ -91,28 +91,26 @@ def scan_terrain(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_terrain(spark: SparkSession, folder: str) -> DataFrame:
     """Write the raster index and chunk table; return one row per data sample ``col, row, gx, gy, z``."""
-    files = Release(spark, folder).inputs.terrain_files
-    materialize(terrain_index(files), "raster-index")
-    chunks = materialize(terrain_chunks(files), "raster-chunks")
+    _, chunks = load_terrain(Release(spark, folder).inputs.terrain_files)
     return chunk_samples(chunks).select("col", "row", "gx", "gy", "z")
 
 
 def filter_data_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Data samples per readable tile: ``col, row, n_cells, z_min, z_max``."""
     files = Release(spark, folder).inputs.terrain_files
-    return reports.data_cells_per_tile(terrain_index(files), terrain_chunks(files))
+    return reports.data_cells_per_tile(terrain_index(files), terrain_values(files))
 
 
 def raster_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Histogram of data samples of each readable tile: ``col, row, z, n``."""
     files = Release(spark, folder).inputs.terrain_files
-    return chunk_samples(terrain_chunks(files)).groupBy("col", "row", "z").agg(F.count("*").alias("n"))
+    return terrain_values(files).groupBy("col", "row", "z").agg(F.sum("n").alias("n"))
 
 
 def terrain_tile_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Readability, data share and range of every terrain file."""
     files = Release(spark, folder).inputs.terrain_files
-    return reports.terrain_summary(terrain_index(files), terrain_chunks(files))
+    return reports.terrain_summary(terrain_index(files), terrain_values(files))
 
 
 # ----------------------------------------------------------------------------- footprints
@@ -160,28 +158,28 @@ def terrain_tile_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_terrain_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """Footprint-tile pairs with their raster file: ``file, idx, col, row, path, readable``."""
-    return Release(spark, folder).terrain.joined_pairs().select("file", "idx", "col", "row", "path", "readable")
+    return Release(spark, folder).indexed.joined_pairs().select("file", "idx", "col", "row", "path", "readable")
 
 
 def missing_terrain_report(spark: SparkSession, folder: str) -> DataFrame:
     """Needed tiles that are absent or unreadable, with the buildings they affect."""
-    t = Release(spark, folder).terrain
+    t = Release(spark, folder).indexed
     return reports.missing_terrain(t.needed_tiles(), t.index)
 
 
 def multi_tile_footprints(spark: SparkSession, folder: str) -> DataFrame:
     """Footprints over two or more terrain tiles: ``file, idx, n_tiles, names, all_readable``."""
-    return reports.multi_tile(Release(spark, folder).terrain.joined_pairs())
+    return reports.multi_tile(Release(spark, folder).indexed.joined_pairs())
 
 
 def tag_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Failed terrain lookups kept as data: ``file, idx, col, row, error``."""
-    return Release(spark, folder).terrain.lookup_errors()
+    return Release(spark, folder).indexed.lookup_errors()
 
 
 def cover_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Terrain cells each footprint overlaps: ``file, idx, gx, gy``."""
-    return Release(spark, folder).terrain.cells()
+    return Release(spark, folder).indexed.cells()
 
 
 def read_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,12 +14,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from terrasum.operators.tiles import DEFAULT_ZOOM, with_mercator, with_zoom_tiles, zoom_pairs
-from terrasum.operators.zonal import TerrainJoin
+from terrasum.operators.zonal import TerrainJoin, with_terrain_tiles
 from terrasum.plans.footprints import FootprintIngest
 from terrasum.session import materialize
 from terrasum.sources.lines import DEFAULT_BLOCK_BYTES
 from terrasum.sources.tables import Inputs
-from terrasum.sources.terrain import tile_col, tile_row
+from terrasum.sources.terrain import load_terrain, scan_terrain, tile_col, tile_row
 
 
 class Release:
@@ -51,33 +51,35 @@ class Release:
 
     @cached_property
     def footprints(self) -> DataFrame:
-        """Valid footprints ``file, idx, rings, geom_wkt, bbox`` (the written footprints table)."""
-        return materialize(self.ingest.footprints(), "footprints")
+        """Valid footprints ``file, idx, rings, geom_wkt, bbox, tiles`` (the written footprints table)."""
+        return materialize(with_terrain_tiles(self.ingest.footprints()), "footprints")
 
     @cached_property
     def grid(self) -> TerrainJoin:
         """Footprints keyed to terrain tiles; no terrain file is read for that."""
-        join = TerrainJoin(self.footprints, None)
-        join.pairs = materialize(join.pairs, "footprint-tiles")
-        return join
+        return TerrainJoin(self.footprints)
 
-    @cached_property
-    def terrain(self) -> TerrainJoin:
-        """Footprints and the terrain files of the tiles they overlap; no other file is decoded."""
+    def _needed_files(self) -> DataFrame:
+        """Terrain files of the tiles that footprints overlap."""
         needed = F.broadcast(self.grid.needed_tiles().select("col", "row"))  # at most 360 * 180 tiles
         files = self.inputs.terrain_files
         keyed = files.withColumns({"col": tile_col(F.col("path")), "row": tile_row(F.col("path"))})
-        join = TerrainJoin(self.footprints, keyed.join(needed, ["col", "row"], "left_semi").select(files.columns))
-        join.pairs = self.grid.pairs
-        join.index = materialize(join.index, "raster-index")
-        return join
+        return keyed.join(needed, ["col", "row"], "left_semi").select(files.columns)
+
+    @cached_property
+    def indexed(self) -> TerrainJoin:
+        """Footprints and the index of the terrain they overlap, for lookups that need no samples."""
+        return TerrainJoin(self.footprints, materialize(scan_terrain(self._needed_files()), "raster-index"))
+
+    @cached_property
+    def terrain(self) -> TerrainJoin:
+        """Footprints and the samples of the terrain they overlap; no other file is decoded."""
+        return TerrainJoin(self.footprints, *load_terrain(self._needed_files()))
 
     @cached_property
     def all_terrain(self) -> TerrainJoin:
-        """Footprints and every terrain file, for lookups that go beyond the tiles they overlap."""
-        join = TerrainJoin(self.footprints, self.inputs.terrain_files)
-        join.index = materialize(join.index, "raster-index")
-        return join
+        """Footprints and the index of all terrain, for lookups that go beyond the tiles they overlap."""
+        return TerrainJoin(self.footprints, materialize(scan_terrain(self.inputs.terrain_files), "raster-index"))
 
     @cached_property
     def summaries(self) -> DataFrame:

@@ -24,12 +24,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from terrasum.session import materialize
+
 NODATA = -32768
 DEFAULT_CHUNK = 32
 _PATH_RX = r"([NS])(\d{2})([EW])(\d{3})\.hgt\.gz$"
 
 INDEX_SCHEMA = "path string, n int, n_nodata bigint, error string"
-CHUNK_SCHEMA = "col int, row int, n int, cx int, cy int, cells array<smallint>"
+TERRAIN_SCHEMA = f"{INDEX_SCHEMA}, cx int, cy int, cells array<smallint>"
+_INDEX_FIELDS = pa.schema([("path", pa.string()), ("n", pa.int32()), ("n_nodata", pa.int64()), ("error", pa.string())])
+_TERRAIN_FIELDS = pa.schema([*_INDEX_FIELDS, ("cx", pa.int32()), ("cy", pa.int32()), ("cells", pa.list_(pa.int16()))])
 
 
 def tile_col(path: Column) -> Column:
@@ -76,80 +80,40 @@ def decode_hgt(content: bytes) -> tuple[np.ndarray | None, str | None]:
     return np.frombuffer(raw, dtype=">i2").reshape(n, n), None
 
 
-def _index_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        out_n, out_nodata, out_err = [], [], []
-        for k in range(batch.num_rows):
-            grid, err = decode_hgt(contents[k].as_py())
-            if grid is None:
-                out_n.append(None)
-                out_nodata.append(None)
-                out_err.append(err)
-            else:
-                out_n.append(int(grid.shape[0]))
-                out_nodata.append(int(np.count_nonzero(grid == NODATA)))
-                out_err.append(None)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(paths, pa.string()),
-                pa.array(out_n, pa.int32()),
-                pa.array(out_nodata, pa.int64()),
-                pa.array(out_err, pa.string()),
-            ],
-            names=["path", "n", "n_nodata", "error"],
-        )
-
-
-def _chunk_batches(chunk: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cols = batch.column("col").to_pylist()
-            rows = batch.column("row").to_pylist()
-            contents = batch.column("content")
-            for k in range(batch.num_rows):
-                grid, err = decode_hgt(contents[k].as_py())
-                if grid is None:
-                    continue
-                yield _chunks_of(grid, cols[k], rows[k], chunk)
-
-    return run
+def _decoded(chunk: int | None):
+    """An index row for every file, followed by its chunks if ``chunk`` gives their size."""
 
-
-def _selected_chunk_batches(chunk: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = _INDEX_FIELDS if chunk is None else _TERRAIN_FIELDS
         for batch in batches:
-            cols = batch.column("col").to_pylist()
-            rows = batch.column("row").to_pylist()
-            wants = batch.column("want").to_pylist()
-            contents = batch.column("content")
-            for k in range(batch.num_rows):
-                grid, err = decode_hgt(contents[k].as_py())
-                if grid is None:
-                    continue
-                full = _chunks_of(grid, cols[k], rows[k], chunk)
-                m = -(-grid.shape[0] // chunk)
-                want = np.asarray(sorted(set(wants[k])), dtype=np.int64)
-                want = want[(want >= 0) & (want < m * m)]
-                yield full.take(pa.array(want))
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
+                grid, err = decode_hgt(content.as_py())
+                row = {"path": path, "error": err}
+                if grid is not None:
+                    row |= {"n": int(grid.shape[0]), "n_nodata": int(np.count_nonzero(grid == NODATA))}
+                yield pa.RecordBatch.from_pylist([row], schema)
+                if grid is not None and chunk is not None:
+                    chunks = _chunks_of(grid, chunk)
+                    size = len(chunks["cx"])
+                    chunks |= {"path": pa.array([path] * size, pa.string()), "n": pa.array(np.full(size, grid.shape[0], np.int32))}
+                    yield pa.RecordBatch.from_arrays([chunks.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema)
 
     return run
 
 
-def selected_chunks(keyed_files: DataFrame, n_files: int, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Decode each file once and emit only the chunks listed in its ``want`` column.
-
-    ``keyed_files`` has ``col, row, path, content, want``, where ``want`` lists
-    chunk numbers ``cy * m + cx`` (``m`` chunks per side).  Only the chunks that
-    footprints touch leave the decoding task, so the join that follows shuffles
-    those chunks and not whole tiles.
-    """
-    spread = one_file_per_task(keyed_files.select("col", "row", "path", "content", "want"), n_files)
-    return spread.drop("path").mapInArrow(_selected_chunk_batches(chunk), CHUNK_SCHEMA)
+def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
+            grid, _ = decode_hgt(content.as_py())
+            if grid is not None:
+                z, n = np.unique(grid[grid != NODATA], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([path] * len(z), pa.string()), pa.array(z.astype(np.float64)), pa.array(n.astype(np.int64))],
+                    names=["path", "z", "n"],
+                )
 
 
-def _chunks_of(grid: np.ndarray, col: int, row: int, chunk: int) -> pa.RecordBatch:
+def _chunks_of(grid: np.ndarray, chunk: int) -> dict[str, pa.Array]:
     n = grid.shape[0]
     m = -(-n // chunk)
     padded = np.full((m * chunk, m * chunk), NODATA, dtype=np.int16)
@@ -161,17 +125,7 @@ def _chunks_of(grid: np.ndarray, col: int, row: int, chunk: int) -> pa.RecordBat
     offsets = np.arange(0, m * m * chunk * chunk + 1, chunk * chunk, dtype=np.int32)
     cells = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, mask=mask, type=pa.int16()))
     cy, cx = np.divmod(np.arange(m * m, dtype=np.int32), m)
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(np.full(m * m, col, dtype=np.int32)),
-            pa.array(np.full(m * m, row, dtype=np.int32)),
-            pa.array(np.full(m * m, n, dtype=np.int32)),
-            pa.array(cx),
-            pa.array(cy),
-            cells,
-        ],
-        names=["col", "row", "n", "cx", "cy", "cells"],
-    )
+    return {"cx": pa.array(cx), "cy": pa.array(cy), "cells": cells}
 
 
 def one_file_per_task(terrain_files: DataFrame, n_files: int | None = None) -> DataFrame:
@@ -185,6 +139,11 @@ def one_file_per_task(terrain_files: DataFrame, n_files: int | None = None) -> D
     return terrain_files.repartition(max(1, n), "path")
 
 
+def _keyed(decoded: DataFrame) -> DataFrame:
+    key = {"col": tile_col(F.col("path")), "row": tile_row(F.col("path"))}
+    return decoded.select(*[c.alias(k) for k, c in key.items()], *decoded.columns)
+
+
 def scan_terrain(terrain_files: DataFrame) -> DataFrame:
     """The raster index: ``col, row, path, n, n_nodata, error`` per terrain file.
 
@@ -192,28 +151,26 @@ def scan_terrain(terrain_files: DataFrame) -> DataFrame:
     a non-empty ``error`` and null measures instead of failing the job.
     """
     files = one_file_per_task(terrain_files.select("path", "content"))
-    index = files.mapInArrow(_index_batches, INDEX_SCHEMA)
-    return index.select(
-        tile_col(F.col("path")).alias("col"),
-        tile_row(F.col("path")).alias("row"),
-        "path",
-        "n",
-        "n_nodata",
-        "error",
-    )
+    return _keyed(files.mapInArrow(_decoded(None), INDEX_SCHEMA))
 
 
-def terrain_chunks(terrain_files: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Chunks of every readable terrain file: ``col, row, n, cx, cy, cells``.
+def load_terrain(terrain_files: DataFrame, chunk: int = DEFAULT_CHUNK) -> tuple[DataFrame, DataFrame]:
+    """The raster index and the chunk table, from files decoded once and written as one table.
 
-    ``cells`` is row-major, ``chunk x chunk``, padded with nulls past the tile
-    edge; sample ``(i, j)`` is element ``(j % chunk) * chunk + i % chunk`` of chunk
+    Chunks are ``col, row, n, cx, cy, cells``.  ``cells`` is row-major, ``chunk x chunk``, padded with
+    nulls past the tile edge; sample ``(i, j)`` is element ``(j % chunk) * chunk + i % chunk`` of chunk
     ``(i // chunk, j // chunk)``.
     """
-    keyed = one_file_per_task(terrain_files.select("path", "content")).select(
-        tile_col(F.col("path")).alias("col"), tile_row(F.col("path")).alias("row"), "content"
-    )
-    return keyed.mapInArrow(_chunk_batches(chunk), CHUNK_SCHEMA)
+    files = one_file_per_task(terrain_files.select("path", "content"))
+    stored = materialize(_keyed(files.mapInArrow(_decoded(chunk), TERRAIN_SCHEMA)), "terrain")
+    index = stored.filter("cx IS NULL").select("col", "row", "path", "n", "n_nodata", "error")
+    return index, stored.filter("cx IS NOT NULL").select("col", "row", "n", "cx", "cy", "cells")
+
+
+def terrain_values(terrain_files: DataFrame) -> DataFrame:
+    """``col, row, path, z, n``: how often each value occurs in a readable file, counted where it is decoded."""
+    files = one_file_per_task(terrain_files.select("path", "content"))
+    return _keyed(files.mapInArrow(_values, "path string, z double, n bigint"))
 
 
 def chunk_samples(chunks: DataFrame, chunk: int = DEFAULT_CHUNK, keep_nodata: bool = False) -> DataFrame:
@@ -242,8 +199,3 @@ def chunk_samples(chunks: DataFrame, chunk: int = DEFAULT_CHUNK, keep_nodata: bo
         (F.col("row").cast("long") * n1 + F.col("j")).alias("gy"),
         "z",
     )
-
-
-def ingest_terrain(terrain_files: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """One row per data sample: ``col, row, gx, gy, z``; each stored copy of an edge sample is a row."""
-    return chunk_samples(terrain_chunks(terrain_files, chunk), chunk).select("col", "row", "gx", "gy", "z")

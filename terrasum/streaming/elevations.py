@@ -27,9 +27,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from terrasum.functions.geometry import envelope
 from terrasum.operators.tiles import build_vector_tiles, with_mercator, with_zoom_tiles
-from terrasum.operators.zonal import TerrainJoin
+from terrasum.operators.zonal import TerrainJoin, with_terrain_tiles
 from terrasum.plans.footprints import FootprintIngest
 from terrasum.sinks.tiles import write_tiles
+from terrasum.sources.terrain import load_terrain
 
 LINES_SCHEMA = "uri string, entry string, entry_no int, offset bigint, line string"
 
@@ -56,7 +57,7 @@ def current_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _recompute(
-    spark: SparkSession, state: str, batch_df: DataFrame, batch_id: int, sources: DataFrame, terrain_files: DataFrame
+    spark: SparkSession, state: str, batch_df: DataFrame, batch_id: int, sources: DataFrame, terrain: tuple[DataFrame, DataFrame]
 ) -> str:
     """Store the batch's lines, recompute every file it touches; return the footprints folder written."""
     batch_df.write.parquet(_attempt(state, "lines", batch_id))
@@ -64,9 +65,9 @@ def _recompute(
     lines = spark.read.schema(LINES_SCHEMA).parquet(f"{state}/lines").join(touched, "uri", "left_semi")
     ingest = FootprintIngest(sources, lines)
     fp_path = _attempt(state, "footprints", batch_id)
-    ingest.footprints().select("file", "idx", "rings").write.parquet(fp_path)
+    with_terrain_tiles(ingest.footprints().select("file", "idx", "rings")).write.parquet(fp_path)
     fp = spark.read.parquet(fp_path).withColumn("bbox", envelope(F.col("rings")))
-    TerrainJoin(fp, terrain_files).summaries().write.parquet(_attempt(state, "summaries", batch_id))
+    TerrainJoin(fp, *terrain).summaries().write.parquet(_attempt(state, "summaries", batch_id))
     return fp_path
 
 
@@ -84,8 +85,10 @@ def stream_building_elevations(
     with the same ``state`` resumes after the last committed batch.
     """
 
+    terrain = load_terrain(terrain_files)  # decoded once for all batches
+
     def each(batch_df: DataFrame, batch_id: int) -> None:
-        _recompute(spark, state, batch_df, batch_id, sources, terrain_files)
+        _recompute(spark, state, batch_df, batch_id, sources, terrain)
 
     reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files_per_trigger:
@@ -118,8 +121,10 @@ def stream_elevation_tiles(
     ``zoom, col, row, path, n_features`` of the current tree.
     """
 
+    terrain = load_terrain(terrain_files)  # decoded once for all batches
+
     def each(batch_df: DataFrame, batch_id: int) -> None:
-        fp_path = _recompute(spark, state, batch_df, batch_id, sources, terrain_files)
+        fp_path = _recompute(spark, state, batch_df, batch_id, sources, terrain)
         fresh = spark.read.parquet(fp_path)
         path = _attempt(state, "buildings", batch_id)
         with_zoom_tiles(with_mercator(fresh), zoom).select("file", "idx", "merc", "ztiles").write.parquet(path)
