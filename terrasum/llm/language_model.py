@@ -1,9 +1,11 @@
 """Code lengths of documents under prediction by partial matching, trained on the corpus.
 
-A text is coded as its words in lower case, each closed by a space, and an end mark. Three models stand
+A text is coded as its words in lower case, each closed by a space, and an end mark. Four models stand
 behind one another, each left for the next by an escape:
 
 * the document so far: what followed the last word before, then all its words. It adapts as the text goes on;
+* contexts across spaces: the last word and the word so far, as they stand in all training texts. The counts of
+  word pairs hold those of every such context, as a beginning's count is the sum over the words that share it;
 * a trie of all training words, byte by byte: the context of a byte is its word so far. What an escape costs
   is estimated from the training words, each left out in turn: how often would it have been new to a node so
   often visited, with so many different bytes behind it;
@@ -15,7 +17,9 @@ The trie's code length of a word does not depend on its neighbours, so each dist
 1. documents are dealt into blocks, and each block lists its distinct words;
 2. the lists add up to the corpus' word counts, which are range-partitioned in dictionary order. Each range
    holds whole branches of the trie but for the paths to its first and last word, whose counts are shared;
-3. scores go back to the blocks that asked, where the documents adapt them and are summed up.
+3. each block also lists its distinct word pairs as short codes, dealt into parts by their first bits. A part
+   adds up all blocks' counts and answers each block in the order of its own list, without the codes;
+4. scores and pair counts go back to the blocks that asked, where the documents adapt them and are summed up.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +49,12 @@ CONTEXT_CLASSES = 1 << 16
 DISCOUNT = 0.75
 #: Weight of an escape from the document's words, for each distinct one, and from what followed the last word.
 WORD_ESCAPE, PAIR_ESCAPE = 8.0, 16.0
+#: Weight of an escape from what followed the last word in training texts: a factor and a power of its count, as
+#: the number of different followers grows with it.
+CONTEXT_ESCAPE, CONTEXT_GROWTH = 4.0, 0.7
+#: Bits of a word pair's code that choose its part; 32 more tell it from others there. Among two thousand million
+#: pairs, a new one is taken for a known one once in two thousand times.
+PART_BITS = 10
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -58,13 +69,43 @@ def _end_hash() -> int:
     return int(words.span_hashes(np.frombuffer(END, np.uint8), np.array([0]), np.array([1]))[0])
 
 
+def _with_ends(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words and an end mark for each row, and the rows' bounds in them."""
+    return np.insert(hashes, rows[1:], np.uint64(_end_hash())), rows + np.arange(len(rows))
+
+
+def pair_codes(tokens: np.ndarray) -> np.ndarray:
+    """A code for each token and the one before it; a document's first one follows an end mark."""
+    code = words.mix(words.mix(np.roll(tokens, 1)) + tokens)
+    return code >> np.uint64(64 - PART_BITS) << np.uint64(32) | code & np.uint64(0xFFFFFFFF)
+
+
+def _add_counts(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct codes and the sums of their counts."""
+    own, which = np.unique(np.concatenate(codes), return_inverse=True)
+    return own, np.bincount(which, np.concatenate(counts), len(own)).astype(np.int64)
+
+
+def _add_pairs(table: pa.Table) -> pa.Table:
+    """For each block's list of one part, the pairs' counts in all training texts, in the list's order."""
+    codes, counts = ([np.frombuffer(x, "<u4") for x in table.column(c).to_pylist()] for c in ("pairs", "counts"))
+    own, total = _add_counts(codes, counts)
+    found = [total[np.searchsorted(own, x)].astype("<i8").tobytes() for x in codes]
+    return pa.table({"block": table.column("block"), "hash": table.column("hash"), "counts": pa.array(found, pa.binary())})
+
+
 def _block_words(table: pa.Table) -> pa.Table:
-    """Distinct words of one block with their counts in training texts."""
+    """Distinct words of one block with their counts in training texts, and its word pairs, a row for each part."""
     train = table.column("train").to_numpy()
+    pairs, pair_counts = [], []
     hashes, counts, texts, row = [np.array([_end_hash()], np.uint64)], [np.array([int(train.sum())])], [np.array([END], object)], 0
     for data, starts, ends, found, rows in _tokens(table.column("text")):
         n = len(rows) - 1
         weights = np.repeat(train[row : row + n], np.diff(rows)).astype(float)
+        tokens, bounds = _with_ends(found, rows)
+        codes, own = _add_counts([pair_codes(tokens)], [np.repeat(train[row : row + n], np.diff(bounds))])
+        pairs.append(codes)
+        pair_counts.append(own)
         row += n
         own, first, which = np.unique(found, return_index=True, return_inverse=True)
         raw = data.tobytes()
@@ -74,8 +115,21 @@ def _block_words(table: pa.Table) -> pa.Table:
     every = np.concatenate(hashes)
     own, first, which = np.unique(every, return_index=True, return_inverse=True)
     total = np.bincount(which, np.concatenate(counts).astype(float), len(own)).astype(np.int64)
-    block = pa.array(np.full(len(own), table.column("block")[0].as_py()), pa.int64())
-    return pa.table({"block": block, "hash": pa.array(own.view(np.int64)), "word": pa.array(np.concatenate(texts)[first], pa.binary()), "n": pa.array(total)})
+    codes, counts_of = _add_counts(pairs, pair_counts)
+    part = (codes >> np.uint64(32)).astype(np.int64)
+    parts, begin = np.unique(part, return_index=True)
+    lists = [[x[a:b].astype("<u4").tobytes() for a, b in zip(begin, [*begin[1:], len(codes)], strict=True)] for x in (codes & np.uint64(0xFFFFFFFF), counts_of)]
+    n, none = len(own), [None] * len(parts)
+    return pa.table(
+        {
+            "block": pa.array(np.full(n + len(parts), table.column("block")[0].as_py()), pa.int64()),
+            "hash": pa.array(np.concatenate([own.view(np.int64), parts])),
+            "word": pa.array([*np.concatenate(texts)[first], *none], pa.binary()),
+            "n": pa.array([*total.tolist(), *none], pa.int64()),
+            "pairs": pa.array([None] * n + lists[0], pa.binary()),
+            "counts": pa.array([None] * n + lists[1], pa.binary()),
+        }
+    )
 
 
 def escape_class(visits: np.ndarray, kinds: np.ndarray) -> np.ndarray:
@@ -296,7 +350,9 @@ def score_documents(docs: DataFrame, train: Column, *, id_col: str = "doc_id", t
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("id", F.length("text")), F.lit(1 + size // BLOCK_BYTES)))
 
-    asked = materialize(dealt.groupBy("block").applyInArrow(_block_words, "block bigint, hash bigint, word binary, n bigint"), "block-words")
+    lists = materialize(dealt.groupBy("block").applyInArrow(_block_words, "block bigint, hash bigint, word binary, n bigint, pairs binary, counts binary"), "block-words")
+    asked = lists.where("word is not null").select("block", "hash", "word", "n")
+    pairs = lists.where("word is null").select("block", "hash", "pairs", "counts").groupBy("hash").applyInArrow(_add_pairs, "block bigint, hash bigint, counts binary")
     types = materialize(asked.groupBy("hash").agg(F.first("word").alias("word"), F.sum("n").alias("n")), "word-counts")
     n_types, n_known, n_all = (int(x or 0) for x in types.agg(F.count("*"), F.count_if(F.col("n") > 0), F.sum("n")).first())
     ranges = 1 + n_types // RANGE_WORDS
@@ -340,18 +396,25 @@ def score_documents(docs: DataFrame, train: Column, *, id_col: str = "doc_id", t
         return pa.table({"hash": table.column("hash"), "n": table.column("n"), "score": pa.array(word_scores(_trie(table), edges, LowOrders(*low), new, every).astype(np.float32))})
 
     scored = types.groupBy("range").applyInArrow(score, "hash bigint, n bigint, score float")
-    answers = asked.select("block", "hash").join(scored, "hash")
+    answers = asked.select("block", "hash").join(scored, "hash").select("block", "hash", "n", "score").unionByName(pairs, allowMissingColumns=True)
 
     def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        followed = answers.filter(pc.is_valid(answers.column("counts"))).sort_by("hash").column("counts").to_pylist()
+        followed = np.frombuffer(b"".join(followed), "<i8")
+        answers = answers.filter(pc.is_null(answers.column("counts")))
+        slices = [_with_ends(found, rows) for _, _, _, found, rows in _tokens(texts.column("text"))]
+        pairs = np.unique(np.concatenate([np.unique(pair_codes(tokens)) for tokens, _ in slices])) if slices else None
         order = np.argsort(known := answers.column("hash").to_numpy().view(np.uint64))
         known, n, score = known[order], answers.column("n").to_numpy()[order], answers.column("score").to_numpy()[order]
         base = np.log10((n + 0.1) / (n_all + 0.1 * (n_known + 1)))
         values = np.stack([np.ones(len(n)), n > 0, base, score])
         out = []
-        for _, _, _, hashes, rows in _tokens(texts.column("text")):
-            hashes = np.insert(hashes, rows[1:], np.uint64(_end_hash()))
-            rows = rows + np.arange(len(rows))
-            own = values[:, np.searchsorted(known, hashes)]
+        for hashes, rows in slices:
+            at = np.searchsorted(known, hashes)
+            own = values[:, at]
+            # a word is followed as often as it occurs, and an end mark by the first word of a text
+            before = np.roll(n[at], 1)
+            own[3] = _blend(own[3], followed[np.searchsorted(pairs, pair_codes(hashes))], before, CONTEXT_ESCAPE * before**CONTEXT_GROWTH)
             own[3] = adapted_scores(own[3], hashes, rows)
             out.append(np.add.reduceat(own, rows[:-1], axis=1))
         tokens, seen, base, score = np.concatenate(out, 1) if out else np.zeros((4, 0))

@@ -30,6 +30,17 @@ def test_the_model_prefers_words_like_those_it_learned(spark):
     assert found[100] > found[101] + 5
 
 
+def test_the_model_learns_which_words_follow_each_other(spark, monkeypatch):
+    words = "river garden stone winter signal bright quiet stolen bridge".split()
+    texts = {i: " ".join(words) for i in range(40)} | {100: " ".join(words), 101: " ".join(words[::-1])}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    score = lambda: {r.doc_id: r.score for r in score_documents(docs, F.col("doc_id") < 100).collect()}
+    found = score()
+    assert found[100] > found[101] + 3
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 300)  # several blocks share their counts
+    assert all(math.isclose(found[i], x, rel_tol=1e-6) for i, x in score().items())
+
+
 def test_low_orders_share_out_all_of_the_chance():
     rng = np.random.default_rng(2)
     codes = np.unique(rng.integers(0, 40, 3000) << 8 | rng.integers(0, 256, 3000))
