@@ -108,13 +108,20 @@ def marginals(observed: np.ndarray, emission: np.ndarray, transition: np.ndarray
     return places, both[:, 1] / both.sum(1)
 
 
-def fit_field(observed: np.ndarray, tags: np.ndarray, rounds: int = 300, rate: float = 0.5, decay: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
-    """Emission (strength, tag) and transition (tag, tag) weights from equally long tagged sequences."""
+def piece_codes(n: int, places: np.ndarray, strengths: np.ndarray) -> np.ndarray:
+    """A number for each observed token of a text of ``n``: the strengths around it as digits."""
+    row = np.zeros(n + 2 * AROUND, np.int64)
+    row[places + AROUND] = strengths
+    return sum((row[places + k] * (STRENGTHS + 1) ** k for k in range(2 * AROUND + 1)), np.zeros(len(places), np.int64))
+
+
+def fit_field(observed: np.ndarray, tags: np.ndarray, amounts: np.ndarray, rounds: int = 300, rate: float = 0.5, decay: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+    """Emission (strength, tag) and transition (tag, tag) weights from equally long tagged sequences, each found ``amounts`` times."""
     emission, transition = np.zeros((STRENGTHS + 1, 2)), np.zeros((2, 2))
     n, length = observed.shape
     seen_e, seen_t = np.zeros_like(emission), np.zeros_like(transition)
-    np.add.at(seen_e, (observed.ravel(), tags.ravel()), 1)
-    np.add.at(seen_t, (tags[:, :-1].ravel(), tags[:, 1:].ravel()), 1)
+    np.add.at(seen_e, (observed.ravel(), tags.ravel()), np.repeat(amounts, length))
+    np.add.at(seen_t, (tags[:, :-1].ravel(), tags[:, 1:].ravel()), np.repeat(amounts, length - 1))
     for _ in range(rounds):
         shown, between = np.exp(emission)[observed], np.exp(transition)
         forward, backward = np.empty((length, n, 2)), np.ones((length, n, 2))
@@ -128,9 +135,9 @@ def fit_field(observed: np.ndarray, tags: np.ndarray, rounds: int = 300, rate: f
         node /= node.sum(2, keepdims=True)
         expect_e = np.zeros_like(emission)
         for tag in (0, 1):
-            expect_e[:, tag] = np.bincount(observed.T.ravel(), node[:, :, tag].ravel(), STRENGTHS + 1)
+            expect_e[:, tag] = np.bincount(observed.T.ravel(), (node[:, :, tag] * amounts).ravel(), STRENGTHS + 1)
         edge = forward[:-1, :, :, None] * between * (shown.transpose(1, 0, 2)[1:] * backward[1:])[:, :, None, :]
-        expect_t = (edge / edge.sum((2, 3), keepdims=True)).sum((0, 1))
+        expect_t = (edge / edge.sum((2, 3), keepdims=True) * amounts[:, None, None]).sum((0, 1))
         emission += rate * ((seen_e - expect_e) / (seen_e.sum(1, keepdims=True) + 1) - decay * emission)
         transition += rate * ((seen_t - expect_t) / (seen_t.sum(1, keepdims=True) + 1) - decay * transition)
     return emission, transition
@@ -178,15 +185,13 @@ def fit(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col:
 
     observed = texts.mapInArrow(sequences, "toxic int, n bigint, places array<bigint>, strengths array<bigint>").toPandas()
     observed["places"], observed["strengths"] = ([np.asarray(x, np.int64) for x in observed[c]] for c in ("places", "strengths"))
-    pieces, tags = [np.zeros(2 * AROUND + 1, np.int64)], [np.zeros(2 * AROUND + 1, np.int64)]
-    for toxic, places, strength in zip(observed["toxic"], observed["places"], observed["strengths"], strict=True):
-        for place in places[:64]:
-            near = np.abs(places - place) <= AROUND
-            piece = np.zeros(2 * AROUND + 1, np.int64)
-            piece[places[near] - place + AROUND] = strength[near]
-            pieces.append(piece)
-            tags.append((piece > 0).astype(np.int64) * toxic)
-    emission, transition = fit_field(np.stack(pieces), np.stack(tags))
+    # equal pieces count as one with a weight; a piece without observations is there once in any case
+    codes = [np.zeros(1, np.int64)]
+    for toxic, n, places, strength in zip(observed["toxic"], observed["n"], observed["places"], observed["strengths"], strict=True):
+        codes.append(piece_codes(n, places, strength) * 2 + toxic)
+    codes, found = np.unique(np.concatenate(codes), return_counts=True)
+    pieces = codes[:, None] // 2 // (STRENGTHS + 1) ** np.arange(2 * AROUND + 1) % (STRENGTHS + 1)
+    emission, transition = fit_field(pieces, (pieces > 0) * (codes[:, None] % 2), found)
     amounts = np.zeros(len(observed))
     for i, (n, places, strength) in enumerate(zip(observed["n"], observed["places"], observed["strengths"], strict=True)):
         if len(places):

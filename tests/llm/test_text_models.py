@@ -128,6 +128,17 @@ def test_spans_are_the_offending_words(spark):
     assert found[1000].spans == [] and found[1000].score < 0.3
 
 
+def test_late_words_of_long_documents_shape_the_field(spark):
+    def stay(tail):
+        """Weight of two toxic words in a row, learned from texts that end so."""
+        clean = "a quiet river ran past the old stone "
+        docs = [(i, (f"vile {clean}" * 70 + tail) if i % 2 else clean) for i in range(200)]
+        docs = spark.createDataFrame(docs, "doc_id int, text string")
+        return toxicity.fit(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))).transition[1, 1]
+
+    assert stay("vile " * 200) > stay("") + 0.1
+
+
 def test_empty_tables_give_empty_results(none):
     assert score_documents(none, F.lit(True)).count() == 0
     assert pack_documents(none).count() == 0
