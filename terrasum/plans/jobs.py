@@ -179,7 +179,9 @@ def tag_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def cover_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Terrain cells each footprint overlaps: ``file, idx, gx, gy``."""
-    return Release(spark, folder).indexed.cells()
+    r = Release(spark, folder)
+    # where no overlapped tile is readable, the other files still fix the grid
+    return (r.all_terrain if r.indexed.n is None else r.indexed).cells()
 
 
 def read_windows(spark: SparkSession, folder: str) -> DataFrame:
