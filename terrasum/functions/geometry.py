@@ -96,6 +96,52 @@ def envelope(rings: Column) -> Column:
     )
 
 
+def total(values: Column) -> Column:
+    """Sum of an array of numbers as a double, 0 for an empty one."""
+    return F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
+
+
+def shared_area(rings: Column, west: Column, south: Column, width: Column, height: Column) -> Column:
+    """Area that a valid polygon shares with the box whose lower left corner is ``(west, south)``.
+
+    An edge sweeps the area between itself and the box's lower side, limited to the box.  Edges that run east
+    count against those that run west, which leaves the part of the box inside the ring; holes are taken off.
+    Nothing is clipped to new vertices, so neither winding nor concave or touching shapes matter.
+    """
+
+    def swept(ring: Column) -> Column:
+        edges = F.transform(
+            F.slice(ring, 2, F.greatest(F.size(ring) - 1, F.lit(0))),
+            lambda q, k: F.struct(
+                (F.get(ring, k)[0] - west).alias("ax"), (F.get(ring, k)[1] - south).alias("ay"),
+                (q[0] - west).alias("bx"), (q[1] - south).alias("by"),
+            ),
+        )
+        crossing = F.filter(edges, lambda e: (F.greatest(e["ax"], e["bx"]) > 0) & (F.least(e["ax"], e["bx"]) < width) & (e["ax"] != e["bx"]))
+        height_at = lambda e, x: e["ay"] + (x - e["ax"]) * ((e["by"] - e["ay"]) / (e["bx"] - e["ax"]))
+        spans = F.transform(
+            crossing,
+            lambda e: F.struct(
+                (F.greatest(F.least(e["bx"], width), F.lit(0.0)) - F.greatest(F.least(e["ax"], width), F.lit(0.0))).alias("run"),
+                height_at(e, F.greatest(F.least(e["ax"], width), F.lit(0.0))).alias("a"),
+                height_at(e, F.greatest(F.least(e["bx"], width), F.lit(0.0))).alias("b"),
+            ),
+        )
+        spans = F.transform(spans, lambda s: F.struct(s["run"], F.least(s["a"], s["b"]).alias("low"), F.greatest(s["a"], s["b"]).alias("high")))
+
+        def mean_height(s: Column) -> Column:
+            low, high = F.greatest(s["low"], F.lit(0.0)), F.least(s["high"], height)
+            inside = F.greatest(high - low, F.lit(0.0)) * (high + low) / 2
+            above = F.greatest(s["high"] - F.greatest(s["low"], height), F.lit(0.0)) * height
+            level = F.greatest(F.least(s["low"], height), F.lit(0.0))
+            return F.when(s["high"] > s["low"], (inside + above) / (s["high"] - s["low"])).otherwise(level)
+
+        return F.abs(total(F.transform(spans, lambda s: s["run"] * mean_height(s))))
+
+    areas = F.transform(rings, swept)
+    return F.greatest(2 * F.get(areas, F.lit(0)) - total(areas), F.lit(0.0))
+
+
 def mercator_x(lon: Column) -> Column:
     return F.lit(EARTH_RADIUS) * F.radians(lon)
 

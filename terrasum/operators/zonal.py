@@ -14,14 +14,18 @@ of the globe (360 x 180 keys), a proven bound.  The chunk join is a shuffle join
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 from terrasum.functions.geometry import (
     envelope_cells,
+    shared_area,
     terrain_cell_grid,
     terrain_tile_grid,
+    total,
     with_polygon_cover,
 )
 from terrasum.session import materialize
@@ -40,6 +44,48 @@ def with_terrain_tiles(footprints: DataFrame) -> DataFrame:
     ).drop("_t")
 
 
+class Summary(NamedTuple):
+    """A summary of terrain under footprints that its caller defines.
+
+    ``measure(cells, rings, side)`` turns some of a footprint's counted cells into columns by name.  ``cells`` is an
+    array of ``struct<i, j, z>``: the cell's place in the grid and its value.  ``rings`` is the whole footprint and
+    ``side`` the cells' side in degrees; ``cell_corner`` gives their place.  ``merge`` holds aggregate expressions over
+    these columns, which combine the parts of a footprint that spreads over several pieces of terrain.
+    """
+
+    measure: Callable[[Column, Column, float], dict[str, Column]]
+    merge: dict[str, Column]
+
+
+def cell_corner(cell: Column, side: float) -> tuple[Column, Column]:
+    """Longitude and latitude of a cell's south-west corner."""
+    per_degree = round(1 / side)
+    return (cell["i"] - 0.5) / per_degree - 180, F.lit(90.0) - (cell["j"] + 0.5) / per_degree
+
+
+def elevation_range() -> Summary:
+    """``n_cells, elevation_min, elevation_max`` of the counted cells."""
+    return Summary(
+        lambda cells, rings, side: {"n": F.size(cells), "low": F.array_min(cells["z"]), "high": F.array_max(cells["z"])},
+        {"n_cells": F.sum("n"), "elevation_min": F.min("low").cast("double"), "elevation_max": F.max("high").cast("double")},
+    )
+
+
+def area_weighted_mean() -> Summary:
+    """``area`` that the counted cells share with the footprint and ``elevation_mean``, weighted by it."""
+
+    def measure(cells: Column, rings: Column, side: float) -> dict[str, Column]:
+        area = lambda c: shared_area(rings, *cell_corner(c, side), F.lit(side), F.lit(side))
+        weighed = F.transform(cells, lambda c: F.struct(area(c).alias("w"), c["z"].cast("double").alias("z")))
+        start = F.struct(F.lit(0.0).alias("w"), F.lit(0.0).alias("wz"))
+        add = lambda acc, c: F.struct((acc["w"] + c["w"]).alias("w"), (acc["wz"] + c["w"] * c["z"]).alias("wz"))
+        return {"sums": F.aggregate(weighed, start, add), "low": F.array_min(cells["z"]), "high": F.array_max(cells["z"])}
+
+    mean = F.try_divide(F.sum("sums.wz"), F.sum("sums.w"))
+    # rounding must not carry a mean beyond the values
+    return Summary(measure, {"area": F.sum("sums.w"), "elevation_mean": F.when(mean.isNotNull(), F.least(F.greatest(mean, F.min("low")), F.max("high")))})
+
+
 class TerrainJoin:
     """Footprints ``(file, idx, rings, bbox, tiles)`` joined to terrain.
 
@@ -183,44 +229,58 @@ class TerrainJoin:
             "file", "idx", F.col("c.i").alias("gx"), F.col("c.j").alias("gy")
         )
 
-    @cached_property
-    def _samples(self) -> DataFrame:
-        """Data samples under each footprint, a row per chunk: ``file, idx, col, row, inner, seam``.
+    def _pieces(self) -> DataFrame:
+        """Data samples under each footprint, a row per chunk: ``file, idx, rings, col, row, inner, seam``.
 
-        ``inner`` holds the values of samples that one tile stores, ``seam`` those on tile edges with their
-        place ``i, j``.  Written once, because both parts are read.
+        ``inner`` holds the samples that one tile stores, ``seam`` those on tile edges, as ``struct<i, j, z>``.
         """
+        if self.n is None:
+            nothing = F.array().cast("array<struct<i: bigint, j: bigint, z: smallint>>")
+            none = F.lit(None).cast("int")
+            return self.footprints.where("false").select("file", "idx", "rings", none.alias("col"), none.alias("row"), nothing.alias("inner"), nothing.alias("seam"))
         n1, c = self.n - 1, self.chunk
         covered = with_polygon_cover(self._placed(), "rings", terrain_cell_grid(self.n), "under", within="window")
-        joined = self._with_chunks(covered.drop("rings", "window"))
+        joined = self._with_chunks(covered.drop("window"))
         on_seam = f"(p.i % {n1} = 0 OR p.j % {n1} = 0)"
         value = f"cells[CAST((p.j - y0) % {c} * {c} + (p.i - x0) % {c} AS INT)]"
-        found = joined.select(
-            "file",
-            "idx",
-            "col",
-            "row",
-            F.expr(f"filter(transform(filter(under, p -> NOT {on_seam}), p -> {value}), z -> z IS NOT NULL)").alias("inner"),
-            F.expr(
-                f"filter(transform(filter(under, p -> {on_seam}), p -> named_struct('i', p.i, 'j', p.j, 'z', {value})), s -> s.z IS NOT NULL)"
-            ).alias("seam"),
+        data = lambda which: F.expr(
+            f"filter(transform(filter(under, p -> {which}), p -> named_struct('i', p.i, 'j', p.j, 'z', {value})), s -> s.z IS NOT NULL)"
+        )
+        return joined.select("file", "idx", "rings", "col", "row", data(f"NOT {on_seam}").alias("inner"), data(on_seam).alias("seam"))
+
+    def summarise(self, summary: Summary) -> DataFrame:
+        """``file, idx`` and the columns of ``summary`` for footprints over readable terrain.
+
+        Only measures are stored and merged, never single cells.  Cells on a seam may be stored by two tiles or more;
+        they are gathered per footprint first, so that each is measured once.
+        """
+        side = 1.0 if self.n is None else 1.0 / (self.n - 1)
+        measured = lambda cells: F.struct(*[c.alias(name) for name, c in summary.measure(F.col(cells), F.col("rings"), side).items()]).alias("part")
+        kept = F.when(F.size("seam") > 0, F.col("rings")).alias("rings")
+        parts = materialize(self._pieces().select("file", "idx", measured("inner"), "seam", kept), "summary-parts")
+        shared = parts.where(F.size("seam") > 0).groupBy("file", "idx").agg(
+            F.array_sort(F.flatten(F.collect_list("seam"))).alias("all"), F.first("rings").alias("rings")
         )
-        return materialize(found, "footprint-samples")
+        place = lambda cell: F.struct(cell["i"], cell["j"])
+        last = lambda cell, k: ~F.coalesce(place(F.get("all", k + 1)) == place(cell), F.lit(False))
+        shared = shared.withColumn("once", F.filter("all", last))
+        both = parts.select("file", "idx", "part").union(shared.select("file", "idx", measured("once"))).select("file", "idx", "part.*")
+        return both.groupBy("file", "idx").agg(*[c.alias(name) for name, c in summary.merge.items()])
+
+    @cached_property
+    def _samples(self) -> DataFrame:
+        """The pieces with the values of ``inner`` alone.  Written once, because both parts are read."""
+        return materialize(self._pieces().select("file", "idx", "col", "row", F.col("inner.z").alias("inner"), "seam"), "footprint-samples")
 
     @cached_property
     def counted(self) -> DataFrame:
         """``file, idx, z``: the value of every counted cell, once even when tiles share its sample."""
-        if self.n is None:
-            return self.footprints.sparkSession.createDataFrame([], "file string, idx long, z double")
         inner = self._samples.select("file", "idx", F.explode(F.col("inner").cast("array<double>")).alias("z"))
         seam = self._samples.select("file", "idx", F.explode("seam").alias("s")).groupBy("file", "idx", "s.i", "s.j")
         return inner.union(seam.agg(F.max("s.z").cast("double").alias("z")).select("file", "idx", "z"))
 
     def per_tile_ranges(self) -> DataFrame:
         """``file, idx, col, row, z_min, z_max`` of counted cells stored in each readable tile."""
-        if self.n is None:
-            spark = self.footprints.sparkSession
-            return spark.createDataFrame([], "file string, idx long, col int, row int, z_min double, z_max double")
         values = F.concat("inner", F.col("seam.z"))
         return self._samples.groupBy("file", "idx", "col", "row").agg(
             F.min(F.array_min(values)).cast("double").alias("z_min"), F.max(F.array_max(values)).cast("double").alias("z_max")
@@ -230,9 +290,7 @@ class TerrainJoin:
 
     def summaries(self) -> DataFrame:
         """One row per footprint: ``file, idx, n_cells, elevation_min, elevation_max, errors``."""
-        stats = self.counted.groupBy("file", "idx").agg(
-            F.count("*").alias("n_cells"), F.min("z").alias("elevation_min"), F.max("z").alias("elevation_max")
-        )
+        stats = self.summarise(elevation_range())
         keys = self.footprints.select("file", "idx")
         out = keys.join(stats, ["file", "idx"], "left").join(self.footprint_errors(), ["file", "idx"], "left")
         return out.select(

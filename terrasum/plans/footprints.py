@@ -17,7 +17,8 @@ class FootprintIngest:
 
     ``candidates`` is shared by both outputs; with ``keep_candidates`` it is
     written once, so a job that writes footprints and rejects parses every line
-    and checks every polygon once.
+    and checks every polygon once.  ``list_items`` accepts features that end with
+    the comma of a list, as in collection files.
     """
 
     def __init__(
@@ -26,14 +27,17 @@ class FootprintIngest:
         lines: DataFrame,
         block_bytes: int = DEFAULT_BLOCK_BYTES,
         keep_candidates: bool = False,
+        list_items: bool = True,
     ):
         self.sources = sources
         self.lines = lines
-        cands = candidate_lines(sources, lines, block_bytes=block_bytes).drop("text")
+        cands = candidate_lines(sources, lines, block_bytes=block_bytes, list_items=list_items)
         cands = cands.withColumn(
             "reason",
             F.when(F.col("kind") == "polygon", validity_reason(F.col("rings"))).otherwise(F.col("kind")),
         )
+        # only rejects show their line
+        cands = cands.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
         # written once when both footprints and rejects are needed, so lines are
         # parsed and polygons checked a single time
         self.candidates = materialize(cands, "candidates") if keep_candidates else cands

@@ -10,25 +10,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from terrasum.functions.geometry import envelope
+from terrasum.functions.geometry import envelope, shared_area
 from terrasum.operators import reports
+from terrasum.operators.buildings import distinct_buildings
+from terrasum.operators.seams import seam_report, tiles_around
 from terrasum.operators.tiles import (
     ancestor_tiles,
     bundle_tiles as bundle_keys,
-    build_vector_tiles as encode_tiles,
     group_by_tile as group_tiles,
     pyramid_counts,
     pyramid_up as move_up,
     top_tiles,
     with_tile_extent as tile_extents,
 )
+from terrasum.operators.zonal import area_weighted_mean
+from terrasum.plans.footprints import FootprintIngest
 from terrasum.plans.release import Release
 from terrasum.session import materialize, scratch_path
 from terrasum.sinks.tiles import read_bundle_entries, write_tile_bundles as write_bundles, write_tiles as write_tree
 from terrasum.sources.features import candidate_lines
 from terrasum.sources.lines import scan_geojson as read_text_lines, scan_geojson_zip as read_zip_lines
 from terrasum.sources.manifest import scan_manifest as resolve_manifest
-from terrasum.sources.terrain import chunk_samples, load_terrain, scan_terrain as terrain_index, terrain_values
+from terrasum.sources.terrain import (
+    chunk_samples,
+    load_terrain,
+    of_tiles,
+    scan_deliveries,
+    scan_terrain as terrain_index,
+    terrain_values,
+    tile_edges,
+    with_deliveries,
+)
 
 # ----------------------------------------------------------------------------- sources
 
@@ -65,8 +77,9 @@ def number_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_valid(spark: SparkSession, folder: str) -> DataFrame:
-    """Validity of every parsed polygon: ``file, idx, valid, reason``."""
-    return Release(spark, folder).ingest.validity()
+    """Validity of every polygon that has its line to itself: ``file, idx, valid, reason``."""
+    r = Release(spark, folder)
+    return FootprintIngest(r.inputs.footprint_sources, r.lines, list_items=False).validity()
 
 
 def ingest_footprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,6 +207,17 @@ def join_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     return Release(spark, folder).all_terrain.envelope_matches()
 
 
+def distinct_footprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all files into one release that holds each building once: ``file, idx, n_copies, n_files``.
+
+    Writes the merged footprints and the dropped copies, each with the footprint that it repeats.
+    """
+    r = Release(spark, folder)
+    buildings, copies = distinct_buildings(r.footprints.select("file", "idx", "rings", "geom_wkt"))
+    materialize(copies, "repeated-footprints")
+    return materialize(buildings, "distinct-footprints").select("file", "idx", "n_copies", "n_files")
+
+
 # ----------------------------------------------------------------------------- zonal
 
 
@@ -217,6 +241,30 @@ def zonal_stats(spark: SparkSession, folder: str) -> DataFrame:
     return Release(spark, folder).terrain.stats()
 
 
+def area_weighted_elevation(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean elevation by covered area and the share of the footprint it rests on.
+
+    ``file, idx, covered_share, elevation_mean`` per valid footprint.
+    """
+    r = Release(spark, folder)
+    box = F.col("bbox")
+    whole = shared_area(F.col("rings"), box["xmin"], box["ymin"], box["xmax"] - box["xmin"], box["ymax"] - box["ymin"])
+    found = r.terrain.summarise(area_weighted_mean())
+    share = F.coalesce(F.try_divide("area", whole), F.lit(0.0))
+    return r.footprints.join(found, ["file", "idx"], "left").select("file", "idx", share.alias("covered_share"), "elevation_mean")
+
+
+def terrain_seam_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Buildings on samples that two terrain tiles store, and whether both copies agree, newest deliveries in place.
+
+    ``col, row, side, file, idx, n_samples, n_differ, agree`` per shared edge and building.
+    """
+    r = Release(spark, folder)
+    updates = r.inputs.terrain_updates
+    files = with_deliveries(r.inputs.terrain_files, updates, scan_deliveries(updates))
+    return seam_report(r.footprints, tile_edges(of_tiles(files, tiles_around(r.grid.needed_tiles()))))
+
+
 def merge_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Per footprint, the merged histogram map and the sorted distinct errors."""
     r = Release(spark, folder)
@@ -322,35 +370,30 @@ def bundle_tiles(spark: SparkSession, folder: str) -> DataFrame:
     return bundle_keys(tiles)
 
 
-def _vector_tiles(r: Release) -> DataFrame:
-    features = r.projected.join(r.attributes, ["file", "idx"])
-    return encode_tiles(features, r.zoom)
-
-
 def build_vector_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """One encoded vector tile per non-empty zoom-15 tile: ``zoom, col, row, n_features, mvt``."""
-    return _vector_tiles(Release(spark, folder))
+    return Release(spark, folder).vector_tiles()
 
 
 def write_tiles(spark: SparkSession, folder: str, uri: str | None = None) -> DataFrame:
     """Write the uncompressed tile tree; return ``zoom, col, row, path, n_bytes``."""
     r = Release(spark, folder)
     out = uri or scratch_path(spark, "tiles")
-    return write_tree(_vector_tiles(r), out).select("zoom", "col", "row", "path", "n_bytes")
+    return write_tree(r.vector_tiles(), out).select("zoom", "col", "row", "path", "n_bytes")
 
 
 def write_tiles_gzip(spark: SparkSession, folder: str, prefix: str | None = None, public: bool = False) -> DataFrame:
     """Write gzipped tiles; return ``zoom, col, row, path, n_bytes, content_encoding, acl``."""
     r = Release(spark, folder)
     out = prefix or scratch_path(spark, "tiles-gz")
-    manifest = write_tree(_vector_tiles(r), out, compress=True, public=public)
+    manifest = write_tree(r.vector_tiles(), out, compress=True, public=public)
     return manifest.select("zoom", "col", "row", "path", "n_bytes", "content_encoding", "acl")
 
 
 def write_tile_bundles(spark: SparkSession, folder: str, prefix: str | None = None) -> DataFrame:
     """Write one zip per zoom-8 bundle; return ``bundle_zoom, bundle_col, bundle_row, path, n_entries``."""
     r = Release(spark, folder)
-    tiles = materialize(_vector_tiles(r), "vector-tiles")
+    tiles = materialize(r.vector_tiles(), "vector-tiles")
     out = prefix or scratch_path(spark, "bundles")
     return write_bundles(tiles, bundle_keys(tiles.select("zoom", "col", "row")), out)
 
@@ -362,12 +405,8 @@ def elevation_tiles(spark: SparkSession, folder: str, out: str | None = None) ->
     """
     r = Release(spark, folder)
     materialize(r.ingest.rejects(), "rejects")
-    tiles = materialize(_vector_tiles(r), "vector-tiles")
-    target = out or scratch_path(spark, "elevation-tiles")
-    manifest = write_tree(tiles, target, compress=True)
-    return manifest.join(tiles.select("zoom", "col", "row", "n_features"), ["zoom", "col", "row"]).select(
-        "zoom", "col", "row", "path", "n_features"
-    )
+    manifest = write_tree(r.vector_tiles(), out or scratch_path(spark, "elevation-tiles"), compress=True)
+    return manifest.select("zoom", "col", "row", "path", "n_features")
 
 
 def resume_elevation_tiles(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -375,12 +414,8 @@ def resume_elevation_tiles(spark: SparkSession, folder: str, out: str) -> DataFr
 
     Returns ``zoom, col, row, path, n_features, rewritten``.
     """
-    r = Release(spark, folder)
-    tiles = materialize(_vector_tiles(r), "vector-tiles")
-    manifest = write_tree(tiles, out, compress=True, keep_finished=True)
-    return manifest.join(tiles.select("zoom", "col", "row", "n_features"), ["zoom", "col", "row"]).select(
-        "zoom", "col", "row", "path", "n_features", "rewritten"
-    )
+    manifest = write_tree(Release(spark, folder).vector_tiles(), out, compress=True, keep_finished=True)
+    return manifest.select("zoom", "col", "row", "path", "n_features", "rewritten")
 
 
 def elevation_tile_bundles(spark: SparkSession, folder: str, prefix: str | None = None) -> DataFrame:
@@ -389,7 +424,7 @@ def elevation_tile_bundles(spark: SparkSession, folder: str, prefix: str | None
     ``bundle_col, bundle_row, col, row, entry_pos, n_features``.
     """
     r = Release(spark, folder)
-    tiles = materialize(_vector_tiles(r), "vector-tiles")
+    tiles = materialize(r.vector_tiles(), "vector-tiles")
     out = prefix or scratch_path(spark, "elevation-bundles")
     manifest = write_bundles(tiles, bundle_keys(tiles.select("zoom", "col", "row")), out)
     entries = read_bundle_entries(spark, manifest)
@@ -408,5 +443,5 @@ def validate_tile_tree(spark: SparkSession, folder: str, tree: str | None = None
     r = Release(spark, folder)
     if tree is None:
         tree = scratch_path(spark, "validated-tiles")
-        write_tree(_vector_tiles(r), tree, compress=True)
+        write_tree(r.vector_tiles(), tree, compress=True)
     return compare(r.zoom_pairs(), r.attributes, read_tile_tree(spark, tree))

@@ -13,13 +13,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from terrasum.operators.tiles import DEFAULT_ZOOM, with_mercator, with_zoom_tiles, zoom_pairs
+from terrasum.operators.tiles import DEFAULT_ZOOM, build_vector_tiles, with_mercator, with_zoom_tiles, zoom_pairs
 from terrasum.operators.zonal import TerrainJoin, with_terrain_tiles
 from terrasum.plans.footprints import FootprintIngest
 from terrasum.session import materialize
 from terrasum.sources.lines import DEFAULT_BLOCK_BYTES
 from terrasum.sources.tables import Inputs
-from terrasum.sources.terrain import load_terrain, scan_terrain, tile_col, tile_row
+from terrasum.sources.terrain import load_terrain, of_tiles, scan_terrain
+
+
+def tile_attributes(summaries: DataFrame) -> DataFrame:
+    """Summaries as tiles carry them: ``file, idx, errors`` (joined text)``, elevation_min, elevation_max``."""
+    return summaries.select("file", "idx", F.array_join("errors", ", ").alias("errors"), "elevation_min", "elevation_max")
 
 
 class Release:
@@ -61,10 +66,7 @@ class Release:
 
     def _needed_files(self) -> DataFrame:
         """Terrain files of the tiles that footprints overlap."""
-        needed = F.broadcast(self.grid.needed_tiles().select("col", "row"))  # at most 360 * 180 tiles
-        files = self.inputs.terrain_files
-        keyed = files.withColumns({"col": tile_col(F.col("path")), "row": tile_row(F.col("path"))})
-        return keyed.join(needed, ["col", "row"], "left_semi").select(files.columns)
+        return of_tiles(self.inputs.terrain_files, self.grid.needed_tiles())
 
     @cached_property
     def indexed(self) -> TerrainJoin:
@@ -89,13 +91,7 @@ class Release:
     @cached_property
     def attributes(self) -> DataFrame:
         """Tile attributes: ``file, idx, errors`` (joined text) and the elevation range."""
-        return self.summaries.select(
-            "file",
-            "idx",
-            F.array_join("errors", ", ").alias("errors"),
-            "elevation_min",
-            "elevation_max",
-        )
+        return tile_attributes(self.summaries)
 
     @cached_property
     def projected(self) -> DataFrame:
@@ -105,3 +101,7 @@ class Release:
 
     def zoom_pairs(self) -> DataFrame:
         return zoom_pairs(self.projected, self.zoom)
+
+    def vector_tiles(self) -> DataFrame:
+        """One encoded vector tile per non-empty key: ``zoom, col, row, n_features, mvt``."""
+        return build_vector_tiles(self.projected.join(self.attributes, ["file", "idx"]), self.zoom)

@@ -10,6 +10,9 @@ candidate is classified as
 * ``bad_json``         - the line is not one complete JSON object,
 * ``not_polygon``      - its geometry is not a Polygon,
 * ``polygon``          - otherwise; the rings are parsed as ``[lon, lat]`` pairs.
+
+In a collection that is written one feature to a line, all but the last line end with
+the comma between list items. ``list_items`` accepts that comma as no part of the object.
 """
 
 from __future__ import annotations
@@ -103,18 +106,20 @@ def classify_candidates(cands: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def candidate_lines(
-    sources: DataFrame, lines: DataFrame, block_bytes: int = DEFAULT_BLOCK_BYTES
+    sources: DataFrame, lines: DataFrame, block_bytes: int = DEFAULT_BLOCK_BYTES, list_items: bool = False
 ) -> DataFrame:
     """Numbered, classified candidates of every listed, readable file.
 
-    Columns: ``file, offset, idx, line, text, kind, rings, n_rings, n_points, geom_wkt``.
+    Columns: ``file, offset, idx, line, kind, rings, n_rings, n_points, geom_wkt``.
     """
     manifest = scan_manifest(sources)
-    picked = listed_lines(manifest, lines)
-    picked = picked.withColumn("text", stripped_text(F.col("line"))).filter(is_candidate(F.col("text")))
+    picked = listed_lines(manifest, lines).filter(is_candidate(F.col("line")))
     numbered = rank_in_file(picked, out_col="idx", block_bytes=block_bytes)
-    return classify_candidates(numbered).select(
-        "file", "offset", "idx", "line", "text", "kind", "rings", "n_rings", "n_points", "geom_wkt"
+    text = stripped_text(F.col("line"))
+    if list_items:
+        text = F.regexp_replace(text, ",$", "")
+    return classify_candidates(numbered.withColumn("text", text)).select(
+        "file", "offset", "idx", "line", "kind", "rings", "n_rings", "n_points", "geom_wkt"
     )
 
 
@@ -129,7 +134,7 @@ def number_features(
     """One row per candidate with its stable number: ``file, offset, idx``."""
     manifest = scan_manifest(sources)
     picked = listed_lines(manifest, lines)
-    picked = picked.filter(is_candidate(stripped_text(F.col("line"))))
+    picked = picked.filter(is_candidate(F.col("line")))
     return rank_in_file(picked, out_col="idx", block_bytes=block_bytes).select("file", "offset", "idx")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 FOOTPRINT_SOURCES = "footprint_sources"
 FOOTPRINT_LINES = "footprint_lines"
 TERRAIN_FILES = "terrain_files"
+TERRAIN_UPDATES = "terrain_updates"
 MAP_FEATURES = "map_features"
 
 
@@ -16,7 +17,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Inputs:
-    """The four raw tables of a footprint-and-terrain job, read lazily."""
+    """The raw tables of a footprint-and-terrain job, read lazily."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -34,6 +35,10 @@ class Inputs:
     def terrain_files(self) -> DataFrame:
         return read_table(self.spark, self.folder, TERRAIN_FILES)
 
+    @property
+    def terrain_updates(self) -> DataFrame:
+        return read_table(self.spark, self.folder, TERRAIN_UPDATES)
+
     @property
     def map_features(self) -> DataFrame:
         return read_table(self.spark, self.folder, MAP_FEATURES)

@@ -154,6 +154,58 @@ def scan_terrain(terrain_files: DataFrame) -> DataFrame:
     return _keyed(files.mapInArrow(_decoded(None), INDEX_SCHEMA))
 
 
+def _delivered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        errors = [decode_hgt(content.as_py())[1] for content in batch.column("content")]
+        kept = batch.drop_columns(["content"])
+        yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(errors, pa.string())], names=[*kept.schema.names, "error"])
+
+
+def scan_deliveries(updates: DataFrame) -> DataFrame:
+    """Every delivery of a terrain file: ``update_id, col, row, path, published_at, error, used``.
+
+    ``used`` marks the newest readable delivery of each path, equal times going to the larger ``update_id``.
+    """
+    listed = one_file_per_task(updates.select("update_id", "path", "published_at", "content"))
+    scanned = materialize(_keyed(listed.mapInArrow(_delivered, "update_id bigint, path string, published_at timestamp, error string")), "deliveries")
+    newest = scanned.where("error IS NULL").groupBy("path").agg(F.max(F.struct("published_at", "update_id"))["update_id"].alias("newest"))
+    used = F.coalesce(F.col("update_id") == F.col("newest"), F.lit(False)).alias("used")
+    return scanned.join(F.broadcast(newest), "path", "left").select("update_id", "col", "row", "path", "published_at", "error", used)  # at most 360 * 180 paths
+
+
+def with_deliveries(terrain_files: DataFrame, updates: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``path, content`` of all terrain, used deliveries in place of earlier files or added to them."""
+    used = F.broadcast(deliveries.where("used").select("path", "update_id"))  # at most 360 * 180 paths
+    kept = terrain_files.select("path", "content").join(used, "path", "left_anti")
+    return kept.union(updates.join(used, ["path", "update_id"], "left_semi").select("path", "content"))
+
+
+def of_tiles(terrain_files: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The files of the given tiles (``col, row``)."""
+    keyed = terrain_files.withColumns({"col": tile_col(F.col("path")), "row": tile_row(F.col("path"))})
+    wanted = F.broadcast(tiles.select("col", "row").distinct())  # at most 360 * 180 tiles
+    return keyed.join(wanted, ["col", "row"], "left_semi").select(terrain_files.columns)
+
+
+def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
+            grid, _ = decode_hgt(content.as_py())
+            if grid is not None:
+                sides = {"west": grid[:, 0], "east": grid[:, -1], "north": grid[0], "south": grid[-1]}
+                samples = pa.array([np.where(s == NODATA, None, s.astype(object)).tolist() for s in sides.values()], pa.list_(pa.int16()))
+                yield pa.RecordBatch.from_arrays([pa.array([path] * 4), pa.array([len(grid)] * 4, pa.int32()), pa.array(list(sides)), samples], names=["path", "n", "side", "samples"])
+
+
+def tile_edges(terrain_files: DataFrame) -> DataFrame:
+    """``col, row, path, n, side, samples``: the samples along each side of every readable file, NoData as null.
+
+    Sides are ``west``, ``east``, ``north`` and ``south``; samples run southwards or eastwards, corners included.
+    """
+    files = one_file_per_task(terrain_files.select("path", "content"))
+    return _keyed(files.mapInArrow(_edges, "path string, n int, side string, samples array<smallint>"))
+
+
 def load_terrain(terrain_files: DataFrame, chunk: int = DEFAULT_CHUNK) -> tuple[DataFrame, DataFrame]:
     """The raster index and the chunk table, from files decoded once and written as one table.
 

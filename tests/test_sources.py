@@ -46,16 +46,17 @@ def test_footprint_file_and_variants(spark):
             (None, '{"type":"Feature","geometry":{"type":"MultiPolygon","coordinates":[]},"properties":{}}'),
             (None, SQUARE[:40]),
             (None, TRIANGLE),
+            (None, SQUARE + " , "),
+            (None, SQUARE + ",,"),
         ],
     }
     sources, lines = _tables(spark, files)
     ing = FootprintIngest(sources, lines)
     fps = {(r.file, r.idx) for r in ing.footprints().collect()}
     rejects = {(r.file, r.idx, r.reason) for r in ing.rejects().collect()}
-    # features keep trailing commas in a collection file: those lines are not one JSON object
-    assert ("/r/plain.geojson", 3) in fps
-    assert ("/r/plain.geojson", 1, "bad_json") in rejects
-    assert ("/r/plain.geojson", 2, "bad_json") in rejects
+    # in a collection file, features end with the comma between list items
+    assert {("/r/plain.geojson", 1), ("/r/plain.geojson", 3)} <= fps
+    assert ("/r/plain.geojson", 2, "invalid") in rejects
     assert ("/r/zipped.zip", 3) in fps and ("/r/zipped.zip", 4) not in fps
     assert ("/r/listing.csv", None, "unsupported_format") in rejects
     assert ("/r/spaced.json", 1) in fps
@@ -63,6 +64,10 @@ def test_footprint_file_and_variants(spark):
     assert ("/r/mixed.json", 1, "not_polygon") in rejects
     assert ("/r/mixed.json", 2, "bad_json") in rejects
     assert ("/r/mixed.json", 3) in fps
+    assert ("/r/mixed.json", 4) in fps
+    assert ("/r/mixed.json", 5, "bad_json") in rejects
+    kinds = {(r.file, r.idx): r.kind for r in candidate_lines(sources, lines).collect()}
+    assert kinds["/r/plain.geojson", 1] == kinds["/r/plain.geojson", 2] == "bad_json"  # taken alone, the line is no object
 
 
 def test_bowtie_is_rejected_as_invalid(spark):
