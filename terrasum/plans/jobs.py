@@ -29,6 +29,7 @@ from terrasum.plans.release import Release
 from terrasum.session import materialize, scratch_path
 from terrasum.sinks.tiles import read_bundle_entries, write_tile_bundles as write_bundles, write_tiles as write_tree
 from terrasum.sources.features import candidate_lines
+from terrasum.sources.files import below, list_footprint_files, read_footprint_lines, read_terrain_files
 from terrasum.sources.lines import scan_geojson as read_text_lines, scan_geojson_zip as read_zip_lines
 from terrasum.sources.manifest import scan_manifest as resolve_manifest
 from terrasum.sources.terrain import (
@@ -39,6 +40,7 @@ from terrasum.sources.terrain import (
     scan_terrain as terrain_index,
     terrain_values,
     tile_edges,
+    tile_path,
     with_deliveries,
 )
 
@@ -126,6 +128,36 @@ def terrain_tile_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.terrain_summary(terrain_index(files), terrain_values(files))
 
 
+def load_footprint_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load the footprint files below ``root``: ``file, entry_no, offset, line``, written as a table.
+
+    Also writes a table of the files whose format is not supported (``uri, file, error``).  ``file`` is the path below
+    ``root``, with a leading slash.
+    """
+    unsupported = resolve_manifest(list_footprint_files(spark, root)).where("error IS NOT NULL")
+    materialize(unsupported.select("uri", "file", "error"), "unsupported-files")
+    lines = materialize(read_footprint_lines(spark, root), "footprint-lines")
+    return lines.select(F.concat(F.lit("/"), below(root, F.col("uri"))).alias("file"), "entry_no", "offset", "line")
+
+
+def load_needed_terrain(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Load the elevation tiles that the footprints in ``folder`` need from the file tree at ``root``.
+
+    No other file is opened.  Writes their samples as a table and returns, per needed tile, ``col, row, path, status``
+    (``read``, ``unreadable`` or ``absent``)``, n, n_data, elevation_min, elevation_max``.
+    """
+    needed = Release(spark, folder).grid.needed_tiles().select("col", "row")
+    needed = materialize(needed.withColumn("path", tile_path(F.col("col"), F.col("row"))), "needed-terrain")
+    index, chunks = load_terrain(read_terrain_files(spark, root, needed), spread=False)
+    ranges = chunks.groupBy("col", "row").agg(
+        F.min(F.array_min("cells")).cast("double").alias("elevation_min"), F.max(F.array_max("cells")).cast("double").alias("elevation_max")
+    )
+    status = F.when(F.col("n").isNotNull(), "read").when(F.col("error").isNotNull(), "unreadable").otherwise("absent")
+    found = needed.join(index.drop("path"), ["col", "row"], "left").join(ranges, ["col", "row"], "left")
+    n_data = F.col("n").cast("bigint") * F.col("n") - F.col("n_nodata")
+    return found.select("col", "row", "path", status.alias("status"), "n", n_data.alias("n_data"), "elevation_min", "elevation_max")
+
+
 # ----------------------------------------------------------------------------- footprints
 
 

@@ -206,14 +206,15 @@ def tile_edges(terrain_files: DataFrame) -> DataFrame:
     return _keyed(files.mapInArrow(_edges, "path string, n int, side string, samples array<smallint>"))
 
 
-def load_terrain(terrain_files: DataFrame, chunk: int = DEFAULT_CHUNK) -> tuple[DataFrame, DataFrame]:
+def load_terrain(terrain_files: DataFrame, chunk: int = DEFAULT_CHUNK, spread: bool = True) -> tuple[DataFrame, DataFrame]:
     """The raster index and the chunk table, from files decoded once and written as one table.
 
     Chunks are ``col, row, n, cx, cy, cells``.  ``cells`` is row-major, ``chunk x chunk``, padded with
     nulls past the tile edge; sample ``(i, j)`` is element ``(j % chunk) * chunk + i % chunk`` of chunk
-    ``(i // chunk, j // chunk)``.
+    ``(i // chunk, j // chunk)``.  ``spread`` deals the files out over tasks; without it they stay where they are.
     """
-    files = one_file_per_task(terrain_files.select("path", "content"))
+    files = terrain_files.select("path", "content")
+    files = one_file_per_task(files) if spread else files
     stored = materialize(_keyed(files.mapInArrow(_decoded(chunk), TERRAIN_SCHEMA)), "terrain")
     index = stored.filter("cx IS NULL").select("col", "row", "path", "n", "n_nodata", "error")
     return index, stored.filter("cx IS NOT NULL").select("col", "row", "n", "cx", "cy", "cells")
