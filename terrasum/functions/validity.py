@@ -6,12 +6,15 @@ crosses itself, rings meet each other only at single points, holes lie inside th
 shell and not inside each other, and the interior is connected.  Winding and
 repeated consecutive vertices do not matter.
 
-The ring and range checks are column expressions; the edge-pair topology test is
-a small NumPy helper applied to Arrow batches through a pandas UDF.
+Range checks are column expressions.  The topology test takes all polygons of an
+Arrow batch at once: their edges are sorted by where they begin along one axis, and
+each meets only those that begin before it ends.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, functions as F, types as T
@@ -20,9 +23,8 @@ from pyspark.sql.functions import pandas_udf
 OUT_OF_RANGE = "out_of_range"
 INVALID = "invalid"
 
-# Edge pairs are tested in blocks of this many edges so memory stays bounded for
-# rings with many vertices.
-_BLOCK = 512
+# Edge pairs tested at once, so that memory stays bounded for rings with many vertices.
+_PAIRS = 1 << 20
 
 
 def _orient(ax, ay, bx, by, cx, cy):
@@ -39,26 +41,6 @@ def _on_segment(px, py, ax, ay, bx, by):
     )
 
 
-def _clean_ring(ring) -> np.ndarray | None:
-    if isinstance(ring, np.ndarray) and ring.dtype == float and ring.ndim == 2 and ring.shape[1] >= 2:
-        a = ring[:, :2]
-    else:
-        pts = []
-        for p in ring:
-            if p is None or len(p) < 2 or p[0] is None or p[1] is None:
-                return None
-            pts.append((float(p[0]), float(p[1])))
-        a = np.asarray(pts, dtype=float).reshape(-1, 2)
-    if len(a) < 4 or not np.all(np.isfinite(a)) or not np.array_equal(a[0], a[-1]):
-        return None
-    keep = np.ones(len(a), dtype=bool)
-    keep[1:] = np.any(a[1:] != a[:-1], axis=1)
-    a = a[keep]
-    if len(a) < 4:
-        return None
-    return a
-
-
 def _point_in_ring(px: float, py: float, ring: np.ndarray) -> bool:
     x1, y1 = ring[:-1, 0], ring[:-1, 1]
     x2, y2 = ring[1:, 0], ring[1:, 1]
@@ -85,130 +67,41 @@ def _probe_point(ring: np.ndarray, other: np.ndarray) -> tuple[float, float] | N
     return None
 
 
-def _small_ring_ok(a: np.ndarray) -> bool:
-    """Edge-pair test of one short ring in plain Python (same rules as the array path)."""
-    pts = [(float(x), float(y)) for x, y in a]
-    m = len(pts) - 1
-    for i in range(m):
-        ax, ay = pts[i]
-        bx, by = pts[i + 1]
-        for j in range(i + 1, m):
-            cx, cy = pts[j]
-            dx, dy = pts[j + 1]
-            o1 = (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
-            o2 = (bx - ax) * (dy - ay) - (by - ay) * (dx - ax)
-            adjacent = j == i + 1 or (i == 0 and j == m - 1)
-            if adjacent:
-                if o1 == 0 and o2 == 0:
-                    ex, ey = bx - ax, by - ay
-                    tc = (cx - ax) * ex + (cy - ay) * ey
-                    td = (dx - ax) * ex + (dy - ay) * ey
-                    if max(min(tc, td), 0) < min(max(tc, td), ex * ex + ey * ey):
-                        return False
-                continue
-            o3 = (dx - cx) * (ay - cy) - (dy - cy) * (ax - cx)
-            o4 = (dx - cx) * (by - cy) - (dy - cy) * (bx - cx)
-            if o1 * o2 < 0 and o3 * o4 < 0:
-                return False
-            if (
-                (o1 == 0 and min(ax, bx) <= cx <= max(ax, bx) and min(ay, by) <= cy <= max(ay, by))
-                or (o2 == 0 and min(ax, bx) <= dx <= max(ax, bx) and min(ay, by) <= dy <= max(ay, by))
-                or (o3 == 0 and min(cx, dx) <= ax <= max(cx, dx) and min(cy, dy) <= ay <= max(cy, dy))
-                or (o4 == 0 and min(cx, dx) <= bx <= max(cx, dx) and min(cy, dy) <= by <= max(cy, dy))
-            ):
-                return False
-    return True
-
-
-_SMALL = 24
-
-
-def polygon_is_valid(rings) -> bool:
-    """True when ``rings`` (shell first, then holes; ``[x, y]`` pairs) form a valid polygon."""
-    if rings is None or len(rings) == 0:
-        return False
-    clean = []
-    for ring in rings:
-        if ring is None:
-            return False
-        a = _clean_ring(ring)
-        if a is None:
-            return False
-        clean.append(a)
-    if len(clean) == 1 and len(clean[0]) <= _SMALL:
-        return _small_ring_ok(clean[0])
-
-    seg = []
-    for rid, a in enumerate(clean):
-        m = len(a) - 1
-        seg.append(
-            np.column_stack(
-                [a[:-1], a[1:], np.full(m, rid, dtype=float), np.arange(m, dtype=float), np.full(m, m, dtype=float)]
-            )
-        )
-    s = np.vstack(seg)
-    ax, ay, bx, by, rid, pos, size = (s[:, k] for k in range(7))
-    n = len(s)
-    touches: set[tuple[int, int, float, float]] = set()
-
-    for lo in range(0, n, _BLOCK):
-        hi = min(n, lo + _BLOCK)
-        # block of edges (rows) against all later edges (columns)
-        r = slice(lo, hi)
-        a_x, a_y, b_x, b_y = ax[r, None], ay[r, None], bx[r, None], by[r, None]
-        c_x, c_y, d_x, d_y = ax[None, :], ay[None, :], bx[None, :], by[None, :]
-        o1 = np.sign(_orient(a_x, a_y, b_x, b_y, c_x, c_y))
-        o2 = np.sign(_orient(a_x, a_y, b_x, b_y, d_x, d_y))
-        o3 = np.sign(_orient(c_x, c_y, d_x, d_y, a_x, a_y))
-        o4 = np.sign(_orient(c_x, c_y, d_x, d_y, b_x, b_y))
-        idx_r = np.arange(lo, hi)[:, None]
-        idx_c = np.arange(n)[None, :]
-        later = idx_c > idx_r
-        same_ring = rid[r, None] == rid[None, :]
-        pr, pc, m = pos[r, None], pos[None, :], size[r, None]
-        adjacent = same_ring & (
-            (np.abs(pr - pc) == 1) | ((pr == 0) & (pc == m - 1)) | ((pc == 0) & (pr == m - 1))
-        )
-        proper = (o1 * o2 < 0) & (o3 * o4 < 0)
-        c_on_ab = (o1 == 0) & _on_segment(c_x, c_y, a_x, a_y, b_x, b_y)
-        d_on_ab = (o2 == 0) & _on_segment(d_x, d_y, a_x, a_y, b_x, b_y)
-        a_on_cd = (o3 == 0) & _on_segment(a_x, a_y, c_x, c_y, d_x, d_y)
-        b_on_cd = (o4 == 0) & _on_segment(b_x, b_y, c_x, c_y, d_x, d_y)
-        touch = c_on_ab | d_on_ab | a_on_cd | b_on_cd
-        collinear = (o1 == 0) & (o2 == 0)
-        # overlap of positive length between two collinear segments
-        dx, dy = b_x - a_x, b_y - a_y
-        t_c = (c_x - a_x) * dx + (c_y - a_y) * dy
-        t_d = (d_x - a_x) * dx + (d_y - a_y) * dy
-        l2 = dx * dx + dy * dy
-        overlap = collinear & (np.maximum(np.minimum(t_c, t_d), 0) < np.minimum(np.maximum(t_c, t_d), l2))
-
-        bad = later & (
-            (same_ring & ~adjacent & (proper | touch))
-            | (adjacent & overlap)
-            | (~same_ring & (proper | overlap))
-        )
-        if np.any(bad):
-            return False
-        cross = later & ~same_ring & touch
-        if np.any(cross):
-            ii, jj = np.nonzero(cross)
-            for i, j in zip(ii, jj):
-                i_abs = lo + i
-                ra, rb = int(rid[i_abs]), int(rid[j])
-                pts = []
-                if c_on_ab[i, j]:
-                    pts.append((ax[j], ay[j]))
-                if d_on_ab[i, j]:
-                    pts.append((bx[j], by[j]))
-                if a_on_cd[i, j]:
-                    pts.append((ax[i_abs], ay[i_abs]))
-                if b_on_cd[i, j]:
-                    pts.append((bx[i_abs], by[i_abs]))
-                for x, y in pts:
-                    touches.add((min(ra, rb), max(ra, rb), float(x), float(y)))
-
-    # a cycle of rings and the points where they meet cuts the interior apart
+def _overlapping(owner: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A sweep over ranges ``low..high`` of each owner: their order, where each one's partners begin and how many follow."""
+    order = np.lexsort((low, owner))
+    # complex numbers compare by owner first, then by place
+    starts = owner[order] + 1j * low[order]
+    after = np.arange(1, len(order) + 1)
+    return order, after, np.searchsorted(starts, owner[order] + 1j * high[order], "right") - after
+
+
+def _edge_pairs(owner: np.ndarray, x: np.ndarray, y: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of edges of one polygon whose boxes meet, the earlier edge first; ``x`` and ``y`` hold both ends.
+
+    Each polygon is swept along the axis on which fewer edges lie beside each other.
+    """
+    sweeps = [_overlapping(owner, v.min(0), v.max(0)) for v in (x, y)]
+    work = [np.bincount(owner[order], partners, owner.max() + 1) for order, _, partners in sweeps]
+    for (order, after, partners), mine in zip(sweeps, (work[0] <= work[1], work[0] > work[1]), strict=True):
+        partners = np.where(mine[owner[order]], partners, 0)
+        ends = np.cumsum(partners)
+        at = 0
+        while at < len(order):
+            end = max(at + 1, int(np.searchsorted(ends, ends[at] - partners[at] + _PAIRS)))
+            n = partners[at:end]
+            one = np.repeat(np.arange(at, end), n)
+            other = np.repeat(after[at:end] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            one, other = order[one], order[other]
+            meet = np.ones(len(one), bool)
+            for v in (x, y):
+                meet &= (v[:, one].min(0) <= v[:, other].max(0)) & (v[:, other].min(0) <= v[:, one].max(0))
+            yield np.minimum(one, other)[meet], np.maximum(one, other)[meet]
+            at = end
+
+
+def _connected(touches: set[tuple[int, int, float, float]]) -> bool:
+    """Whether the interior stays whole: a cycle of rings and the points where they meet cuts it apart."""
     met = sorted({(ring, point) for ra, rb, *point in touches for ring in (ra, rb) for point in [tuple(point)]})
     parent = {node: node for pair in met for node in pair}
 
@@ -223,43 +116,103 @@ def polygon_is_valid(rings) -> bool:
         if fa == fb:
             return False
         parent[fa] = fb
+    return True
+
 
-    shell = clean[0]
-    holes = clean[1:]
-    for h in holes:
-        probe = _probe_point(h, shell)
-        if probe is None or not _point_in_ring(probe[0], probe[1], shell):
+def _holes_in_place(rings: list[np.ndarray]) -> bool:
+    """Every hole lies inside the shell and in no other hole, for rings that do not cross."""
+    shell, holes = rings[0], rings[1:]
+    low, high = (np.stack([f(h, 0) for h in holes]) for f in (np.min, np.max))
+    for i, hole in enumerate(holes):
+        probe = _probe_point(hole, shell)
+        if probe is None or not _point_in_ring(*probe, shell):
             return False
-    for i, h in enumerate(holes):
-        for j, g in enumerate(holes):
-            if i == j:
-                continue
-            probe = _probe_point(h, g)
-            if probe is None or _point_in_ring(probe[0], probe[1], g):
+        around = np.all((low <= low[i]) & (high >= high[i]), 1)
+        around[i] = False
+        for j in np.flatnonzero(around):
+            probe = _probe_point(hole, holes[j])
+            if probe is None or _point_in_ring(*probe, holes[j]):
                 return False
     return True
 
 
-def _rings_from_flat(xs: np.ndarray, ys: np.ndarray, sizes) -> list[np.ndarray]:
-    rings, k = [], 0
-    for n in sizes:
-        n = int(n)
-        rings.append(np.column_stack([xs[k : k + n], ys[k : k + n]]))
-        k += n
-    return rings
+def valid_polygons(x: np.ndarray, y: np.ndarray, ring_sizes: np.ndarray, n_rings: np.ndarray) -> np.ndarray:
+    """Which polygons are valid, shells before holes.
+
+    ``x`` and ``y`` are the vertices of all rings one after the other, ``ring_sizes`` their numbers by ring and ``n_rings``
+    the rings of each polygon.
+    """
+    ok = n_rings > 0
+    polygon = np.repeat(np.arange(len(n_rings)), n_rings)  # of each ring
+    ring = np.repeat(np.arange(len(ring_sizes)), ring_sizes)  # of each vertex
+    first = np.cumsum(ring_sizes) - ring_sizes
+    new = np.ones(len(x), bool)
+    new[1:] = (ring[1:] != ring[:-1]) | (x[1:] != x[:-1]) | (y[1:] != y[:-1])
+    fit = np.bincount(ring, new & np.isfinite(x) & np.isfinite(y), len(ring_sizes)) == np.bincount(ring, new, len(ring_sizes))
+    fit &= np.bincount(ring, new, len(ring_sizes)) >= 4
+    at = np.flatnonzero(fit)
+    last = first[at] + ring_sizes[at] - 1
+    fit[at] = (x[first[at]] == x[last]) & (y[first[at]] == y[last])
+    ok[polygon[~fit]] = False
+
+    new &= ok[polygon[ring]] if len(ring) else new
+    x, y, ring = x[new], y[new], ring[new]
+    begin = np.flatnonzero(ring[1:] == ring[:-1]) if len(ring) else np.zeros(0, int)
+    if not len(begin):
+        return ok
+    xs, ys, ring_of = np.stack([x[begin], x[begin + 1]]), np.stack([y[begin], y[begin + 1]]), ring[begin]
+    size = np.bincount(ring_of, minlength=len(ring_sizes))
+    pos = np.arange(len(begin)) - np.searchsorted(ring_of, ring_of)
+    touches: dict[int, set] = {}
+    for i, j in _edge_pairs(polygon[ring_of], xs, ys):
+        (ax, bx), (ay, by), (cx, dx), (cy, dy) = xs[:, i], ys[:, i], xs[:, j], ys[:, j]
+        o1, o2 = (np.sign(_orient(ax, ay, bx, by, px, py)) for px, py in ((cx, cy), (dx, dy)))
+        o3, o4 = (np.sign(_orient(cx, cy, dx, dy, px, py)) for px, py in ((ax, ay), (bx, by)))
+        same = ring_of[i] == ring_of[j]
+        apart = pos[j] - pos[i]
+        adjacent = same & ((apart == 1) | (apart == size[ring_of[i]] - 1))
+        proper = (o1 * o2 < 0) & (o3 * o4 < 0)
+        ends = [
+            ((o1 == 0) & _on_segment(cx, cy, ax, ay, bx, by), cx, cy),
+            ((o2 == 0) & _on_segment(dx, dy, ax, ay, bx, by), dx, dy),
+            ((o3 == 0) & _on_segment(ax, ay, cx, cy, dx, dy), ax, ay),
+            ((o4 == 0) & _on_segment(bx, by, cx, cy, dx, dy), bx, by),
+        ]
+        touch = np.any([e[0] for e in ends], axis=0)
+        # overlap of positive length between two collinear edges
+        ex, ey = bx - ax, by - ay
+        t_c, t_d = (cx - ax) * ex + (cy - ay) * ey, (dx - ax) * ex + (dy - ay) * ey
+        overlap = (o1 == 0) & (o2 == 0) & (np.maximum(np.minimum(t_c, t_d), 0) < np.minimum(np.maximum(t_c, t_d), ex * ex + ey * ey))
+        bad = np.where(same & ~adjacent, proper | touch, overlap | (proper & ~same))
+        ok[polygon[ring_of[i[bad]]]] = False
+        for on, px, py in ends:
+            for k in np.flatnonzero(on & ~same & ~bad):
+                touches.setdefault(int(polygon[ring_of[i[k]]]), set()).add((int(ring_of[i[k]]), int(ring_of[j[k]]), float(px[k]), float(py[k])))
+
+    for k, met in touches.items():
+        ok[k] = ok[k] and _connected(met)
+    bounds = np.searchsorted(ring, np.arange(len(ring_sizes) + 1))
+    first_ring = np.cumsum(n_rings) - n_rings
+    for k in np.flatnonzero(ok & (n_rings > 1)):
+        own = range(first_ring[k], first_ring[k] + n_rings[k])
+        ok[k] = _holes_in_place([np.column_stack([x[bounds[r] : bounds[r + 1]], y[bounds[r] : bounds[r + 1]]]) for r in own])
+    return ok
+
+
+def polygon_is_valid(rings: list[list[list[float]]]) -> bool:
+    """True when ``rings`` (shell first, then holes; ``[x, y]`` pairs) form a valid polygon."""
+    x, y = np.array([p for r in rings for p in r], float).reshape(-1, 2).T
+    return bool(valid_polygons(x, y, np.array([len(r) for r in rings], int), np.array([len(rings)]))[0])
 
 
 @pandas_udf(T.BooleanType())
 def _topology_ok(xs: pd.Series, ys: pd.Series, sizes: pd.Series) -> pd.Series:
-    out = []
-    for x, y, n in zip(xs, ys, sizes):
-        if x is None or y is None or n is None:
-            out.append(None)
-            continue
-        x = np.asarray(x, dtype=float)
-        y = np.asarray(y, dtype=float)
-        out.append(polygon_is_valid(_rings_from_flat(x, y, n)))
-    return pd.Series(out, dtype="object")
+    there = np.array([x is not None and n is not None for x, n in zip(xs, sizes)], bool)
+    join = lambda column, kind: np.concatenate([np.zeros(0, kind), *(np.asarray(v, kind) for v in column[there])])
+    n_rings = np.array([len(n) for n in sizes[there]], int)
+    out = there.copy()
+    out[there] = valid_polygons(join(xs, float), join(ys, float), join(sizes, int), n_rings)
+    return pd.Series(out)
 
 
 def _flat_coordinate(rings: Column, k: int) -> Column:
@@ -268,7 +221,7 @@ def _flat_coordinate(rings: Column, k: int) -> Column:
 
 
 def topology_ok(rings: Column) -> Column:
-    """Edge-pair topology test of polygons on Arrow batches of flat coordinate arrays."""
+    """Topology test of polygons on Arrow batches of flat coordinate arrays."""
     return _topology_ok(_flat_coordinate(rings, 1), _flat_coordinate(rings, 2), F.transform(rings, F.size))
 
 

@@ -1,4 +1,9 @@
-from terrasum.functions.validity import polygon_is_valid
+import time
+
+import numpy as np
+import pytest
+
+from terrasum.functions.validity import polygon_is_valid, valid_polygons
 
 
 def sq(x0, y0, x1, y1):
@@ -46,3 +51,26 @@ def test_holes_meeting_at_one_point_leave_the_interior_connected():
     assert polygon_is_valid([shell, *holes])
     # two holes meeting at two points enclose a part of it
     assert not polygon_is_valid([shell, [[0, -1], [-2, 0], [0, 1], [-1, 0], [0, -1]], [[0, -1], [2, 0], [0, 1], [1, 0], [0, -1]]])
+
+
+def test_polygons_checked_together_do_not_meet():
+    shapes = [[sq(0, 0, 1, 1)], [[[0, 0], [1, 1], [1, 0], [0, 1], [0, 0]]], [sq(0, 0, 1, 1)], [], [sq(0, 0, 4, 4), sq(1, 1, 2, 2)], [[[0, 0], [1, 0], [0, 0]]], [sq(0.5, 0, 1, 1)]]
+    x, y = np.array([p for s in shapes for r in s for p in r], float).T
+    found = valid_polygons(x, y, np.array([len(r) for s in shapes for r in s]), np.array([len(s) for s in shapes]))
+    assert found.tolist() == [polygon_is_valid(s) if s else False for s in shapes] == [True, False, True, False, True, False, True]
+
+
+@pytest.mark.parametrize("along", [0, 1])
+def test_long_rings_take_seconds(along):
+    turns = np.linspace(0, 2 * np.pi, 100_000, endpoint=False)
+    circle = np.column_stack([np.cos(turns), np.sin(turns)])
+    # a comb whose long teeth all lie beside each other
+    at = np.arange(100_000)
+    comb = np.concatenate([np.column_stack([at // 2, (at + 1) // 2 % 2]), [[50_001, 0], [50_001, -1], [-1, -1], [-1, 0]]]).astype(float)
+    for ring, axis in ((circle, 0), (comb[:, :: -1 if along else 1], along)):
+        ring = np.concatenate([ring, ring[:1]])
+        crossed = ring.copy()
+        crossed[700, axis] -= 10.5
+        sizes, start = (np.array([len(ring)]), np.array([1])), time.monotonic()
+        assert valid_polygons(*ring.T, *sizes).all() and time.monotonic() - start < 20
+        assert not valid_polygons(*crossed.T, *sizes).any()
