@@ -286,6 +286,55 @@ def with_polygon_cover(df, rings_col: str, grid: Grid, out_col: str, within: str
     )
 
 
+# Sides of the squares that large covers are split into, level by level, in cells.
+SQUARES = (4096, 256, 16, 1)
+
+
+def covered_cells(df, rings_col: str, grid: Grid, *keys: str):
+    """One row ``*keys, i, j`` for every cell a polygon shares positive area with, for polygons of any extent.
+
+    The same cells as in ``with_polygon_cover``, but found by splitting squares as rows: a square is kept if an edge crosses
+    it or if it lies inside, and takes along only the edges that can decide about its parts.  Squares without edges are
+    inside as a whole and are not tested again.  They are dealt out on the way, so one polygon can keep many tasks busy.
+    """
+    unit = float(SQUARES[0])
+    points = f"transform({rings_col}, r -> transform(r, p -> named_struct('u', {grid.u('p[0]')} / {_d(unit)}, 'v', {grid.v('p[1]')} / {_d(unit)})))"
+    edges = (
+        "flatten(transform(uv, r -> IF(size(r) < 2, array(), transform(sequence(0, size(r) - 2), k -> named_struct("
+        "'x1', r[k].u, 'y1', r[k].v, 'x2', r[k + 1].u, 'y2', r[k + 1].v)))))"
+    )
+    ends = {"i": ("x1", "x2"), "j": ("y1", "y2")}
+    low = {f"{k}0": f"CAST(floor(array_min(transform(edges, e -> least(e.{a}, e.{b}))) * {_d(unit)}) AS BIGINT)" for k, (a, b) in ends.items()}
+    high = {f"{k}1": f"CAST(ceil(array_max(transform(edges, e -> greatest(e.{a}, e.{b}))) * {_d(unit)}) AS BIGINT) - 1" for k, (a, b) in ends.items()}
+    rows = df.select(*keys, F.expr(points).alias("uv")).select(*keys, F.expr(edges).alias("edges")).where("size(edges) > 0")
+    rows = rows.select("*", *[F.expr(e).alias(k) for k, e in (low | high).items()])
+    rows = rows.withColumns({"i1": F.greatest("i0", "i1"), "j1": F.greatest("j0", "j1"), "whole": F.lit(False)})
+    before = None
+    for size in SQUARES:
+        bounds = []
+        for k in ("i", "j"):
+            first, last = f"CAST(floor({k}0 / {size}D) AS BIGINT)", f"CAST(floor({k}1 / {size}D) AS BIGINT)"
+            if before:
+                n = before // size
+                first, last = f"greatest({first}, b.{k} * {n})", f"least({last}, b.{k} * {n} + {n - 1})"
+            bounds.append(f"sequence({first}, {last})")
+        parts = f"flatten(transform({bounds[0]}, i -> transform({bounds[1]}, j -> named_struct('i', i, 'j', j))))"
+        n = before // size if before else 1
+        finer = ", ".join(f"'{c}', e.{c} * {_d(n)}" for c in ("x1", "y1", "x2", "y2"))
+        rows = rows.withColumns({"edges": F.expr(f"transform(edges, e -> named_struct({finer}))"), "part": F.expr(parts)})
+        rows = rows.select(*keys, "edges", "i0", "i1", "j0", "j1", "whole", F.explode("part").alias("b"))
+        # the even-odd rule looks from a square towards greater x
+        near = "greatest(e.y1, e.y2) >= b.j AND least(e.y1, e.y2) <= b.j + 1 AND greatest(e.x1, e.x2) >= b.i"
+        rows = rows.withColumn("edges", F.expr(f"IF(whole, array(), filter(edges, e -> {near}))"))
+        rows = rows.withColumn("crossed", F.expr(f"NOT whole AND {_crossed_by('edges', 'b')}"))
+        rows = rows.withColumn("whole", F.expr(f"whole OR (NOT crossed AND {_centre_inside('edges', 'b')})")).where("crossed OR whole")
+        if size == 256:
+            # a stated number of partitions is kept, however few bytes they hold
+            rows = rows.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "b")
+        before = size
+    return rows.select(*keys, "b.i", "b.j")
+
+
 def envelope_cells(bbox_col: str, grid: Grid) -> tuple[Column, Column, Column, Column]:
     """Index range ``(i0, i1, j0, j1)`` of the cells sharing positive area with a box."""
     u0 = F.expr(grid.u(f"{bbox_col}.xmin"))

@@ -2,9 +2,10 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from clipping import cover as exact_cover
-from terrasum.functions.geometry import Grid, with_polygon_cover
+from terrasum.functions.geometry import Grid, covered_cells, with_polygon_cover
 from terrasum.functions.validity import polygon_is_valid
 
 # 4 x 4 raster over (0, 0, 4, 4), north row first, cell (1, 1) is NoData
@@ -90,3 +91,30 @@ def test_large_polygons_cover_block_by_block(spark):
         ys = [p[1] * 16.0 for p in rings[0]]
         assert (max(xs) - min(xs)) * (max(ys) - min(ys)) > 1024  # large enough to be split into blocks
         assert got[k] == expected, k
+
+
+def test_cells_found_as_rows_are_the_same(spark):
+    rng = random.Random(8)
+    polys = []
+    while len(polys) < 40:
+        cx, cy, r = rng.uniform(0, 6), rng.uniform(0, 6), rng.choice([0.01, 0.3, 2.5])
+        rings = [_star(rng, cx, cy, r, rng.randint(3, 9)), box(cx - r / 99, cy - r / 99, cx + r / 99, cy + r / 99)]
+        if polygon_is_valid(rings):
+            polys.append(rings)
+    polys += [[box(-1, -1, 5, 5), box(0, 0, 4, 4)], [box(1, 1, 2, 2)]]
+    rows = [(k, [[[float(x), float(y)] for x, y in r] for r in p]) for k, p in enumerate(polys)]
+    df = spark.createDataFrame(rows, "k int, rings array<array<array<double>>>")
+    fine = Grid(ox=0.0, oy=4.0, kx=30.0, ky=30.0)
+    expected = with_polygon_cover(df, "rings", fine, "cells").selectExpr("k", "inline(cells)")
+    found = covered_cells(df, "rings", fine, "k")
+    assert found.count() == expected.count() > 10_000 and found.exceptAll(expected).isEmpty()
+
+
+def test_one_large_polygon_keeps_many_tasks_busy(spark):
+    shape = [[[0.0, 0.0], [16.0, 2.0], [14.0, 16.0], [0.0, 0.0]]]
+    df = spark.createDataFrame([(1, shape)], "k int, rings array<array<array<double>>>")
+    grid = Grid(ox=-180.0, oy=90.0, kx=91.0, ky=91.0)  # as fine as map tiles of zoom 15
+    found = covered_cells(df, "rings", grid, "k").withColumn("task", F.spark_partition_id())
+    row = found.agg(F.count("*").alias("n"), F.countDistinct("i", "j").alias("cells"), F.countDistinct("task").alias("tasks")).first()
+    area = (16 * 16 - 14 * 2) / 2 * 91**2
+    assert row.n == row.cells and area < row.n < area * 1.01 and row.tasks >= 4
