@@ -235,7 +235,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     members = materialize(members.join(crowded, "bucket"), "buckets")
     degree = members.groupBy("node").agg(F.sum("size").alias("degree"))
     hubs = members.join(degree, "node").groupBy("bucket").agg(F.max_by("node", F.struct("degree", "node")).alias("hub"))
-    pairs = members.join(hubs, "bucket").where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    # a member comes first and its hub second: the most likely hub of each member then settles most links at once
+    pairs = members.join(hubs, "bucket").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
 
     def likely(pairs: DataFrame) -> DataFrame:
         side = lambda k: nodes.select(F.col("node").alias(k), F.col("registers").alias(f"registers_{k}"), F.col("n").alias(f"n_{k}"))
@@ -243,7 +244,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         return both.mapInArrow(_estimate, f"a {id_type}, b {id_type}, estimate double").where(F.col("estimate") >= threshold - MARGIN)
 
     def sets_of(pairs: DataFrame) -> DataFrame:
-        needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        # written first: its size is then known before the join, and whole texts are shuffled only if it is large
+        needed = materialize(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "compared")
         return materialize(texts.join(needed, "id").dropDuplicates(["id"]).mapInArrow(_full_sets(shingle_words), f"id {id_type}, shingles binary"), "shingles")
 
     def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -255,7 +257,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     sets = sets_of(starred)
     best = starred.groupBy("a").agg(F.max_by("b", "estimate").alias("b"))
     links = confirmed(best, sets)
-    links = links.union(confirmed(_linked(links, starred.select("a", "b").join(best, ["a", "b"], "left_anti")), sets))
+    rest = _linked(links, starred.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    links = links.union(confirmed(rest.join(best, ["a", "b"], "left_anti").join(best.toDF("b", "a"), ["a", "b"], "left_anti"), sets))
 
     # a bucket still holding several groups: whoever is outside its largest one meets all others, in blocks
     groups = connected_components(links)
