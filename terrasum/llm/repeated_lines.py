@@ -25,12 +25,13 @@ def _with_print(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.withColumn("_print", F.xxhash64(text_col))
 
 
-def repeated_line_bitmaps(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10, min_length: int = 1, keep_first: bool = False) -> DataFrame:
+def repeated_line_bitmaps(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10, min_length: int = 1, keep_first: bool = False, distinct_texts: bool = False) -> DataFrame:
     """Lines to drop, as (``id``, ``_print``, ``dropped`` map of position / 64 to bits), for rows that lose any.
 
     A line's key is the line without surrounding white space, A-Z in lower case. Keys of at least
     ``min_length`` characters found in ``min_docs`` documents or more lose all their lines, or with
-    ``keep_first`` all but the first line of the smallest id. Identical rows count as one document.
+    ``keep_first`` all but the first line of the smallest id. Identical rows count as one document, and with
+    ``distinct_texts`` so do all documents of one text, whose lines repeat only because the whole text does.
     """
     key = lambda line: fold_case(F.trim(line, F.lit(SPACE)))
     hashed = lambda line: F.when(F.length(F.trim(line, F.lit(SPACE))) >= min_length, F.struct(F.xxhash64(key(line)).alias("hash"), F.hash(key(line)).alias("check")))
@@ -40,7 +41,8 @@ def repeated_line_bitmaps(docs: DataFrame, *, id_col: str = "doc_id", text_col:
 
     ranged = lines.repartitionByRange("hash", "check", "id", "_print").sortWithinPartitions("hash", "check", "id", "_print", "position")
     firsts = ranged.groupBy("hash", "check", "id", "_print").agg(F.min("position").alias("position"))
-    repeated = firsts.groupBy("hash", "check").agg(F.count("*").alias("docs"), F.min(F.struct("id", "_print", "position")).alias("first"))
+    docs_of = F.count_distinct("_print") if distinct_texts else F.count("*")
+    repeated = firsts.groupBy("hash", "check").agg(docs_of.alias("docs"), F.min(F.struct("id", "_print", "position")).alias("first"))
     repeated = materialize(repeated.where(F.col("docs") >= min_docs).drop("docs"), "repeated-lines")
 
     dropped = lines.join(repeated, ["hash", "check"])
@@ -55,7 +57,7 @@ def drop_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     """``docs`` with repeated lines removed from the text, plus ``n_lines`` (before) and ``n_dropped``.
 
     Takes the options of :func:`repeated_line_bitmaps`. Every row stays; a null or empty text is one
-    empty line and comes back empty.
+    empty line and comes back empty. Columns of ``docs`` named like the two counts give way to them.
     """
     bitmaps = repeated_line_bitmaps(docs, id_col=id_col, text_col=text_col, **options)
     joined = _with_print(docs, text_col).alias("d").join(bitmaps.alias("b"), F.col(f"d.{id_col}").eqNullSafe(F.col("b.id")) & (F.col("d._print") == F.col("b._print")), "left")
@@ -65,7 +67,7 @@ def drop_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     stays = lambda _, i: F.coalesce(F.getbit(F.get("_bits", (i / 64).cast("int")), i % 64), F.lit(0)) == 0
     kept = F.when(F.col("_bits").isNull(), F.coalesce(F.col(f"d.{text_col}"), F.lit(""))).otherwise(F.array_join(F.filter(lines, stays), "\n"))
     n_dropped = F.coalesce(F.aggregate("_bits", F.lit(0), lambda n, x: n + F.bit_count(x)), F.lit(0))
-    columns = [kept.alias(c) if c == text_col else F.col(f"d.{c}") for c in docs.columns]
+    columns = [kept.alias(c) if c == text_col else F.col(f"d.{c}") for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return joined.select(*columns, F.size(lines).cast("bigint").alias("n_lines"), n_dropped.cast("bigint").alias("n_dropped"))
 
 

@@ -9,7 +9,7 @@ import corpus_pipeline
 
 def test_a_text_with_many_copies_comes_out_once(spark, tmp_path):
     copied = "The river rises behind the old mill.\nIts garden wall was built from grey stone.\nNobody has counted the steps."
-    texts = {i: copied for i in range(3, 15)} | {1: "A signal crossed the winter sky and was gone.", 2: "Bread is baked before the sun is up."}
+    texts = {i: copied for i in range(3, 15)} | {1: "A signal crossed the winter sky and was gone.", 2: "Its garden wall was built from grey stone.\nBread is baked before the sun is up."}
     columns = "doc_id bigint, text string, lang string, source string, n_chars bigint"
     tables = {
         "documents": spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in texts.items()], columns),

@@ -56,6 +56,13 @@ def test_first_occurrence_can_stay(spark):
     assert found == {0: "same\nown0", 1: "own1", 2: "own2"}
 
 
+def test_copies_of_one_text_can_count_once(spark):
+    docs = spark.createDataFrame([(i, "line\nother", i) for i in range(5)] + [(9, "line\nown", 9)], "doc_id int, text string, n_lines int")
+    for least, dropped in ((2, 1), (3, 0)):
+        found = repeated_lines.drop_repeated_lines(docs, min_docs=least, distinct_texts=True).collect()
+        assert {(r.n_lines, r.n_dropped) for r in found} == {(2, dropped)} and len(found) == 6
+
+
 @pytest.mark.parametrize("length", [100, 400])
 def test_repeated_passages_equal_a_count_of_all_strings(documents, texts, length):
     raw = {i: (t or "").encode() for i, t in texts.items()}
