@@ -32,11 +32,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines found in ten documents or more but for their first occurrence, and correct the length column.
+    """Drop lines found in ten different texts or more but for their first occurrence, and correct the length column.
 
-    The first one stays so that a text with many copies keeps one whole copy.
+    Copies of one text count once: they keep their lines, and the next stage keeps one of them.
     """
-    return drop_repeated_lines(docs, keep_first=True).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    return drop_repeated_lines(docs, keep_first=True, distinct_texts=True).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
