@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from terrasum.functions.geometry import envelope, shared_area
 from terrasum.operators import reports
 from terrasum.operators.buildings import distinct_buildings
+from terrasum.operators.rasters import elevations_from_rasters, load_rasters
 from terrasum.operators.seams import seam_report, tiles_around
 from terrasum.operators.tiles import (
     ancestor_tiles,
@@ -297,6 +298,30 @@ def terrain_seam_report(spark: SparkSession, folder: str) -> DataFrame:
     return seam_report(r.footprints, tile_edges(of_tiles(files, tiles_around(r.grid.needed_tiles()))))
 
 
+def raster_set_elevations(spark: SparkSession, folder: str, rasters: DataFrame) -> DataFrame:
+    """Lowest and highest elevation under the footprints in ``folder`` from any set of ``rasters`` (see ``load_rasters``)."""
+    return elevations_from_rasters(Release(spark, folder).footprints, load_rasters(rasters))
+
+
+def tile_size_report(spark: SparkSession, folder: str, budget: int = 500_000) -> DataFrame:
+    """Sizes of the gzipped tiles and of the zip bundles that the tile jobs write, and tiles over ``budget`` bytes.
+
+    ``kind`` (``tile`` or ``bundle``)``, zoom, col, row, n_tiles, n_features, n_bytes, raw_bytes, n_over``.
+    """
+    tiles = materialize(Release(spark, folder).vector_tiles(), "vector-tiles")
+    written = write_tree(tiles, scratch_path(spark, "sized-tiles"), compress=True)
+    keys = bundle_keys(tiles.select("zoom", "col", "row"))
+    bundles = write_bundles(tiles, keys, scratch_path(spark, "sized-bundles"))
+    over = (F.col("n_bytes") > budget).cast("bigint").alias("n_over")
+    sizes = written.select("zoom", "col", "row", F.lit(1).cast("bigint").alias("n_tiles"), "n_features", "n_bytes", "raw_bytes", over)
+    bundle = ["bundle_zoom", "bundle_col", "bundle_row"]
+    inside = sizes.join(keys, ["zoom", "col", "row"]).groupBy(bundle).agg(*[F.sum(c).alias(c) for c in ("n_tiles", "n_features", "raw_bytes", "n_over")])
+    stored = inside.join(bundles.select(*bundle, "n_bytes"), bundle).select(
+        F.lit("bundle").alias("kind"), *[F.col(c).alias(c.removeprefix("bundle_")) for c in bundle], "n_tiles", "n_features", "n_bytes", "raw_bytes", "n_over"
+    )
+    return sizes.select(F.lit("tile").alias("kind"), "*").union(stored)
+
+
 def merge_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Per footprint, the merged histogram map and the sorted distinct errors."""
     r = Release(spark, folder)
@@ -427,7 +452,7 @@ def write_tile_bundles(spark: SparkSession, folder: str, prefix: str | None = No
     r = Release(spark, folder)
     tiles = materialize(r.vector_tiles(), "vector-tiles")
     out = prefix or scratch_path(spark, "bundles")
-    return write_bundles(tiles, bundle_keys(tiles.select("zoom", "col", "row")), out)
+    return write_bundles(tiles, bundle_keys(tiles.select("zoom", "col", "row")), out).drop("n_bytes")
 
 
 def elevation_tiles(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

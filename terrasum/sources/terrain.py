@@ -93,7 +93,7 @@ def _decoded(chunk: int | None):
                     row |= {"n": int(grid.shape[0]), "n_nodata": int(np.count_nonzero(grid == NODATA))}
                 yield pa.RecordBatch.from_pylist([row], schema)
                 if grid is not None and chunk is not None:
-                    chunks = _chunks_of(grid, chunk)
+                    chunks = chunks_of(grid, chunk)
                     size = len(chunks["cx"])
                     chunks |= {"path": pa.array([path] * size, pa.string()), "n": pa.array(np.full(size, grid.shape[0], np.int32))}
                     yield pa.RecordBatch.from_arrays([chunks.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema)
@@ -113,7 +113,7 @@ def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _chunks_of(grid: np.ndarray, chunk: int) -> dict[str, pa.Array]:
+def chunks_of(grid: np.ndarray, chunk: int) -> dict[str, pa.Array]:
     n = grid.shape[0]
     m = -(-n // chunk)
     padded = np.full((m * chunk, m * chunk), NODATA, dtype=np.int16)
