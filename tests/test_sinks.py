@@ -50,6 +50,7 @@ def test_bundles_in_morton_order(spark, tmp_path):
     keys = bundle_tiles(tiles.select("zoom", "col", "row"))
     m = write_tile_bundles(tiles, keys, str(tmp_path / "bundles")).collect()
     assert [(r.bundle_zoom, r.bundle_col, r.bundle_row, r.n_entries) for r in m] == [(8, 71, 96, 6)]
+    assert os.path.getsize(m[0].path) == m[0].n_bytes
     with open(m[0].path, "rb") as f:
         names = zipfile.ZipFile(io.BytesIO(f.read())).namelist()
     order = sorted(keys.collect(), key=lambda r: r.pos)
