@@ -156,11 +156,6 @@ def stream_elevation_tiles(
         .start()
     )
     query.awaitTermination()
-    buildings = current_table(spark, f"{state}/buildings")
-    counts = (
-        buildings.select(F.explode("ztiles").alias("t"))
-        .groupBy(F.col("t.col").alias("col"), F.col("t.row").alias("row"))
-        .agg(F.count("*").alias("n_features"))
-    )
-    manifest = spark.read.parquet(f"{state}/tiles").select("zoom", "col", "row", "path").distinct()
-    return manifest.join(counts, ["col", "row"]).select("zoom", "col", "row", "path", "n_features")
+    written = spark.read.parquet(f"{state}/tiles")
+    latest = F.max_by("n_features", F.struct("batch", "run")).alias("n_features")
+    return written.groupBy("zoom", "col", "row", "path").agg(latest)
