@@ -142,6 +142,65 @@ def shared_area(rings: Column, west: Column, south: Column, width: Column, heigh
     return F.greatest(2 * F.get(areas, F.lit(0)) - total(areas), F.lit(0.0))
 
 
+def area_edges(rings: Column) -> Column:
+    """Edges ``struct<x0, y0, x1, y1, s>`` of a valid polygon, from west to east, for ``common_area``.
+
+    ``s`` is 1 where the polygon lies below the edge and -1 where it lies above.  Upright edges bound no area.
+    """
+
+    def directed(ring: Column, hole: Column) -> Column:
+        first = F.get(ring, F.lit(0))
+        steps = F.transform(
+            F.slice(ring, 2, F.greatest(F.size(ring) - 1, F.lit(0))),
+            lambda q, k: F.struct(F.get(ring, k)[0].alias("ax"), F.get(ring, k)[1].alias("ay"), q[0].alias("bx"), q[1].alias("by")),
+        )
+        turn = total(F.transform(steps, lambda e: (e["bx"] - e["ax"]) * ((e["ay"] - first[1]) + (e["by"] - first[1]))))
+        return F.struct(steps.alias("steps"), (F.signum(turn) * F.when(hole, -1.0).otherwise(1.0)).alias("inside"))
+
+    def upper(e: Column, inside: Column) -> Column:
+        east = e["ax"] < e["bx"]
+        return F.struct(
+            F.least(e["ax"], e["bx"]).alias("x0"), F.when(east, e["ay"]).otherwise(e["by"]).alias("y0"),
+            F.greatest(e["ax"], e["bx"]).alias("x1"), F.when(east, e["by"]).otherwise(e["ay"]).alias("y1"),
+            F.when(east, inside).otherwise(-inside).alias("s"),
+        )
+
+    sloped = lambda r: F.filter(r["steps"], lambda e: e["ax"] != e["bx"])
+    directions = F.transform(rings, lambda r, k: directed(r, k > 0))
+    return F.flatten(F.transform(directions, lambda r: F.transform(sloped(r), lambda e: upper(e, r["inside"]))))
+
+
+def edges_area(edges: Column) -> Column:
+    """Area of the polygon with these ``area_edges``."""
+    base = F.get(edges, F.lit(0))["y0"]
+    return total(F.transform(edges, lambda e: e["s"] * (e["x1"] - e["x0"]) * ((e["y0"] - base) + (e["y1"] - base)) / 2))
+
+
+def common_area(a: Column, b: Column) -> Column:
+    """Area that two valid polygons share, each given by its ``area_edges``.
+
+    A polygon is the sum of the strips below its edges, taken with their signs; so what two polygons share is the sum over
+    all pairs of strips.  Two strips share what lies below the lower of both edges.  Nothing is cut into new vertices.
+    """
+    base = F.get(a, F.lit(0))["y0"]
+
+    def below_both(e: Column, f: Column) -> Column:
+        west, east = F.greatest(e["x0"], f["x0"]), F.least(e["x1"], f["x1"])
+        at = lambda g, x: (g["y0"] - base) + (x - g["x0"]) * ((g["y1"] - g["y0"]) / (g["x1"] - g["x0"]))
+        ends = F.struct((east - west).alias("run"), at(e, west).alias("e0"), at(e, east).alias("e1"), at(f, west).alias("f0"), at(f, east).alias("f1"))
+
+        def lower(v: Column) -> Column:
+            d0, d1 = v["e0"] - v["f0"], v["e1"] - v["f1"]
+            apart = F.when(d0 * d1 >= 0, F.abs(d0 + d1) / 2).otherwise((d0 * d0 + d1 * d1) / (2 * (F.abs(d0) + F.abs(d1))))
+            return v["run"] * ((v["e0"] + v["e1"] + v["f0"] + v["f1"]) / 4 - apart / 2)
+
+        return e["s"] * f["s"] * total(F.transform(F.array(ends), lower))
+
+    meets = lambda e: lambda f: (f["x0"] < e["x1"]) & (f["x1"] > e["x0"])
+    per_edge = F.transform(a, lambda e: total(F.transform(F.filter(b, meets(e)), lambda f: below_both(e, f))))
+    return F.greatest(total(per_edge), F.lit(0.0))
+
+
 def mercator_x(lon: Column) -> Column:
     return F.lit(EARTH_RADIUS) * F.radians(lon)
 
@@ -290,14 +349,14 @@ def with_polygon_cover(df, rings_col: str, grid: Grid, out_col: str, within: str
 SQUARES = (4096, 256, 16, 1)
 
 
-def covered_cells(df, rings_col: str, grid: Grid, *keys: str):
-    """One row ``*keys, i, j`` for every cell a polygon shares positive area with, for polygons of any extent.
+def _split_squares(df, rings_col: str, grid: Grid, keys, sizes, within: str | None = None, keep_whole: bool = False):
+    """Squares that polygons share area with, split as rows through ``sizes``: ``*keys, side, b, whole, edges``.
 
-    The same cells as in ``with_polygon_cover``, but found by splitting squares as rows: a square is kept if an edge crosses
-    it or if it lies inside, and takes along only the edges that can decide about its parts.  Squares without edges are
-    inside as a whole and are not tested again.  They are dealt out on the way, so one polygon can keep many tasks busy.
+    A square is kept if an edge crosses it or if it lies inside, and takes along only the edges that can decide about its
+    parts.  Squares without edges are inside as a whole and are not tested again; with ``keep_whole`` they are not split either.
+    Squares are dealt out on the way, so one polygon can keep many tasks busy.
     """
-    unit = float(SQUARES[0])
+    unit = float(sizes[0])
     points = f"transform({rings_col}, r -> transform(r, p -> named_struct('u', {grid.u('p[0]')} / {_d(unit)}, 'v', {grid.v('p[1]')} / {_d(unit)})))"
     edges = (
         "flatten(transform(uv, r -> IF(size(r) < 2, array(), transform(sequence(0, size(r) - 2), k -> named_struct("
@@ -306,11 +365,16 @@ def covered_cells(df, rings_col: str, grid: Grid, *keys: str):
     ends = {"i": ("x1", "x2"), "j": ("y1", "y2")}
     low = {f"{k}0": f"CAST(floor(array_min(transform(edges, e -> least(e.{a}, e.{b}))) * {_d(unit)}) AS BIGINT)" for k, (a, b) in ends.items()}
     high = {f"{k}1": f"CAST(ceil(array_max(transform(edges, e -> greatest(e.{a}, e.{b}))) * {_d(unit)}) AS BIGINT) - 1" for k, (a, b) in ends.items()}
-    rows = df.select(*keys, F.expr(points).alias("uv")).select(*keys, F.expr(edges).alias("edges")).where("size(edges) > 0")
+    window = [F.col(within).alias("_within")] if within else []
+    rows = df.select(*keys, *window, F.expr(points).alias("uv"))
+    rows = rows.select(*keys, *["_within" for _ in window], F.expr(edges).alias("edges")).where("size(edges) > 0")
     rows = rows.select("*", *[F.expr(e).alias(k) for k, e in (low | high).items()])
-    rows = rows.withColumns({"i1": F.greatest("i0", "i1"), "j1": F.greatest("j0", "j1"), "whole": F.lit(False)})
+    rows = rows.withColumns({"i1": F.greatest("i0", "i1"), "j1": F.greatest("j0", "j1"), "whole": F.lit(False), "side": F.lit(sizes[0])})
+    if within:
+        limits = {k: (F.greatest if k[1] == "0" else F.least)(k, f"_within.{k}") for k in ("i0", "i1", "j0", "j1")}
+        rows = rows.withColumns(limits).where("i0 <= i1 AND j0 <= j1")
     before = None
-    for size in SQUARES:
+    for size in sizes:
         bounds = []
         for k in ("i", "j"):
             first, last = f"CAST(floor({k}0 / {size}D) AS BIGINT)", f"CAST(floor({k}1 / {size}D) AS BIGINT)"
@@ -319,20 +383,53 @@ def covered_cells(df, rings_col: str, grid: Grid, *keys: str):
                 first, last = f"greatest({first}, b.{k} * {n})", f"least({last}, b.{k} * {n} + {n - 1})"
             bounds.append(f"sequence({first}, {last})")
         parts = f"flatten(transform({bounds[0]}, i -> transform({bounds[1]}, j -> named_struct('i', i, 'j', j))))"
+        side = F.lit(size)
+        if before and keep_whole:
+            parts = f"IF(whole, array(b), {parts})"
+            side = F.when(F.col("whole"), F.col("side")).otherwise(size)
         n = before // size if before else 1
         finer = ", ".join(f"'{c}', e.{c} * {_d(n)}" for c in ("x1", "y1", "x2", "y2"))
-        rows = rows.withColumns({"edges": F.expr(f"transform(edges, e -> named_struct({finer}))"), "part": F.expr(parts)})
-        rows = rows.select(*keys, "edges", "i0", "i1", "j0", "j1", "whole", F.explode("part").alias("b"))
+        rows = rows.withColumns({"edges": F.expr(f"transform(edges, e -> named_struct({finer}))"), "part": F.expr(parts), "side": side})
+        rows = rows.select(*keys, "edges", "i0", "i1", "j0", "j1", "whole", "side", F.explode("part").alias("b"))
         # the even-odd rule looks from a square towards greater x
         near = "greatest(e.y1, e.y2) >= b.j AND least(e.y1, e.y2) <= b.j + 1 AND greatest(e.x1, e.x2) >= b.i"
         rows = rows.withColumn("edges", F.expr(f"IF(whole, array(), filter(edges, e -> {near}))"))
         rows = rows.withColumn("crossed", F.expr(f"NOT whole AND {_crossed_by('edges', 'b')}"))
         rows = rows.withColumn("whole", F.expr(f"whole OR (NOT crossed AND {_centre_inside('edges', 'b')})")).where("crossed OR whole")
-        if size == 256:
+        if size == sizes[1]:
             # a stated number of partitions is kept, however few bytes they hold
             rows = rows.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "b")
         before = size
-    return rows.select(*keys, "b.i", "b.j")
+    return rows.select(*keys, "side", "b", "whole", "edges")
+
+
+def covered_cells(df, rings_col: str, grid: Grid, *keys: str):
+    """One row ``*keys, i, j`` for every cell a polygon shares positive area with, for polygons of any extent.
+
+    The same cells as in ``with_polygon_cover``, but found by splitting squares as rows.
+    """
+    return _split_squares(df, rings_col, grid, keys, SQUARES).select(*keys, "b.i", "b.j")
+
+
+def covered_squares(df, rings_col: str, grid: Grid, sizes: tuple[int, ...], *keys: str, within: str | None = None):
+    """The area of polygons as few squares: ``*keys, side, i, j, whole, edges``.
+
+    ``sizes`` are the sides of squares in cells, each a multiple of the next.  Squares inside a polygon (``whole``) are as large as
+    they can be; squares that its edge crosses have the smallest side.  Square ``(i, j)`` starts at cell ``(i * side, j * side)``.
+    ``edges`` are what ``cells_of_square`` needs.  ``within`` names a column ``struct<i0, i1, j0, j1>`` that limits the cells.
+    """
+    squares = _split_squares(df, rings_col, grid, keys, sizes, within, keep_whole=True)
+    return squares.select(*keys, "side", "b.i", "b.j", "whole", "edges")
+
+
+def cells_of_square(side: int, last: int) -> Column:
+    """Cells ``array<struct<i, j>>`` up to index ``last`` that a polygon covers in a crossed row of ``covered_squares``."""
+    ends = ", ".join(f"'{c}', e.{c} * {_d(side)}" for c in ("x1", "y1", "x2", "y2"))
+    span = lambda k: f"sequence({k} * {side}, least({k} * {side} + {side - 1}, {last}))"
+    cells = f"flatten(transform({span('i')}, x -> transform({span('j')}, y -> named_struct('i', x, 'j', y))))"
+    scaled = f"transform(edges, e -> named_struct({ends}))"
+    # bound once, so that the edges are not scaled again for every cell
+    return F.expr(f"flatten(transform(array({scaled}), near -> filter({cells}, c -> {_covered_by('near', 'c')})))")
 
 
 def envelope_cells(bbox_col: str, grid: Grid) -> tuple[Column, Column, Column, Column]:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from terrasum.functions.geometry import envelope, shared_area
 from terrasum.operators import reports
-from terrasum.operators.buildings import distinct_buildings
+from terrasum.operators.buildings import distinct_buildings, matching_buildings
+from terrasum.operators.districts import summarise_districts
 from terrasum.operators.rasters import elevations_from_rasters, load_rasters
 from terrasum.operators.seams import seam_report, tiles_around
 from terrasum.operators.tiles import (
@@ -24,7 +25,7 @@ from terrasum.operators.tiles import (
     top_tiles,
     with_tile_extent as tile_extents,
 )
-from terrasum.operators.zonal import area_weighted_mean
+from terrasum.operators.zonal import TerrainJoin, area_weighted_mean, with_terrain_tiles
 from terrasum.plans.footprints import FootprintIngest
 from terrasum.plans.release import Release
 from terrasum.session import materialize, scratch_path
@@ -251,6 +252,11 @@ def distinct_footprints(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(buildings, "distinct-footprints").select("file", "idx", "n_copies", "n_files")
 
 
+def match_footprints(spark: SparkSession, folder: str, min_overlap: float = 0.5) -> DataFrame:
+    """Buildings drawn twice with slightly different outlines: ``file_a, idx_a, file_b, idx_b, overlap``."""
+    return matching_buildings(Release(spark, folder).footprints, min_overlap)
+
+
 # ----------------------------------------------------------------------------- zonal
 
 
@@ -287,6 +293,19 @@ def area_weighted_elevation(spark: SparkSession, folder: str) -> DataFrame:
     return r.footprints.join(found, ["file", "idx"], "left").select("file", "idx", share.alias("covered_share"), "elevation_mean")
 
 
+def district_elevations(spark: SparkSession, folder: str, districts: DataFrame) -> DataFrame:
+    """Terrain and number of buildings of large areas that may overlap.
+
+    ``districts`` are valid polygons ``district_id, rings``.  One row each: ``district_id, n_buildings, n_cells, elevation_min,
+    elevation_max, elevation_mean, errors``.  Only terrain that a district touches is opened.
+    """
+    r = Release(spark, folder)
+    areas = districts.select(F.lit("").alias("file"), F.col("district_id").alias("idx"), "rings", envelope(F.col("rings")).alias("bbox"))
+    areas = materialize(with_terrain_tiles(areas), "districts")
+    files = of_tiles(r.inputs.terrain_files, TerrainJoin(areas).needed_tiles())
+    return summarise_districts(areas, r.footprints, TerrainJoin(areas, *load_terrain(files))).drop("file").withColumnRenamed("idx", "district_id")
+
+
 def terrain_seam_report(spark: SparkSession, folder: str) -> DataFrame:
     """Buildings on samples that two terrain tiles store, and whether both copies agree, newest deliveries in place.
 
