@@ -29,8 +29,9 @@ from terrasum.operators.zonal import TerrainJoin, area_weighted_mean, with_terra
 from terrasum.plans.footprints import FootprintIngest
 from terrasum.plans.release import Release
 from terrasum.session import materialize, scratch_path
+from terrasum.sinks.geojson import read_features, write_features
 from terrasum.sinks.tiles import read_bundle_entries, write_tile_bundles as write_bundles, write_tiles as write_tree
-from terrasum.sources.features import candidate_lines
+from terrasum.sources.features import candidate_lines, stripped_text
 from terrasum.sources.files import below, list_footprint_files, read_footprint_lines, read_terrain_files
 from terrasum.sources.lines import scan_geojson as read_text_lines, scan_geojson_zip as read_zip_lines
 from terrasum.sources.manifest import scan_manifest as resolve_manifest
@@ -509,6 +510,18 @@ def elevation_tile_bundles(spark: SparkSession, folder: str, prefix: str | None
     )
 
 
+def elevation_geojson(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the release again as GeoJSON, each building with its own properties, its elevation range and errors.
+
+    Returns the features read back from the files: ``file, idx, property_names, properties, elevation_min, elevation_max, errors``.
+    """
+    r = Release(spark, folder)
+    out = out or scratch_path(spark, "geojson")
+    source = candidate_lines(r.inputs.footprint_sources, r.lines).select("file", "idx", stripped_text(F.col("line")).alias("source"))
+    features = r.footprints.select("file", "idx", "rings").join(r.attributes, ["file", "idx"]).join(source, ["file", "idx"])
+    return read_features(write_features(features, out), out)
+
+
 def validate_tile_tree(spark: SparkSession, folder: str, tree: str | None = None) -> DataFrame:
     """Check a gzipped tile tree against its inputs; writes the tree first when none is given.
 
