@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from terrasum.operators.feature_terrain import feature_elevations, tiles_of_features, with_reason
 from terrasum.operators.features import build_feature_tiles, cover_features, parsed_features, project
+from terrasum.operators.zonal import TerrainJoin
 from terrasum.session import materialize, scratch_path
 from terrasum.sinks.tiles import write_tiles
-from terrasum.sources.tables import MAP_FEATURES, read_table
+from terrasum.sources.tables import MAP_FEATURES, TERRAIN_FILES, read_table
+from terrasum.sources.terrain import load_terrain, of_tiles
 
 DEFAULT_ZOOM = 15
 
@@ -57,3 +60,16 @@ def map_feature_tiles(spark: SparkSession, folder: str, zoom: int = DEFAULT_ZOOM
     report.write.mode("error").parquet(f"{target}/_dropped")
     layered = keys.filter("in_bounds").join(projected.select("feature_id", "layer"), "feature_id")
     return layered.groupBy("zoom", "col", "row", "layer").agg(F.countDistinct("feature_id").alias("n_features"))
+
+
+def map_feature_elevations(spark: SparkSession, folder: str) -> DataFrame:
+    """Elevation range under every map feature: ``feature_id, layer, n_cells, elevation_min, elevation_max, errors``.
+
+    Writes this table and another one of the features left out: ``feature_id, layer, reason``.
+    """
+    checked = materialize(with_reason(parsed_features(read_table(spark, folder, MAP_FEATURES))), "map-features-checked")
+    materialize(checked.where("reason IS NOT NULL").select("feature_id", "layer", "reason"), "map-features-left-out")
+    features = checked.where("reason IS NULL")
+    tiles = TerrainJoin(materialize(tiles_of_features(features), "map-feature-terrain"))
+    files = of_tiles(read_table(spark, folder, TERRAIN_FILES), tiles.needed_tiles())
+    return materialize(feature_elevations(features, TerrainJoin(tiles.footprints, *load_terrain(files))), "map-feature-elevations")
