@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from terrasum.functions.geometry import mercator_x, mercator_y, terrain_tile_grid, zoom_grid
 from terrasum.functions.mvt import decode_tile
-from terrasum.operators.tiles import _encode_building_tiles, bundle_tiles, morton, pyramid_counts, pyramid_up, quantized, tile_extent
+from terrasum.operators.tiles import _encode_building_tiles, bundle_tiles, morton, pyramid_counts, pyramid_up, quantized, tile_extent, with_mercator, with_zoom_tiles, zoom_pairs
 from terrasum.sources.terrain import tile_name, tile_path
 
 POINTS = [
@@ -87,3 +87,11 @@ def test_collapsed_buildings_are_not_counted():
     )
     (tile,) = (r for b in _encode_building_tiles(iter([rows])) for r in b.to_pylist())
     assert tile["n_features"] == 1 and len(decode_tile(tile["mvt"])["buildings"]["features"]) == 1
+
+
+def test_buildings_are_projected_once(spark):
+    square = [[[0.0, 0.0], [0.1, 0.0], [0.1, 0.1], [0.0, 0.0]]]
+    buildings = spark.createDataFrame([("a", 1, square)], "file string, idx long, rings array<array<array<double>>>")
+    pairs = zoom_pairs(with_zoom_tiles(with_mercator(buildings)))
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("TAN(") == 1
+    assert pairs.count() > 1
