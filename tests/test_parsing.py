@@ -1,3 +1,4 @@
+from terrasum.plans.footprints import FootprintIngest
 from terrasum.sources.features import classify_candidates
 
 RING = "[[[0.0,1.50],[2,1],[2,3],[0.0,1.50]]]"
@@ -30,3 +31,12 @@ def test_points_are_counted_whatever_they_hold(spark):
 def test_wkt_holds_the_geometry_as_written(spark):
     row = classify(spark, feature(f'{{"type":"Polygon","coordinates":{RING}}}', '"note":{"coordinates":[7,8]},'))[0]
     assert row.geom_wkt == "POLYGON ((0.0 1.50, 2 1, 2 3, 0.0 1.50))"
+
+
+def test_ingest_does_not_count_vertices_again(spark):
+    sources = spark.createDataFrame([("s://h/a.json", None)], "uri string, listed_at timestamp")
+    line = '{"type":"Feature","geometry":{"type":"Polygon","coordinates":[[[0,0],[1.50,0],[1,1],[0,0]]]}}'
+    lines = spark.createDataFrame([("s://h/a.json", None, None, 0, line)], "uri string, entry string, entry_no int, offset long, line string")
+    ingest = FootprintIngest(sources, lines)
+    assert not {"n_rings", "n_points"} & set(ingest.candidates.columns)
+    assert ingest.footprints().first().geom_wkt == "POLYGON ((0 0, 1.50 0, 1 1, 0 0))"
