@@ -63,7 +63,7 @@ def _recompute(
     batch_df.write.parquet(_attempt(state, "lines", batch_id))
     touched = batch_df.select("uri").distinct()
     lines = spark.read.schema(LINES_SCHEMA).parquet(f"{state}/lines").join(touched, "uri", "left_semi")
-    ingest = FootprintIngest(sources, lines)
+    ingest = FootprintIngest(sources, lines, keep_candidates=True)
     fp_path = _attempt(state, "footprints", batch_id)
     with_terrain_tiles(ingest.footprints().select("file", "idx", "rings")).write.parquet(fp_path)
     fp = spark.read.parquet(fp_path).withColumn("bbox", envelope(F.col("rings")))
