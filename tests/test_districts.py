@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clipping import _clip
-from terrasum.functions.geometry import area_edges, common_area, edges_area, envelope
+from terrasum.functions.geometry import Grid, area_edges, common_area, covered_squares, edges_area, envelope
 from terrasum.operators.buildings import matching_buildings
 from terrasum.operators.districts import summarise_districts
 from terrasum.operators.zonal import TerrainJoin, with_terrain_tiles
@@ -102,3 +102,10 @@ def test_matching_buildings(spark):
             if shared / (w * h + v * g - shared) >= 0.5:
                 want[i, j] = shared / (w * h + v * g - shared)
     assert got == pytest.approx(want, rel=1e-6) and got[0, 300] == pytest.approx(1) and (301, 302) in got
+
+
+def test_squares_are_tested_once(spark):
+    area = spark.createDataFrame([(1, [[[0.5, 0.5], [40.5, 0.5], [0.5, 40.5], [0.5, 0.5]]])], "k int, rings array<array<array<double>>>")
+    squares = covered_squares(area, "rings", Grid(ox=0.0, oy=0.0, kx=1.0, ky=-1.0), (16, 4, 1), "k")
+    assert squares._jdf.queryExecution().optimizedPlan().toString().count("exists(") <= 3
+    assert squares.where("whole").count() > 0
