@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from terrasum.functions.geometry import area_edges, common_area, edges_area
+from terrasum.functions.geometry import area_edges, edges_area, stored_common_area
 from terrasum.session import materialize
 
 
@@ -87,6 +87,6 @@ def matching_buildings(footprints: DataFrame, min_overlap: float = 0.5) -> DataF
     pairs = pairs.select("file_a", "idx_a", "area_a", "file_b", "idx_b", "area_b")
     for k in ("a", "b"):
         pairs = pairs.join(shapes.select(*[F.col(c).alias(f"{c}_{k}") for c in ("file", "idx", "edges")]), [f"file_{k}", f"idx_{k}"])
-    common = pairs.withColumn("common", common_area(F.col("edges_a"), F.col("edges_b")))
+    common = pairs.withColumn("common", stored_common_area("edges_a", "edges_b"))
     overlap = F.col("common") / (F.col("area_a") + F.col("area_b") - F.col("common"))
     return common.select("file_a", "idx_a", "file_b", "idx_b", overlap.alias("overlap")).where(F.col("overlap") >= min_overlap)

@@ -1,5 +1,10 @@
+import math
 import random
+import time
 
+from pyspark.sql import functions as F
+
+from terrasum.functions.geometry import area_edges, common_area, stored_common_area
 from terrasum.operators.buildings import distinct_buildings
 
 
@@ -35,3 +40,16 @@ def test_however_written_a_building_is_one(spark):
     assert got == {s: (*own[s][0], 20, len({f for f, _ in own[s]})) for s in own}
     repeats = {(r.file, r.idx): (r.kept_file, r.kept_idx) for r in copies.collect()}
     assert repeats == {pair: own[s][0] for s in own for pair in own[s][1:]}
+
+
+def test_detailed_outlines_are_compared_fast(spark):
+    n = 1500
+    circle = [[math.cos(2 * math.pi * k / n), math.sin(2 * math.pi * k / n)] for k in range(n)]
+    df = spark.createDataFrame([([[*circle, circle[0]]],)] * 20, "rings array<array<array<double>>>").select(area_edges(F.col("rings")).alias("e"))
+    df = df.select("e", F.slice("e", 1, 9).alias("part"))
+    few = df.select(stored_common_area("part", "e").alias("got"), common_area(F.col("part"), F.col("e")).alias("want")).first()
+    assert math.isclose(few.got, few.want, rel_tol=1e-12)
+    start = time.time()
+    areas = [r[0] for r in df.select(stored_common_area("e", "e")).collect()]
+    assert time.time() - start < 8
+    assert all(abs(a - n / 2 * math.sin(2 * math.pi / n)) < 1e-9 for a in areas)
