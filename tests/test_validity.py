@@ -74,3 +74,10 @@ def test_long_rings_take_seconds(along):
         sizes, start = (np.array([len(ring)]), np.array([1])), time.monotonic()
         assert valid_polygons(*ring.T, *sizes).all() and time.monotonic() - start < 20
         assert not valid_polygons(*crossed.T, *sizes).any()
+
+
+def test_rings_that_turn_one_way_but_go_round_twice_are_invalid():
+    star = [[float(np.cos(4 * np.pi * k / 5)), float(np.sin(4 * np.pi * k / 5))] for k in range(5)]
+    assert not polygon_is_valid([[*star, star[0]]])
+    regular = [[float(np.cos(2 * np.pi * k / 5)), float(np.sin(2 * np.pi * k / 5))] for k in range(5)]
+    assert polygon_is_valid([[*regular, regular[0]]]) and polygon_is_valid([[*regular, regular[0]][::-1]])
