@@ -40,3 +40,13 @@ def test_ingest_does_not_count_vertices_again(spark):
     ingest = FootprintIngest(sources, lines)
     assert not {"n_rings", "n_points"} & set(ingest.candidates.columns)
     assert ingest.footprints().first().geom_wkt == "POLYGON ((0 0, 1.50 0, 1 1, 0 0))"
+
+
+def test_footprints_are_read_from_the_candidates(spark):
+    sources = spark.createDataFrame([("s://h/a.json", None)], "uri string, listed_at timestamp")
+    line = '{"type":"Feature","geometry":{"type":"Polygon","coordinates":[[[0.2,0.2],[1.50,0.2],[1,0.7],[0.2,0.2]]]}}'
+    lines = spark.createDataFrame([("s://h/a.json", None, None, 0, line)], "uri string, entry string, entry_no int, offset long, line string")
+    ingest = FootprintIngest(sources, lines, keep_candidates=True, keep_text=False)
+    found = ingest.footprints()
+    assert set(found.inputFiles()) <= set(ingest.candidates.inputFiles()) and "geom_wkt" not in found.columns
+    assert sorted(t.col for t in found.first().tiles) == [180, 181]
