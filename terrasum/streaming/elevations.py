@@ -25,9 +25,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from terrasum.functions.geometry import envelope
 from terrasum.operators.tiles import build_vector_tiles, with_mercator, with_zoom_tiles
-from terrasum.operators.zonal import TerrainJoin, with_terrain_tiles
+from terrasum.operators.zonal import TerrainJoin
 from terrasum.plans.footprints import FootprintIngest
 from terrasum.sinks.tiles import write_tiles
 from terrasum.sources.terrain import load_terrain
@@ -58,17 +57,15 @@ def current_table(spark: SparkSession, path: str) -> DataFrame:
 
 def _recompute(
     spark: SparkSession, state: str, batch_df: DataFrame, batch_id: int, sources: DataFrame, terrain: tuple[DataFrame, DataFrame]
-) -> str:
-    """Store the batch's lines, recompute every file it touches; return the footprints folder written."""
+) -> DataFrame:
+    """Store the batch's lines, recompute every file it touches; return the footprints of these files."""
     batch_df.write.parquet(_attempt(state, "lines", batch_id))
     touched = batch_df.select("uri").distinct()
     lines = spark.read.schema(LINES_SCHEMA).parquet(f"{state}/lines").join(touched, "uri", "left_semi")
-    ingest = FootprintIngest(sources, lines, keep_candidates=True)
-    fp_path = _attempt(state, "footprints", batch_id)
-    with_terrain_tiles(ingest.footprints().select("file", "idx", "rings")).write.parquet(fp_path)
-    fp = spark.read.parquet(fp_path).withColumn("bbox", envelope(F.col("rings")))
+    ingest = FootprintIngest(sources, lines, keep_candidates=True, keep_text=False)
+    fp = ingest.footprints()
     TerrainJoin(fp, *terrain).summaries().write.parquet(_attempt(state, "summaries", batch_id))
-    return fp_path
+    return fp
 
 
 def stream_building_elevations(
@@ -124,8 +121,7 @@ def stream_elevation_tiles(
     terrain = load_terrain(terrain_files)  # decoded once for all batches
 
     def each(batch_df: DataFrame, batch_id: int) -> None:
-        fp_path = _recompute(spark, state, batch_df, batch_id, sources, terrain)
-        fresh = spark.read.parquet(fp_path)
+        fresh = _recompute(spark, state, batch_df, batch_id, sources, terrain)
         path = _attempt(state, "buildings", batch_id)
         with_zoom_tiles(with_mercator(fresh), zoom).select("file", "idx", "merc", "ztiles").write.parquet(path)
         buildings = current_table(spark, f"{state}/buildings")
