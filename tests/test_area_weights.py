@@ -2,11 +2,12 @@
 
 import math
 import random
+import time
 
 from pyspark.sql import functions as F
 
 from clipping import _clip, cover
-from terrasum.functions.geometry import shared_area
+from terrasum.functions.geometry import shared_area, shared_areas
 from terrasum.plans import jobs
 from terrasum.sources.terrain import chunk_samples, load_terrain
 
@@ -31,6 +32,22 @@ def test_shared_area_equals_clipping(spark):
         assert math.isclose(row.a, parts[0] - parts[1], abs_tol=1e-12) and math.isclose(row.a, row.b, abs_tol=1e-12)
 
 
+def test_many_boxes_are_measured_fast(spark):
+    rng = random.Random(4)
+    box = lambda: (rng.uniform(-2, 1), rng.uniform(-2, 1), rng.choice([0.1, 3.0]), rng.choice([0.1, 1.0]))
+    rows = [([_star(rng, 400, 2.0)], [box() for _ in range(500)]) for _ in range(20)] + [([_star(rng, 9, 2.0)], [])]
+    df = spark.createDataFrame(rows, "rings array<array<array<double>>>, boxes array<struct<west double, south double, width double, height double>>")
+    first = F.get("boxes", F.lit(0))
+    one = shared_area(F.col("rings"), first["west"], first["south"], first["width"], first["height"]).alias("one")
+    df.limit(1).select(shared_areas(F.col("rings"), F.col("boxes"))).collect()
+    start = time.time()
+    found = df.select("boxes", one, shared_areas(F.col("rings"), F.col("boxes")).alias("all")).collect()
+    assert time.time() - start < 5
+    for row in found:
+        assert len(row["all"]) == len(row.boxes)
+        assert not row.boxes or math.isclose(row["all"][0], row.one, abs_tol=1e-12)
+
+
 def test_means_equal_exact_weights(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     release = jobs.Release(spark, folder)
