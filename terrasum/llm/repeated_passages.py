@@ -31,7 +31,9 @@ from terrasum.session import materialize
 #: Positions among which an anchor is chosen, as a share of the passage length.
 WINDOW_SHARE = 0.5
 SEED_BYTES = 16
-CHUNK = 1 << 20
+CHUNK = 1 << 19
+#: Surroundings that are sorted into one run.
+RUN_ROWS = 10_000
 #: Bytes of surroundings that one merging task takes.
 MERGE_BYTES = 16 << 20
 _PLACE = np.uint64((1 << 21) - 1)
@@ -99,36 +101,35 @@ def _anchors(length: int):
     return run
 
 
-def _surroundings(length: int):
-    """The bytes around wanted anchors; copies of a text answer once."""
+def _surroundings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[list[tuple[int, int, int, bytes, int]]]:
+    """(key, core, bytes before the anchor, bytes around it, times) of wanted anchors, in lists of about ``RUN_ROWS``.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done = set()
-        for batch in batches:
-            rows = []
-            for mark, text, wanted in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3), strict=True):
-                if mark not in done:
-                    done.add(mark)
-                    text = text.as_py().encode()
-                    rows += [(w["key"], w["core"], w["before"], text[w["first"] : w["first"] + w["more"] + length], w["times"]) for w in wanted.as_py()]
-            columns = zip(*rows, strict=True) if rows else ([],) * 5
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], names=["key", "core", "before", "around", "times"])
-
-    return run
+    Copies of a text answer once.
+    """
+    done, rows = set(), []
+    for batch in batches:
+        for mark, text, wanted in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3), strict=True):
+            if mark not in done:
+                done.add(mark)
+                text = text.as_py().encode()
+                rows += [(w["key"], w["core"], w["before"], text[w["first"] : w["first"] + w["more"] + length], w["times"]) for w in wanted.as_py()]
+                if len(rows) >= RUN_ROWS:
+                    yield rows
+                    rows = []
+    yield rows
 
 
 _HEAD = ">Q"
 _TAIL = "<qqI"
 
 
-def _sorted_runs(parts: int):
+def _sorted_runs(length: int, parts: int):
     """Front-coded runs of (core hash, suffix from the anchor, then the rest of the row), by core range."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for rows in _surroundings(batches, length):
             groups: dict[int, list[bytes]] = {}
-            for key, core, before, around, times in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for key, core, before, around, times in rows:
                 head = core & ((1 << 64) - 1)
                 suffix = around[before:]
                 groups.setdefault(head * parts >> 64, []).append(struct.pack(_HEAD, head) + suffix + around[:before] + struct.pack(_TAIL, key, times, len(suffix)))
@@ -242,8 +243,7 @@ def drop_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     size = once.agg(F.sum(F.col("more") + length)).first()[0] or 0
     wanted = once.groupBy("print").agg(F.collect_list(F.struct("first", "before", "more", "core", "key", "times")).alias("wanted"))
     # both joins of texts below shuffle them alike, so Spark does it once
-    around = texts.join(wanted, "print").select("id", "print", "text", "wanted").mapInArrow(_surroundings(length), "key bigint, core bigint, before int, around binary, times bigint")
-    runs = around.mapInArrow(_sorted_runs(1 + size // MERGE_BYTES), "part bigint, run binary")
+    runs = texts.join(wanted, "print").select("id", "print", "text", "wanted").mapInArrow(_sorted_runs(length, 1 + size // MERGE_BYTES), "part bigint, run binary")
     spans = runs.groupBy("part").applyInArrow(_merged(length), "key bigint, spans array<bigint>")
 
     whole = repeated.where("not mixed").select("print", "first", F.array(F.lit(0).cast("bigint"), (F.col("more") + length).cast("bigint")).alias("spans"))

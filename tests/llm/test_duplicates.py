@@ -2,11 +2,12 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from terrasum.llm import repeated_lines
 from terrasum.llm.near_duplicates import REGISTERS, _registers, estimate_similarity, near_duplicates
-from terrasum.llm.repeated_passages import drop_repeated_passages
+from terrasum.llm.repeated_passages import RUN_ROWS, _surroundings, drop_repeated_passages
 from terrasum.llm.suffix_runs import merge_runs, read_run, write_run
 
 
@@ -91,3 +92,18 @@ def test_empty_tables_give_empty_results(none):
     assert near_duplicates(none).count() == 0
     assert repeated_lines.drop_repeated_lines(none).count() == 0
     assert drop_repeated_passages(none).count() == 0
+
+
+def test_surroundings_are_cut_and_sorted_in_one_python_step(spark):
+    docs = spark.createDataFrame([(k, "".join(chr(97 + k * i * i % 23) for i in range(600))) for k in (1, 1, 2)], "doc_id long, text string")
+    plan = drop_repeated_passages(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 2  # one for the runs and one for the result
+
+
+def test_wanted_surroundings_come_in_bounded_lists():
+    wanted = [{"first": k, "before": 0, "more": 0, "core": k, "key": k, "times": 2} for k in range(50)]
+    n = 3 * RUN_ROWS // 50
+    batch = pa.RecordBatch.from_pydict({"id": range(n), "print": range(n), "text": ["x" * 120] * n, "wanted": [wanted] * n})
+    sizes = [len(rows) for rows in _surroundings(iter([batch]), 64)]
+    assert sum(sizes) == 50 * n
+    assert max(sizes) < RUN_ROWS + 50
