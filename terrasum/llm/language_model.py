@@ -37,6 +37,8 @@ from terrasum.llm import words
 from terrasum.session import materialize
 
 BLOCK_BYTES = 48 << 20
+#: Text whose words are hashed and scored at a time.
+SLICE_BYTES = 2 << 20
 #: Distinct words that one task scores.
 RANGE_WORDS = 300_000
 #: Bytes of a word that the trie holds.
@@ -59,7 +61,7 @@ PART_BITS = 10
 
 def _tokens(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Lower-case bytes, starts, ends and hashes of all words, and the rows' bounds in them, per slice."""
-    for _, _, data, offsets in words.text_slices(column):
+    for _, _, data, offsets in words.text_slices(column, SLICE_BYTES):
         starts, ends, rows = words.word_bounds(data, offsets)
         lower = words.LOWER[data]
         yield lower, starts, ends, words.span_hashes(lower, starts, ends), rows
